@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,19 +45,23 @@ def build_session(master: str | None = None, app_name: str = "tallyloom",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``; every
-    executor can reach it, so written tables and streaming checkpoints
-    survive the loss of any executor.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or set
+    with ``SparkContext.setCheckpointDir``); every executor can reach it,
+    so written tables and streaming checkpoints survive the loss of any
+    executor.  Only a local-mode session without that setting gets a fresh
+    folder of its own under the machine's temporary folder; a cluster
+    session without it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir") else None
-    if not root:
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "
             "checkpoints and intermediate tables")
-    return root.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir()))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
