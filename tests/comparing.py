@@ -64,3 +64,13 @@ def assert_same_rows(spark_df, sql: str, base_dir: str, tables) -> int:
     for a, b in zip(left, right):
         assert a == b, (a, b)
     return len(left)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text that ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode)
+    return buffer.getvalue()
