@@ -39,7 +39,8 @@ def attribute_map(line="line") -> Column:
     """All attributes as ``map<string,string>`` of still-escaped values.
 
     A repeated attribute name keeps its first value (maps may not hold a
-    key twice).
+    key twice).  Lines without repeats, nearly all of them, take the direct
+    ``map_from_arrays`` route; only the others pay for the de-duplication.
     """
     c = as_col(line)
     names = F.regexp_extract_all(c, F.lit(ATTRIBUTE), 1)
@@ -47,7 +48,9 @@ def attribute_map(line="line") -> Column:
     pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
     first_only = F.filter(
         pairs, lambda p, i: F.array_position(names, p["k"]) == i + 1)
-    return F.map_from_entries(first_only)
+    return (F.when(F.size(F.array_distinct(names)) == F.size(names),
+                   F.map_from_arrays(names, values))
+            .otherwise(F.map_from_entries(first_only)))
 
 
 def _decode_reference(ref: Column) -> Column:
@@ -71,16 +74,30 @@ def _decode_reference(ref: Column) -> Column:
 _ENTITY_HEAD = r"^(lt|gt|amp|quot|apos|#[xX][0-9a-fA-F]{1,8}|#[0-9]{1,9});"
 
 
-def xml_unescape(text) -> Column:
-    """Decode XML entities exactly once.
+# Character references so common in dumps (line breaks and tabs) that they
+# are decoded by plain replacement; each turns into a character that
+# cannot start another entity.
+_COMMON_REFERENCES = (("&#xA;", "\n"), ("&#xa;", "\n"), ("&#10;", "\n"),
+                      ("&#xD;", "\r"), ("&#xd;", "\r"), ("&#13;", "\r"),
+                      ("&#x9;", "\t"), ("&#9;", "\t"))
+# The predefined entities; '&amp;' comes last so that its '&' is never
+# read again.
+_NAMED_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
+                   ("&amp;", "&"))
 
-    Handles ``&lt; &gt; &amp; &quot; &apos;`` and decimal or hexadecimal
-    character references (``&#10;``, ``&#xA;``).  The text is cut at every
-    '&' and each piece decodes at most its own leading entity, so
-    ``&amp;lt;`` becomes ``&lt;`` and not ``<``.  Unknown entities stay as
-    written.  Text without '&' is returned untouched.
+
+def _replace_all(text: Column, pairs) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _general_unescape(c: Column) -> Column:
+    """Single-pass decoder for any mix of entities and references.
+
+    The text is cut at every '&' and each piece decodes at most its own
+    leading entity, so ``&amp;lt;`` becomes ``&lt;`` and not ``<``.
     """
-    c = as_col(text)
     pieces = F.split(c, "&", -1)
 
     def decode_piece(piece: Column) -> Column:
@@ -91,8 +108,24 @@ def xml_unescape(text) -> Column:
             .otherwise(F.concat(F.lit("&"), piece))
 
     tail = F.transform(F.slice(pieces, 2, F.size(pieces)), decode_piece)
-    decoded_text = F.concat(F.get(pieces, 0), F.array_join(tail, ""))
-    return F.when(c.contains("&"), decoded_text).otherwise(c)
+    return F.concat(F.get(pieces, 0), F.array_join(tail, ""))
+
+
+def xml_unescape(text) -> Column:
+    """Decode XML entities exactly once.
+
+    Handles ``&lt; &gt; &amp; &quot; &apos;`` and decimal or hexadecimal
+    character references (``&#10;``, ``&#xA;``); unknown entities stay as
+    written.  Text without '&' is returned untouched.  Text whose only
+    references are line breaks and tabs is decoded by a chain of plain
+    replacements (the predefined entities with '&amp;' last); any other
+    reference sends the text through the general single-pass decoder.
+    """
+    c = as_col(text)
+    common = _replace_all(c, _COMMON_REFERENCES)
+    return (F.when(~c.contains("&"), c)
+            .when(~common.contains("&#"), _replace_all(common, _NAMED_ENTITIES))
+            .otherwise(_general_unescape(c)))
 
 
 def bracketed_items(text) -> Column:

@@ -46,24 +46,11 @@ def word_count_by_initial(df: DataFrame, col="line",
 
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent words, ties broken by the word's code points.
-
-    ``orderBy(...).limit(k)`` plans a per-partition top-k followed by a
-    merge of k rows per partition, never a full sort.  The rank is then
-    numbered over those at most ``k`` rows.
-    """
-    top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
-    return top.select("word", "count", _rank_over(top, [F.desc("count"), F.asc("word")]))
-
-
-def _rank_over(top: DataFrame, order) -> Column:
-    """Position 1..k within an already limited top-k result.
-
-    Computed as 1 + the number of rows ahead of a row in the top-k set, by
-    a window over the (at most k) rows of the limited result.
-    """
-    from pyspark.sql import Window
-    return F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
+    """The ``k`` most frequent words with ``count`` and ``rank``; ties go to
+    the word that is smaller by code points."""
+    from tallyloom.operators.ordering import top_k
+    ranked = top_k(counts.select("word", "count"), k, [-F.col("count"), F.col("word")])
+    return ranked.select("word", "count", "rank")
 
 
 def max_by_key(df: DataFrame, key: str, value: str, out: str) -> DataFrame:

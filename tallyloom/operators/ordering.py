@@ -48,6 +48,25 @@ def first_per_group(df: DataFrame, keys: list, order_by: list) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
+def top_k(df: DataFrame, k: int, keys: list) -> DataFrame:
+    """The first ``k`` rows in ascending order of ``keys``, with ``rank`` 1..k.
+
+    ``keys`` are ascending sort expressions; negate a number to sort it
+    descending.  ``orderBy(...).limit(k)`` is planned as a top-k on every
+    partition and a merge of at most k rows per partition, never a full
+    sort.  The k survivors are then numbered by sorting them as one
+    k-element array, which is bounded by k, so no window without a
+    partition and no join is needed.  Ties on all keys are broken by the
+    row's own values, so the ranks repeat from run to run.
+    """
+    key = F.struct(*[as_col(c).alias(f"k{i}") for i, c in enumerate(keys)])
+    row = F.struct(*[F.col(c) for c in df.columns])
+    top = df.select(key.alias("__key"), row.alias("__row")).orderBy("__key", "__row").limit(k)
+    ordered = top.agg(F.array_sort(F.collect_list(F.struct("__key", "__row"))).alias("__top"))
+    return ordered.select(F.posexplode("__top").alias("__pos", "__item")).select(
+        (F.col("__pos") + 1).cast("int").alias("rank"), "__item.__row.*")
+
+
 def top_k_distinct(df: DataFrame, score: str, k: int, pick: list) -> DataFrame:
     """One row for each of the ``k`` highest distinct ``score`` values.
 
@@ -58,20 +77,9 @@ def top_k_distinct(df: DataFrame, score: str, k: int, pick: list) -> DataFrame:
     """
     row = F.struct(*[F.col(c) for c in df.columns if c != score])
     best = (df.where(F.col(score).isNotNull())
-            .groupBy(score).agg(F.max_by(row, F.struct(*[as_col(p) for p in pick])).alias("__r")))
-    top = best.orderBy(F.desc(score)).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(score))).cast("int"))
-    return ranked.select("rank", score, "__r.*")
-
-
-def top_k(df: DataFrame, k: int, order_by: list) -> DataFrame:
-    """The first ``k`` rows in ``order_by`` with ``rank`` 1..k.
-
-    The limit is planned as a per-partition top-k and a merge of at most
-    k rows per partition; the rank window then runs over those k rows.
-    """
-    top = df.orderBy(*order_by).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order_by)).cast("int"))
+            .groupBy(score).agg(F.max_by(row, F.struct(*[as_col(p) for p in pick])).alias("__r"))
+            .select(score, "__r.*"))
+    return top_k(best, k, [-F.col(score)])
 
 
 def shuffle_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:

@@ -212,7 +212,7 @@ def top_ten_commenters(spark: SparkSession, base_dir: str) -> DataFrame:
               .groupBy(F.col("comment_key").alias("user_id"))
               .agg(F.count("*").alias("comments")))
     numeric = F.col("user_id").try_cast("decimal(38,0)")
-    ranked = top_k(counts, 10, [F.desc("comments"), numeric.asc_nulls_last(), F.asc("user_id")])
+    ranked = top_k(counts, 10, [-F.col("comments"), numeric.isNull(), numeric, F.col("user_id")])
     return ranked.select("rank", "user_id", "comments")
 
 
