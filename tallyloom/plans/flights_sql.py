@@ -92,6 +92,9 @@ ORD_JFK_CONNECTIONS_1988 = f"WITH {_legs(198804, 198812)}, {_pairs(total=False)}
 STRICT_CONNECTIONS_DEC_JAN = (f"WITH {_legs(200712, 200801, fold_case=True, require_values=True)}, "
                               f"{_pairs(strict=True)} SELECT * FROM pairs")
 
+CONNECTIONS_INTEGER_PAIRS = (f"WITH {_legs(200706, 200805, fold_case=True, require_values=True)}, "
+                             f"{_pairs()} SELECT * FROM pairs")
+
 STRICT_CONNECTION_SUMMARY = f"""WITH {_legs(200712, 200801, fold_case=True, require_values=True)},
 {_pairs(strict=True)}
 SELECT count(*)::BIGINT AS pairs, sum(trunc(total_delay)::BIGINT)::BIGINT AS delay_sum,

@@ -126,3 +126,27 @@ def rejection_reason() -> Column:
 def flag_flight_errors(raw: DataFrame) -> DataFrame:
     """The raw rows plus a ``reason`` column (null for rows that pass)."""
     return raw.withColumn("reason", rejection_reason())
+
+
+def read_flights(raw: DataFrame, on_error: str = "null", columns=FLIGHT_COLUMNS) -> DataFrame:
+    """Typed flights under a bad-record policy.
+
+    * ``null``: every row, unparsable fields null (header rows included);
+    * ``skip``: rows the strict policy rejects (see :func:`rejection_reason`)
+      are dropped;
+    * ``fail``: the first rejected row stops the job with its reason.
+    """
+    if on_error == "null":
+        return typed_flights(raw, columns)
+    flagged = flag_flight_errors(raw)
+    reason = F.col("reason")
+    if on_error == "skip":
+        return typed_flights(flagged.where(reason.isNull()), columns)
+    if on_error == "fail":
+        message = F.concat(F.lit("rejected flight record ("), reason, F.lit("): "),
+                           F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in
+                                              ("year", "month", "flight_date", "flight_num")]))
+        checked = flagged.where(F.when(reason.isNotNull(), F.raise_error(message))
+                                .otherwise(F.lit(True)))
+        return typed_flights(checked, columns)
+    raise ValueError("on_error must be null, skip or fail")
