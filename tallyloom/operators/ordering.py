@@ -37,6 +37,23 @@ def sort_total(df: DataFrame, keys: list, n: int, spread: Column | None = None)
     return df.repartitionByRange(n, *range_cols).sortWithinPartitions(*cols)
 
 
+def secondary_sort(df: DataFrame, group_keys: list, order_by: list,
+                   spread: Column | None = None, n: int | None = None) -> DataFrame:
+    """Keep each group's rows together and ordered by ``order_by``.
+
+    Rows are range-partitioned on (group keys, order keys[, spread]) and
+    sorted within partitions: a group's rows are contiguous and in order
+    across consecutive partitions, and a very large group is spread over
+    several partitions instead of one task.  ``spread`` is an extra key
+    with no meaning for the order that lets rows with equal sort keys be
+    split too.  Without ``n`` Spark picks the partition count.
+    """
+    keys = [as_col(k) for k in group_keys] + [as_col(o) for o in order_by]
+    range_keys = keys + ([spread] if spread is not None else [])
+    ranged = df.repartitionByRange(n, *range_keys) if n else df.repartitionByRange(*range_keys)
+    return ranged.sortWithinPartitions(*keys)
+
+
 def first_per_group(df: DataFrame, keys: list, order_by: list) -> DataFrame:
     """The first row of each group in the given order (ties: any one row).
 

@@ -17,7 +17,7 @@ from tallyloom.operators.aggregates import approx_distinct, count_by, distinct_v
 from tallyloom.operators.joins import equi_join, latest_per_key, lookup_join, union_tagged
 from tallyloom.operators.ordering import shuffle_rows, top_k, top_k_distinct
 from tallyloom.sources import read_table
-from tallyloom.sources.sinks import write_bins, write_delimited, write_lines
+from tallyloom.sources.sinks import write_bins, write_delimited, write_lines, xml_row_text
 from tallyloom.sources.xml_rows import (
     COMMENT_FIELDS, POST_FIELDS, USER_FIELDS, row_lines, typed_rows)
 
@@ -283,10 +283,7 @@ def anonymized_line(attrs, drop=IDENTIFYING_ATTRIBUTES, date_attr=DATE_ATTRIBUTE
     kept = F.map_filter(attrs, lambda k, v: ~k.isin(list(drop)))
     cut = F.transform_values(kept, lambda k, v: F.when(k == date_attr, F.substring_index(v, "T", 1))
                              .otherwise(v))
-    entries = F.array_sort(F.map_entries(cut))
-    body = F.array_join(F.transform(entries, lambda e: F.concat(
-        e["key"], F.lit('="'), e["value"], F.lit('" '))), "")
-    return F.concat(F.lit("<row "), body, F.lit("/>"))
+    return xml_row_text(cut)
 
 
 def anonymize_comments(spark: SparkSession, base_dir: str, outputs: int = 10,

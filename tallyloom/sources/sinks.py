@@ -52,13 +52,11 @@ def write_routed_sorted(df: DataFrame, path: str, route: Column, order_by: list,
     order yields its rows in order.  A route therefore never has to fit in
     one task.
     """
-    routed = df.withColumn("route", route)
-    n = partitions or routed.sparkSession.sparkContext.defaultParallelism
-    ordered = (routed.repartitionByRange(n, "route", *order_by)
-               .sortWithinPartitions("route", *order_by))
+    from tallyloom.operators.ordering import secondary_sort
+    ordered = secondary_sort(df.withColumn("route", route), ["route"], order_by, n=partitions)
     if text is not None:
-        ordered = ordered.select("route", text.alias("value"))
-        ordered.write.mode(mode).partitionBy("route").text(path)
+        ordered.select("route", text.alias("value")).write.mode(mode) \
+            .partitionBy("route").text(path)
     else:
         ordered.write.mode(mode).partitionBy("route").parquet(path)
 
@@ -71,16 +69,27 @@ def write_grouped_sorted(df: DataFrame, path: str, group: str, order_by: list,
     A secondary sort: range partitioning on (group, order keys, spread)
     keeps each group in one output folder, in order across the folder's
     part files, while a hot group is still split over many tasks.
-    ``spread`` is an extra, order-irrelevant key that lets even rows with
-    equal sort keys be split.
     """
-    keys = [F.col(group), *[as_col(c) for c in order_by]]
-    range_keys = keys + ([spread] if spread is not None else [])
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *range_keys).sortWithinPartitions(*keys)
+    from tallyloom.operators.ordering import secondary_sort
+    ordered = secondary_sort(df, [group], order_by, spread=spread, n=partitions)
     ordered.write.mode(mode).partitionBy(group).format(fmt).save(path)
 
 
+def xml_row_text(attrs: Column) -> Column:
+    """'<row Name="value" ... />' from a map of already escaped values,
+    attributes in name order, each followed by one space."""
+    entries = F.array_sort(F.map_entries(attrs))
+    body = F.array_join(F.transform(entries, lambda e: F.concat(
+        e["key"], F.lit('="'), e["value"], F.lit('" '))), "")
+    return F.concat(F.lit("<row "), body, F.lit("/>"))
+
+
+def write_xml_rows(df: DataFrame, path: str, attributes: str = "attributes",
+                   mode: str = "overwrite") -> None:
+    """Write one XML row element per line from a map column of escaped values."""
+    df.select(xml_row_text(F.col(attributes)).alias("value")).write.mode(mode).text(path)
+
+
 def write_single_row(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
     """Write a small, already aggregated result as one text file."""
     df.coalesce(1).select(delimited_line(df.columns, sep).alias("value")) \

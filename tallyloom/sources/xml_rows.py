@@ -42,6 +42,16 @@ POST_FIELDS = (
 )
 
 
+def read_xml_rows(spark, paths, fields=None) -> DataFrame:
+    """Read dump files (plain or compressed text) as data lines with their
+    attribute map, or, given ``fields``, as decoded typed columns."""
+    lines = spark.read.text(paths).withColumnRenamed("value", "line")
+    rows = row_lines(lines)
+    if fields is not None:
+        return typed_rows(rows, fields)
+    return rows.select("line", attribute_map("line").alias("attributes"))
+
+
 def row_lines(dump: DataFrame, line: str = "line") -> DataFrame:
     """Only the data lines of a dump."""
     return dump.where(is_row_line(line))

@@ -250,3 +250,19 @@ def test_attribute_map_duplicates_and_order(spark):
     row = spark.createDataFrame([(line,)], "line string") \
         .select(attribute_map("line").alias("m")).collect()[0]
     assert row.m == {"B": "2", "A": "1", "Text": "a=b &quot;c&quot;"}
+
+
+def test_read_and_write_xml_rows(spark, scratch_dir):
+    from tallyloom.sources.sinks import write_xml_rows
+    from tallyloom.sources.xml_rows import COMMENT_FIELDS, read_xml_rows
+    dump = os.path.join(scratch_dir, "comments.xml")
+    with open(dump, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(COMMENTS) + "\n")
+    rows = read_xml_rows(spark, dump)
+    assert rows.count() == 4
+    out = os.path.join(scratch_dir, "rewritten")
+    write_xml_rows(rows, out)
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines[0] == '<row CreationDate="2010-01-02T03:04:05.000" Id="10" Text="a" UserId="1" />'
+    typed = read_xml_rows(spark, out, COMMENT_FIELDS)
+    assert sorted(r.id for r in typed.collect()) == [10, 11, 12, 13]
