@@ -27,6 +27,11 @@ def word_count(df: DataFrame, col="line") -> DataFrame:
 INITIAL_BUCKETS = (("m", 0), ("n", 1), ("o", 2), ("p", 3), ("q", 4))
 
 
+def filter_initials(df: DataFrame, col="word", letters=("m", "n", "o", "p", "q")) -> DataFrame:
+    """Rows whose value starts with one of ``letters``, ignoring case."""
+    return df.where(lower_initial(col).isin(list(letters)))
+
+
 def word_count_by_initial(df: DataFrame, col="line",
                           buckets=INITIAL_BUCKETS) -> DataFrame:
     """Word counts for words whose lower-cased initial is listed, with the
@@ -40,7 +45,7 @@ def word_count_by_initial(df: DataFrame, col="line",
     for letter, number in buckets:
         bucket = (F.when(initial == letter, F.lit(number)) if bucket is None
                   else bucket.when(initial == letter, F.lit(number)))
-    words = tokenize(df, col, "word").where(initial.isin([b[0] for b in buckets]))
+    words = filter_initials(tokenize(df, col, "word"), "word", [b[0] for b in buckets])
     return (words.groupBy("word").agg(F.count("*").alias("count"))
             .withColumn("bucket", bucket.cast("int")))
 

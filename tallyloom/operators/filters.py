@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import as_col
-from tallyloom.functions.text import (
-    keyed_hash_threshold, keyed_hash_unit, lower_initial, whole_match)
+from tallyloom.functions.text import keyed_hash_threshold, keyed_hash_unit, whole_match
 from tallyloom.sources.flights import is_completed
 
 
@@ -28,29 +27,6 @@ def filter_completed(df: DataFrame) -> DataFrame:
     return df.where(is_completed())
 
 
-def route_condition(origin: str | None = None, dest: str | None = None,
-                    exclude_direct: bool = False, fold_case: bool = False) -> Column:
-    """Leg condition: leaves ``origin`` and/or reaches ``dest``.
-
-    With both given the condition is an OR, used to pick every flight that
-    can serve as either leg.  ``exclude_direct`` forbids the direct route on
-    a single-sided leg (a first leg must not land at the final destination,
-    a second leg must not leave the first origin); see
-    :func:`tallyloom.operators.joins.leg_filters`.
-    """
-    o = F.upper("origin") if fold_case else F.col("origin")
-    d = F.upper("dest") if fold_case else F.col("dest")
-    terms = []
-    if origin is not None:
-        terms.append(o == origin)
-    if dest is not None:
-        terms.append(d == dest)
-    cond = terms[0]
-    for t in terms[1:]:
-        cond = cond | t
-    return cond
-
-
 def filter_route(df: DataFrame, origin: str | None, dest: str | None,
                  fold_case: bool = False) -> DataFrame:
     """Flights that leave ``origin`` or reach ``dest``, with side markers."""
@@ -76,11 +52,6 @@ def grep(df: DataFrame, pattern: str, col="line") -> DataFrame:
     return df.where(whole_match(col, pattern))
 
 
-def filter_initials(df: DataFrame, col="word", letters=("m", "n", "o", "p", "q")) -> DataFrame:
-    """Rows whose value starts with one of ``letters``, ignoring case."""
-    return df.where(lower_initial(col).isin(list(letters)))
-
-
 def sample_percent(df: DataFrame, percent: float, seed: int | None = None) -> DataFrame:
     """Keep each row independently with probability ``percent / 100``.
 

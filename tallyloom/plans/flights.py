@@ -18,11 +18,10 @@ from tallyloom.operators.aggregates import (
     itinerary_summary, monthly_average, monthly_profile, monthly_wide,
     observe_totals, profile_text)
 from tallyloom.operators.filters import filter_completed, filter_month_range, filter_route
-from tallyloom.operators.joins import (
-    connection_delay_totals, leg_sides, two_leg_join, upper_airports)
+from tallyloom.operators.joins import connection_delay_totals, two_leg_join, upper_airports
 from tallyloom.sources import read_table
 from tallyloom.sources.flights import (
-    FLIGHT_COLUMNS, LEG_COLUMNS, MISSING_DELAY, MISSING_TIME, flag_flight_errors,
+    LEG_COLUMNS, MISSING_DELAY, MISSING_TIME, flag_flight_errors,
     is_completed, typed_flights)
 from tallyloom.sources.sinks import (
     delimited_line, write_delimited, write_grouped_sorted, write_routed_sorted,

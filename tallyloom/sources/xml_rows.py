@@ -83,8 +83,3 @@ def typed_rows(rows: DataFrame, fields, line: str = "line") -> DataFrame:
     attrs = rows.select(attribute_map(line).alias("__attrs"))
     return attrs.select(*[_typed(F.col("__attrs")[attr], kind).alias(col)
                           for attr, col, kind in fields])
-
-
-def xml_attribute_rows(line: str = "line") -> Column:
-    """Attribute map of a data line, values still escaped."""
-    return attribute_map(line)

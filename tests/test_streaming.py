@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from comparing import sorted_rows
 from tallyloom.operators.aggregates import word_count
 from tallyloom.plans import flights, text, weather
+from tallyloom.sources.flights import FLIGHT_COLUMNS
 from tallyloom.streaming import jobs
 
 
@@ -87,7 +88,7 @@ def test_flight_ingest_restart_table_and_quarantine(spark, odd_dir, scratch_dir)
     jobs.run_flight_ingest(spark, source, table, quarantine, ckpt)
     arrive(source, "b", second)
     jobs.run_flight_ingest(spark, source, table, quarantine, ckpt)
-    got = spark.read.parquet(table).select(*flights.FLIGHT_COLUMNS)
+    got = spark.read.parquet(table).select(*FLIGHT_COLUMNS)
     want = flights.ingest_flight_records(spark, odd_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -96,6 +97,6 @@ def test_flight_ingest_restart_table_and_quarantine(spark, odd_dir, scratch_dir)
     dropped = rejected.where("reason = 'unparsable_key'").drop("reason")
     bad = spark.read.parquet(quarantine)
     assert set(r.reason for r in bad.collect()) <= {"unparsable_key"}
-    bad_rows = bad.select(*flights.FLIGHT_COLUMNS)
+    bad_rows = bad.select(*FLIGHT_COLUMNS)
     assert bad_rows.exceptAll(dropped).count() == 0 and dropped.exceptAll(bad_rows).count() == 0
     assert bad.count() + got.count() == raw.count()
