@@ -57,6 +57,26 @@ def completed_legs(raw: DataFrame, start=PERIOD[0], end=PERIOD[1],
     return legs
 
 
+def typed_legs(spark: SparkSession, table_dir: str, start=PERIOD[0], end=PERIOD[1],
+               fold_case: bool = False, require_values: bool = False) -> DataFrame:
+    """Completed legs read from the typed flight table that
+    :func:`write_flight_table` writes (partitioned by year and month).
+
+    The month range is a predicate on the partition columns, so only the
+    partitions of those months are listed and read: a one-year job on a
+    table holding decades reads one year.  The result equals
+    :func:`completed_legs` over the raw rows that ingest kept.
+    """
+    typed = filter_month_range(spark.read.parquet(table_dir), start, end)
+    legs = filter_completed(typed).select(*LEG_COLUMNS)
+    if fold_case:
+        legs = upper_airports(legs)
+    if require_values:
+        legs = legs.where(F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull()
+                          & F.col("arr_delay_minutes").isNotNull())
+    return legs
+
+
 # ---------------------------------------------------------------------------
 # Connections
 # ---------------------------------------------------------------------------

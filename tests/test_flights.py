@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from comparing import plan_text
+from comparing import plan_text, sorted_rows
 from tallyloom.operators.aggregates import itinerary_summary, monthly_average, monthly_profile
 from tallyloom.operators.joins import connection_delay_totals, two_leg_join
 from tallyloom.plans import flights
@@ -266,3 +266,16 @@ def test_connection_plan_pushes_filters_and_has_no_python(spark, sf_small):
     assert any("EqualTo(dest,JFK)" in line for line in pushed)
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert "ArrowEvalPython" not in plan
+
+
+def test_typed_table_legs_prune_months(spark, sf_mid, scratch_dir):
+    table = os.path.join(scratch_dir, "flights_typed")
+    flights.write_flight_table(flights.ingest_flight_records(spark, sf_mid), table)
+    legs = flights.typed_legs(spark, table)
+    raw_legs = flights.completed_legs(flights.raw_flights(spark, sf_mid))
+    assert sorted_rows(legs.collect()) == sorted_rows(raw_legs.collect())
+    plan = plan_text(legs)
+    scan = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert scan and "year" in scan[0] and "month" in scan[0]
+    fast = connection_delay_totals(legs, "ORD", "JFK").collect()
+    assert fast == connection_delay_totals(raw_legs, "ORD", "JFK").collect()
