@@ -80,6 +80,7 @@ JOBS: dict[str, Callable] = {
     "airline_monthly_profile_wide": _write(flights.airline_monthly_profile_wide, _tab_text),
     "flights_by_airline_sorted": _write(flights.flights_by_airline_sorted,
                                         flights.write_flights_by_airline),
+    "airline_monthly_delay_by_year": _write(flights.airline_monthly_delay_by_year, _tab_text),
     "ingest_user_rows": _write(forum.ingest_user_rows, _parquet),
     "ingest_comment_rows": _write(forum.ingest_comment_rows, _parquet),
     "ingest_post_rows": _write(forum.ingest_post_rows, _parquet),
@@ -100,6 +101,7 @@ JOBS: dict[str, Callable] = {
     "bin_posts_by_tag": _write(forum.bin_posts_by_tag, forum.write_post_bins),
     "post_bin_counts": _write(forum.post_bin_counts, _tab_text),
     "latest_user_per_id": _merge_users,
+    "comment_activity_by_month": _write(forum.comment_activity_by_month, _tab_text),
     "word_count": _write(text.word_count, text.write_word_counts),
     "word_count_m_to_q": _write(text.word_count_m_to_q, text.write_bucketed_word_counts),
     "top_words": _write(text.top_words, _tab_text),
@@ -113,6 +115,7 @@ JOBS: dict[str, Callable] = {
                                        weather.write_hottest_by_year),
     "parse_weather_readings": _write(weather.parse_weather_readings, weather.write_weather_table),
     "weather_by_year_sorted": _write(weather.weather_by_year_sorted, weather.write_weather_by_year),
+    "weather_monthly_extremes": _write(weather.weather_monthly_extremes, _tab_text),
     "total_sort_records": _write(records.total_sort_records, records.write_records),
     "sort_records_within_partitions": _write(records.sort_records_within_partitions,
                                              records.write_records),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import (
     itinerary_summary, monthly_average, monthly_profile, monthly_wide,
-    observe_totals, profile_text)
+    observe_totals, profile_text, round_half_up)
 from tallyloom.operators.filters import filter_completed, filter_month_range, filter_route
 from tallyloom.operators.joins import connection_delay_totals, two_leg_join, upper_airports
 from tallyloom.sources import read_table
@@ -273,21 +273,24 @@ def flights_on_route(spark: SparkSession, base_dir: str) -> DataFrame:
 # Monthly delay profiles
 # ---------------------------------------------------------------------------
 
-def valid_for_year(raw: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
+def valid_for_year(raw: DataFrame, year: int | None = PROFILE_YEAR) -> DataFrame:
     """Parsed (airline_id, month, arr_delay_minutes) of the rows valid for
-    the monthly jobs: the given year, both flags numbers not 1, and
-    parsable airline, month, departure time and delay."""
+    the monthly jobs: the given year (any parsable year when None, and then
+    the year is kept as a column), both flags numbers not 1, and parsable
+    airline, month, departure time and delay."""
     cancelled, diverted = parse_truncated_int("cancelled"), parse_truncated_int("diverted")
     typed = raw.select(
         parse_int("year").alias("year"), cancelled.alias("cancelled"),
         diverted.alias("diverted"), parse_long("airline_id").alias("airline_id"),
         parse_int("month").alias("month"), parse_long("dep_time").alias("dep_time"),
         parse_double("arr_delay_minutes").alias("arr_delay_minutes"))
-    return (typed.where((F.col("year") == year) & is_completed()
+    in_year = F.col("year").isNotNull() if year is None else F.col("year") == year
+    valid = typed.where(in_year & is_completed()
                         & F.col("airline_id").isNotNull() & F.col("month").isNotNull()
                         & F.col("dep_time").isNotNull()
                         & F.col("arr_delay_minutes").isNotNull())
-            .select("airline_id", "month", "arr_delay_minutes"))
+    keys = ["airline_id", "year", "month"] if year is None else ["airline_id", "month"]
+    return valid.select(*keys, "arr_delay_minutes")
 
 
 def airline_monthly_average_delay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -295,6 +298,15 @@ def airline_monthly_average_delay(spark: SparkSession, base_dir: str) -> DataFra
     return monthly_average(valid_for_year(raw_flights(spark, base_dir)))
 
 
+def airline_monthly_delay_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounded (half up) mean arrival delay of completed flights per airline,
+    year and month over every year in the table."""
+    valid = valid_for_year(raw_flights(spark, base_dir), None)
+    return (valid.where(F.col("month").between(1, 12))
+            .groupBy("airline_id", "year", "month")
+            .agg(round_half_up(F.avg("arr_delay_minutes")).cast("int").alias("avg_delay")))
+
+
 def airline_monthly_profile_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per airline, its twelve 2008 monthly values in order, 0 for gaps."""
     return monthly_profile(airline_monthly_average_delay(spark, base_dir))

@@ -179,3 +179,17 @@ SELECT * FROM (
     END AS reason
   FROM flights
 ) WHERE reason IS NOT NULL"""
+
+AIRLINE_MONTHLY_DELAY_BY_YEAR = f"""
+SELECT airline_id, year, month, floor(avg(arr_delay_minutes) + 0.5)::INTEGER AS avg_delay
+FROM (
+  SELECT {_int('airline_id', 'BIGINT')} AS airline_id, {_int('year')} AS year,
+         {_int('month')} AS month, TRY_CAST(arr_delay_minutes AS DOUBLE) AS arr_delay_minutes
+  FROM flights
+  WHERE {_int('year')} IS NOT NULL
+    AND {_FLAG.format(c='cancelled')} <> 1 AND {_FLAG.format(c='diverted')} <> 1
+    AND {_int('airline_id', 'BIGINT')} IS NOT NULL AND {_int('month')} IS NOT NULL
+    AND {_int('dep_time', 'BIGINT')} IS NOT NULL
+    AND TRY_CAST(arr_delay_minutes AS DOUBLE) IS NOT NULL)
+WHERE month BETWEEN 1 AND 12
+GROUP BY airline_id, year, month"""

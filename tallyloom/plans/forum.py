@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.parsing import parse_iso_timestamp
 from tallyloom.functions.states import state_label
 from tallyloom.functions.xml import attribute, attribute_map, bracketed_items, xml_unescape
 from tallyloom.operators.aggregates import approx_distinct, count_by, distinct_values
@@ -268,6 +269,15 @@ def distinct_commenter_count_approx(spark: SparkSession, base_dir: str) -> DataF
     return approx_distinct(ids, "user_id", "estimate", rsd=0.01)
 
 
+def comment_activity_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments per calendar month (UTC) of their CreationDate; comments
+    without a readable date form one row with null year and month."""
+    created = parse_iso_timestamp(attribute("line", "CreationDate"))
+    dated = comment_lines(spark, base_dir).select(
+        F.year(created).alias("year"), F.month(created).alias("month"))
+    return dated.groupBy("year", "month").agg(F.count("*").alias("comments"))
+
+
 # ---------------------------------------------------------------------------
 # Anonymizing, shuffling, binning
 # ---------------------------------------------------------------------------

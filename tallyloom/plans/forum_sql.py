@@ -119,3 +119,12 @@ SELECT 'hadoop-post' AS bin, line FROM posts
 WHERE tags IS NOT NULL AND body IS NOT NULL AND contains(lower(body), 'hadoop')"""
 
 POST_BIN_COUNTS = f"SELECT bin, count(*)::BIGINT AS rows FROM ({BIN_POSTS_BY_TAG}) GROUP BY bin"
+
+_CREATED = _attr("CreationDate")
+COMMENT_ACTIVITY_BY_MONTH = f"""
+SELECT year(ts)::INTEGER AS year, month(ts)::INTEGER AS month, count(*)::BIGINT AS comments
+FROM (SELECT CASE WHEN regexp_full_match({_CREATED},
+                     '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?')
+                  THEN TRY_CAST({_CREATED} AS TIMESTAMP) END AS ts
+      FROM comment_rows WHERE {_DATA})
+GROUP BY 1, 2"""

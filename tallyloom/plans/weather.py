@@ -80,3 +80,13 @@ def write_weather_by_year(readings: DataFrame, path: str) -> None:
     """
     write_grouped_sorted(readings, path, "year", [F.desc("air_temperature")],
                          spread=F.monotonically_increasing_id())
+
+
+def weather_monthly_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, year and month of the observation date: highest and
+    lowest valid temperature and the number of valid readings."""
+    valid = _valid(spark, base_dir)
+    return (valid.groupBy("station", "year", F.month("observation_date").alias("month"))
+            .agg(F.max("air_temperature").alias("max_temperature"),
+                 F.min("air_temperature").alias("min_temperature"),
+                 F.count("*").alias("readings")))

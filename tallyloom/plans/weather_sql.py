@@ -31,3 +31,8 @@ HOTTEST_READING_PER_YEAR = f"""SELECT year, air_temperature, line FROM (
          row_number() OVER (PARTITION BY year ORDER BY air_temperature DESC, line DESC) AS rn
   FROM ({_VALID}))
 WHERE rn = 1"""
+
+WEATHER_MONTHLY_EXTREMES = f"""SELECT station, year, month(observation_date)::INTEGER AS month,
+       max(air_temperature) AS max_temperature, min(air_temperature) AS min_temperature,
+       count(*)::BIGINT AS readings
+FROM ({_VALID}) GROUP BY 1, 2, 3"""
