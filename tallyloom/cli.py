@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans import flights, forum, records, text, weather
+from tallyloom.session import path_kind
 from tallyloom.sources.sinks import write_delimited, write_lines
 from tallyloom.streaming import jobs as streaming
 
@@ -52,7 +53,7 @@ def _merge_users(spark, tables, out):
     """Merge the user dump into the users table at ``out/current`` (if any),
     writing the new version to ``out/next``."""
     current_path = os.path.join(out, "current")
-    current = spark.read.parquet(current_path) if os.path.exists(current_path) else None
+    current = spark.read.parquet(current_path) if path_kind(spark, current_path) else None
     lines = spark.read.parquet(os.path.join(tables, "user_rows.parquet"))
     _parquet(forum.merge_user_snapshots(current, lines), os.path.join(out, "next"))
 

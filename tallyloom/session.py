@@ -67,3 +67,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below :func:`work_root`."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """"dir", "file" or None (missing) for a path on any Hadoop file system
+    (local, HDFS, object stores), asked through the session's Hadoop
+    configuration."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    return "dir" if fs.getFileStatus(hadoop_path).isDirectory() else "file"

@@ -36,7 +36,7 @@ from tallyloom.functions.parsing import parse_int, parse_iso_date
 from tallyloom.functions.text import tokens, whole_match
 from tallyloom.operators.aggregates import round_half_up
 from tallyloom.operators.filters import filter_valid_readings
-from tallyloom.session import new_work_dir
+from tallyloom.session import new_work_dir, path_kind
 from tallyloom.sources.fixed_width import WEATHER_GOOD_QUALITY, WEATHER_MISSING, weather_readings
 from tallyloom.sources.flights import FLIGHT_COLUMNS, UNPARSABLE_KEY, typed_flights
 
@@ -54,8 +54,8 @@ def stream_source(spark: SparkSession, path: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if path_kind(spark, path) == "file":
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
