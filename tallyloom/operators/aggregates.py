@@ -176,6 +176,22 @@ def itinerary_summary(pairs: DataFrame, mode: str = "exact",
     raise ValueError("mode must be exact, truncated or integer")
 
 
+def truncated_summary(totals: DataFrame, mode: str = "truncated") -> DataFrame:
+    """(pairs, delay_sum) totals to the truncated or integer summary row:
+    ``truncated`` adds average_delay = delay_sum / pairs as a double,
+    ``integer`` divides as integers truncating toward zero; both null when
+    there are no pairs."""
+    if mode == "truncated":
+        avg = F.when(F.col("pairs") > 0,
+                     F.try_divide(F.col("delay_sum").cast("double"), F.col("pairs")))
+        return totals.select("pairs", "delay_sum", avg.cast("double").alias("average_delay"))
+    if mode == "integer":
+        return totals.select("pairs", "delay_sum",
+                             F.expr("delay_sum div nullif(pairs, 0)").cast("long")
+                             .alias("average_delay"))
+    raise ValueError("mode must be truncated or integer")
+
+
 def observe_totals(df: DataFrame, name: str, **metrics: Column):
     """Attach named totals computed in the same pass as the write of ``df``.
 

@@ -148,6 +148,16 @@ def connection_condition(a: DataFrame, b: DataFrame) -> Column:
             & (a["leg1_arr_time"] < b["leg2_dep_time"]))
 
 
+def _pairs_between(first: DataFrame, second: DataFrame, with_total: bool = True) -> DataFrame:
+    a = first.select(*[F.col(c).alias(f"leg1_{c}") for c in LEG_COLUMNS])
+    b = second.select(*[F.col(c).alias(f"leg2_{c}") for c in LEG_COLUMNS])
+    pairs = a.join(b, connection_condition(a, b), "inner")
+    if with_total:
+        pairs = pairs.withColumn(
+            "total_delay", F.col("leg1_arr_delay_minutes") + F.col("leg2_arr_delay_minutes"))
+    return pairs
+
+
 def two_leg_join(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
                  strict: bool = False, with_total: bool = True) -> DataFrame:
     """Every same-day connection ``origin -> X -> dest`` over the given legs.
@@ -160,13 +170,44 @@ def two_leg_join(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
     the two arrival delays (null if either is null).
     """
     first, second = leg_sides(legs, origin, dest, strict)
-    a = first.select(*[F.col(c).alias(f"leg1_{c}") for c in LEG_COLUMNS])
-    b = second.select(*[F.col(c).alias(f"leg2_{c}") for c in LEG_COLUMNS])
-    pairs = a.join(b, connection_condition(a, b), "inner")
-    if with_total:
-        pairs = pairs.withColumn(
-            "total_delay", F.col("leg1_arr_delay_minutes") + F.col("leg2_arr_delay_minutes"))
-    return pairs
+    return _pairs_between(first, second, with_total)
+
+
+def _pair_free_rows(first: DataFrame, second: DataFrame, integral: bool = False) -> DataFrame:
+    """Per (day, hub, second-leg time): pairs, valued pairs and their delay sum.
+
+    Both sides are reduced to one row per (day, hub, clock time) with a
+    partial aggregate; a running sum in time order per (day, hub) then gives
+    each second-leg time the totals of the first legs landing before it.
+    With ``integral`` the delays are summed as longs (exact).
+    """
+    delay = F.col("arr_delay_minutes")
+    value = delay.cast("long") if integral else delay
+    zero = F.lit(0).cast("long") if integral else F.lit(0.0)
+
+    def side(df: DataFrame, hub: str, time: str, tag: int) -> DataFrame:
+        return df.select("flight_date", F.col(hub).alias("hub"), F.col(time).alias("t"),
+                         F.lit(tag).alias("tag"), delay.isNotNull().cast("long").alias("m"),
+                         F.coalesce(value, zero).alias("s"))
+
+    per_time = (side(first, "dest", "arr_time", 1).unionByName(side(second, "origin", "dep_time", 0))
+                .where(F.col("flight_date").isNotNull() & F.col("t").isNotNull())
+                .groupBy("flight_date", "hub", "t", "tag")
+                .agg(F.count("*").alias("n"), F.sum("m").alias("m"), F.sum("s").alias("s")))
+    # Second legs sort before first legs of the same time: the test is strict.
+    before = (Window.partitionBy("flight_date", "hub").orderBy("t", "tag")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_first = F.col("tag") == 1
+    running = per_time.select(
+        "flight_date", "hub", "tag", "n", "m", "s",
+        F.sum(F.when(is_first, F.col("n")).otherwise(0)).over(before).alias("n1"),
+        F.sum(F.when(is_first, F.col("m")).otherwise(0)).over(before).alias("m1"),
+        F.sum(F.when(is_first, F.col("s")).otherwise(zero)).over(before).alias("s1"))
+    return (running.where((F.col("tag") == 0) & (F.col("n1") > 0))
+            .select("flight_date", "hub",
+                    (F.col("n") * F.col("n1")).alias("pairs"),
+                    (F.col("m") * F.col("m1")).alias("valued"),
+                    (F.col("s") * F.col("m1") + F.col("m") * F.col("s1")).alias("delay")))
 
 
 def connection_delay_totals(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
@@ -195,39 +236,14 @@ def connection_delay_totals(legs: DataFrame, origin: str = "ORD", dest: str = "J
     average_delay.
     """
     first, second = leg_sides(legs, origin, dest, strict)
-    delay = F.col("arr_delay_minutes")
-    firsts = first.select(
-        "flight_date", F.col("dest").alias("hub"), F.col("arr_time").alias("t"),
-        F.lit(1).alias("tag"), F.lit(1).alias("n"),
-        delay.isNotNull().cast("long").alias("m"), F.coalesce(delay, F.lit(0.0)).alias("s"))
-    seconds = second.select(
-        "flight_date", F.col("origin").alias("hub"), F.col("dep_time").alias("t"),
-        F.lit(0).alias("tag"), F.lit(1).alias("n"),
-        delay.isNotNull().cast("long").alias("m"), F.coalesce(delay, F.lit(0.0)).alias("s"))
-    per_time = (firsts.unionByName(seconds)
-                .where(F.col("flight_date").isNotNull() & F.col("t").isNotNull())
-                .groupBy("flight_date", "hub", "t", "tag")
-                .agg(F.count("*").alias("n"), F.sum("m").alias("m"), F.sum("s").alias("s")))
-    # Second legs sort before first legs of the same time: the test is strict.
-    before = (Window.partitionBy("flight_date", "hub").orderBy("t", "tag")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    is_first = F.col("tag") == 1
-    running = per_time.select(
-        "flight_date", "hub", "tag", "n", "m", "s",
-        F.sum(F.when(is_first, F.col("n")).otherwise(0)).over(before).alias("n1"),
-        F.sum(F.when(is_first, F.col("m")).otherwise(0)).over(before).alias("m1"),
-        F.sum(F.when(is_first, F.col("s")).otherwise(0.0)).over(before).alias("s1"))
-    contrib = (running.where((F.col("tag") == 0) & (F.col("n1") > 0))
-               .select("flight_date", "hub",
-                       (F.col("n") * F.col("n1")).alias("pairs"),
-                       (F.col("m") * F.col("m1")).alias("valued"),
-                       (F.col("s") * F.col("m1") + F.col("m") * F.col("s1")).alias("delay")))
+    contrib = _pair_free_rows(first, second)
     if group_by is None:
-        keys = []
+        keys, key_names = [], []
     elif group_by == "hub":
-        keys = [F.col("hub")]
+        keys, key_names = [F.col("hub")], ["hub"]
     elif group_by == "month":
         keys = [F.year("flight_date").alias("year"), F.month("flight_date").alias("month")]
+        key_names = ["year", "month"]
     else:
         raise ValueError("group_by must be None, 'hub' or 'month'")
     totals = contrib.groupBy(*keys).agg(
@@ -235,9 +251,52 @@ def connection_delay_totals(legs: DataFrame, origin: str = "ORD", dest: str = "J
         F.sum("delay").alias("delay"))
     valued = F.coalesce(F.col("valued"), F.lit(0))
     delay_sum = F.when(valued > 0, F.col("delay"))
-    key_names = [] if group_by is None else (["hub"] if group_by == "hub" else ["year", "month"])
     return totals.select(
         *key_names,
         F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"),
         delay_sum.cast("double").alias("delay_sum"),
         (delay_sum / valued).cast("double").alias("average_delay"))
+
+
+def connection_truncated_totals(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
+                                strict: bool = False) -> DataFrame:
+    """One row: pairs, and delay_sum = the sum over pairs of the summed
+    delay truncated toward zero (null when no pair has a delay).
+
+    Exact without enumerating the pairs that matter most: when both
+    delays are whole numbers the truncation changes nothing, so pairs of
+    whole-number legs are totalled by the pair-free running sums in long
+    arithmetic.  Only pairs with a fractional delay on either leg are
+    enumerated and truncated one by one; with delays in whole minutes
+    those are few.
+    """
+    first, second = leg_sides(legs, origin, dest, strict)
+    delay = F.col("arr_delay_minutes")
+    whole = delay.isNull() | ((delay % F.lit(1.0)) == 0)
+    free = _pair_free_rows(first.where(whole), second.where(whole), integral=True).select(
+        "pairs", "valued", "delay")
+    # Pairs with a fractional delay, in one equi-join: a fractional first
+    # leg meets every second leg under route "any", a whole first leg meets
+    # only fractional second legs under route "fractional".  Each second
+    # leg is sent at most twice.
+    first_routed = first.withColumn("route", F.when(whole, F.lit("fractional"))
+                                    .otherwise(F.lit("any")))
+    routes = F.when(whole, F.array(F.lit("any"))).otherwise(
+        F.array(F.lit("any"), F.lit("fractional")))
+    second_routed = second.withColumn("route", F.explode(routes))
+    a = first_routed.select("route", *[F.col(c).alias(f"leg1_{c}") for c in LEG_COLUMNS])
+    b = second_routed.select(F.col("route").alias("route2"),
+                             *[F.col(c).alias(f"leg2_{c}") for c in LEG_COLUMNS])
+    mixed = a.join(b, connection_condition(a, b) & (a["route"] == b["route2"]), "inner")
+    total = F.col("leg1_arr_delay_minutes") + F.col("leg2_arr_delay_minutes")
+    enumerated = mixed.select(
+        F.lit(1).cast("long").alias("pairs"),
+        total.isNotNull().cast("long").alias("valued"),
+        F.coalesce(total.cast("long"), F.lit(0).cast("long")).alias("delay"))
+    totals = free.unionByName(enumerated).agg(
+        F.sum("pairs").alias("pairs"), F.sum("valued").alias("valued"),
+        F.sum("delay").alias("delay"))
+    return totals.select(
+        F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"),
+        F.when(F.coalesce(F.col("valued"), F.lit(0)) > 0, F.col("delay")).cast("long")
+        .alias("delay_sum"))

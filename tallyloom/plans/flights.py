@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import (
-    itinerary_summary, monthly_average, monthly_profile, monthly_wide,
-    observe_totals, profile_text, round_half_up)
+    monthly_average, monthly_profile, monthly_wide, observe_totals, profile_text,
+    round_half_up, truncated_summary)
 from tallyloom.operators.filters import filter_completed, filter_month_range, filter_route
-from tallyloom.operators.joins import connection_delay_totals, two_leg_join, upper_airports
+from tallyloom.operators.joins import (
+    connection_delay_totals, connection_truncated_totals, two_leg_join, upper_airports)
 from tallyloom.sources import read_table
 from tallyloom.sources.flights import (
     LEG_COLUMNS, MISSING_DELAY, MISSING_TIME, flag_flight_errors,
@@ -124,8 +125,12 @@ def strict_connections_dec_jan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def strict_connection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """pairs, truncated delay_sum and real average of the strict pairs."""
-    return itinerary_summary(strict_connections_dec_jan(spark, base_dir), "truncated")
+    """pairs, truncated delay_sum and real average of the strict pairs,
+    totalled without enumerating pairs of whole-minute delays."""
+    legs = completed_legs(raw_flights(spark, base_dir), *PERIOD_DEC_JAN,
+                          fold_case=True, require_values=True)
+    return truncated_summary(connection_truncated_totals(legs, ORIGIN, DEST, strict=True),
+                             "truncated")
 
 
 def connections_integer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,8 +141,10 @@ def connections_integer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def connections_integer_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    """pairs, truncated delay_sum and integer average_delay of those pairs."""
-    return itinerary_summary(connections_integer_pairs(spark, base_dir), "integer")
+    """pairs, truncated delay_sum and integer average_delay of those pairs,
+    totalled without enumerating pairs of whole-minute delays."""
+    legs = completed_legs(raw_flights(spark, base_dir), fold_case=True, require_values=True)
+    return truncated_summary(connection_truncated_totals(legs, ORIGIN, DEST), "integer")
 
 
 def _leg_text(prefix: str):

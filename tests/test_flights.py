@@ -279,3 +279,32 @@ def test_typed_table_legs_prune_months(spark, sf_mid, scratch_dir):
     assert scan and "year" in scan[0] and "month" in scan[0]
     fast = connection_delay_totals(legs, "ORD", "JFK").collect()
     assert fast == connection_delay_totals(raw_legs, "ORD", "JFK").collect()
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_truncated_totals_equal_enumerated_pairs(spark, strict):
+    from tallyloom.operators.joins import connection_truncated_totals
+    # fractional delays on both sides, whole ones, and a repeated leg
+    rows = TWO_LEG_ROWS + [
+        ("13", "2008-01-05", "ORD", "ATL", "600", "640", "0.75", "0", "0"),
+        ("14", "2008-01-05", "ATL", "JFK", "1400", "1600", "2.5", "0", "0"),
+        ("15", "2008-01-05", "ORD", "ATL", "500", "530", "3.0", "0", "0"),
+        ("15", "2008-01-05", "ORD", "ATL", "500", "530", "3.0", "0", "0"),
+    ]
+    legs = legs_of(spark, rows, require_values=True)
+    fast = connection_truncated_totals(legs, "ORD", "JFK", strict=strict).collect()[0]
+    slow = itinerary_summary(two_leg_join(legs, "ORD", "JFK", strict=strict), "truncated") \
+        .collect()[0]
+    assert (fast.pairs, fast.delay_sum) == (slow.pairs, slow.delay_sum)
+    assert fast.pairs > 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_truncated_totals_on_tables(spark, data_root, folder):
+    from tallyloom.operators.joins import connection_truncated_totals
+    base = os.path.join(data_root, folder)
+    legs = flights.completed_legs(flights.raw_flights(spark, base), fold_case=True,
+                                  require_values=True)
+    fast = connection_truncated_totals(legs, "ORD", "JFK").collect()[0]
+    slow = itinerary_summary(two_leg_join(legs, "ORD", "JFK"), "integer").collect()[0]
+    assert (fast.pairs, fast.delay_sum) == (slow.pairs, slow.delay_sum)
