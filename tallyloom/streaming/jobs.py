@@ -83,15 +83,42 @@ def changelog_writer(out_dir: str):
     return write
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Current result of a change log: per key, the row of the newest batch."""
+def read_latest(spark: SparkSession, out_dir: str, keys: list[str],
+                snapshot_dir: str | None = None) -> DataFrame:
+    """Current result of a change log: per key, the row of the newest batch.
+
+    With ``snapshot_dir`` (written by :func:`compact_changelog`) only the
+    batches after the snapshot are read - ``batch`` is a partition column,
+    so older batch folders are pruned without being listed row by row -
+    and merged with the snapshot's rows.
+    """
     log = spark.read.parquet(out_dir)
+    if snapshot_dir is not None and path_kind(spark, snapshot_dir) == "dir":
+        snapshot = spark.read.parquet(snapshot_dir)
+        upto = snapshot.agg(F.max("batch")).scalar()
+        log = log.where(F.col("batch") > upto).unionByName(snapshot)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
+        F.max_by(F.struct(*values, F.col("batch")), F.col("batch")).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
+def compact_changelog(spark: SparkSession, out_dir: str, keys: list[str], snapshot_dir: str,
+                      new_snapshot_dir: str) -> None:
+    """Write the current result of a change log, each row with the batch it
+    came from, to ``new_snapshot_dir``; later reads pass it as the snapshot
+    so they skip every batch it covers.  ``snapshot_dir`` is the previous
+    snapshot (or a path that does not exist yet)."""
+    log = spark.read.parquet(out_dir)
+    if path_kind(spark, snapshot_dir) == "dir":
+        snapshot = spark.read.parquet(snapshot_dir)
+        upto = snapshot.agg(F.max("batch")).scalar()
+        log = log.where(F.col("batch") > upto).unionByName(snapshot)
+    values = [c for c in log.columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
+    latest.select(*keys, "__v.*").write.mode("overwrite").parquet(new_snapshot_dir)
+
+
 def _run_aggregate(agg: DataFrame, out_dir: str, checkpoint: str,
                    trigger: dict | None) -> StreamingQuery:
     writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))

@@ -100,3 +100,19 @@ def test_flight_ingest_restart_table_and_quarantine(spark, odd_dir, scratch_dir)
     bad_rows = bad.select(*FLIGHT_COLUMNS)
     assert bad_rows.exceptAll(dropped).count() == 0 and dropped.exceptAll(bad_rows).count() == 0
     assert bad.count() + got.count() == raw.count()
+
+
+def test_changelog_compaction(spark, sf_small, scratch_dir):
+    first, second = halves(os.path.join(sf_small, "corpus_lines.parquet"))
+    source, out, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "out", "ckpt"))
+    snap1, snap2 = os.path.join(scratch_dir, "snap1"), os.path.join(scratch_dir, "snap2")
+    arrive(source, "a", first)
+    jobs.run_word_count(spark, source, out, ckpt)
+    jobs.compact_changelog(spark, out, ["word"], snap1 + "-missing", snap1)
+    arrive(source, "b", second)
+    jobs.run_word_count(spark, source, out, ckpt)
+    want = sorted_rows(word_count(text.corpus(spark, sf_small)).collect())
+    assert sorted_rows(jobs.read_latest(spark, out, ["word"], snap1).collect()) == want
+    jobs.compact_changelog(spark, out, ["word"], snap1, snap2)
+    assert sorted_rows(spark.read.parquet(snap2).drop("batch").collect()) == want
+    assert sorted_rows(jobs.read_latest(spark, out, ["word"], snap2).collect()) == want
