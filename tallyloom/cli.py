@@ -26,7 +26,7 @@ from tallyloom.streaming import jobs as streaming
 
 
 def _parquet(df: DataFrame, out: str) -> None:
-    df.write.mode("overwrite").parquet(out)
+    df.write.mode("errorifexists").parquet(out)
 
 
 def _tab_text(df: DataFrame, out: str) -> None:

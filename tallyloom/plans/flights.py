@@ -211,10 +211,10 @@ def write_strict_connections(spark: SparkSession, base_dir: str, out_dir: str,
     else:
         pairs, period = strict_connections_dec_jan(spark, base_dir), PERIOD_DEC_JAN
         quarantine = strict_quarantine(raw, *period, strict=True)
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    quarantine.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     observed, obs = observe_totals(pairs, "strict_totals", pairs=F.count(F.lit(1)),
                                    delay_sum=F.sum(F.col("total_delay").cast("long")))
-    pair_text(observed).write.mode("overwrite").text(os.path.join(out_dir, "pairs"))
+    pair_text(observed).write.mode("errorifexists").text(os.path.join(out_dir, "pairs"))
     m = obs.get
     n, s = m["pairs"], m["delay_sum"]
     if integer_average:
@@ -241,7 +241,7 @@ def flight_record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_flight_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Store the rejected rows and their reasons in a quarantine folder."""
-    flight_record_quarantine(spark, base_dir).write.mode("overwrite").parquet(out_dir)
+    flight_record_quarantine(spark, base_dir).write.mode("errorifexists").parquet(out_dir)
 
 
 def ingest_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def ingest_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
                        & F.col("flight_date").isNotNull())
 
 
-def write_flight_table(df: DataFrame, out_dir: str, mode: str = "overwrite",
+def write_flight_table(df: DataFrame, out_dir: str, mode: str = "errorifexists",
                        max_records_per_file: int = 5_000_000) -> None:
     """Write typed flights as a table partitioned by year and month.
 

@@ -78,7 +78,7 @@ def ingest_post_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_rows(post_lines(spark, base_dir), POST_FIELDS)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store an ingested table as Parquet."""
     df.write.mode(mode).parquet(path)
 

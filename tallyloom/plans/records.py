@@ -46,7 +46,7 @@ def write_records(df: DataFrame, path: str, fmt: str = "sequence") -> None:
     if fmt == "sequence":
         write_sequence(df, path)
     else:
-        df.write.mode("overwrite").format(fmt).save(path)
+        df.write.mode("errorifexists").format(fmt).save(path)
 
 
 def sort_records_file_roundtrip(spark: SparkSession, base_dir: str,

@@ -25,7 +25,7 @@ def parse_weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_weather_table(readings: DataFrame, path: str) -> None:
     """Store the typed readings as a Parquet table."""
-    readings.write.mode("overwrite").parquet(path)
+    readings.write.mode("errorifexists").parquet(path)
 
 
 def _valid(spark, base_dir, keep=()) -> DataFrame:

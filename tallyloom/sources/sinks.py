@@ -1,6 +1,9 @@
 """Output writers: delimited text, routed and binned outputs, ordered groups.
 
 Formatting happens only here, at the edge; the jobs keep typed columns.
+Every writer refuses a path that already exists unless the caller passes
+``mode="overwrite"`` (or "append"), so no job deletes data it was pointed
+at by mistake.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ def delimited_line(cols, sep: str = "\t") -> Column:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", cols=None,
-                    mode: str = "overwrite", compression: str | None = None) -> None:
+                    mode: str = "errorifexists", compression: str | None = None) -> None:
     """Write unquoted delimited text, one row per line, nulls as empty fields."""
     cols = cols or df.columns
     writer = df.select(delimited_line(cols, sep).alias("value")).write.mode(mode)
@@ -30,20 +33,20 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", cols=None,
     writer.text(path)
 
 
-def write_lines(df: DataFrame, path: str, col="line", mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, col="line", mode: str = "errorifexists") -> None:
     """Write one text column as lines."""
     df.select(as_col(col).alias("value")).write.mode(mode).text(path)
 
 
 def write_bins(df: DataFrame, path: str, bin_col: str = "bin", line_col: str = "line",
-               mode: str = "overwrite") -> None:
+               mode: str = "errorifexists") -> None:
     """One named output folder per bin (``bin=<name>/``), written in one pass."""
     df.select(bin_col, line_col).write.mode(mode).partitionBy(bin_col).text(path)
 
 
 def write_routed_sorted(df: DataFrame, path: str, route: Column, order_by: list,
                         text: Column | None = None, partitions: int | None = None,
-                        mode: str = "overwrite") -> None:
+                        mode: str = "errorifexists") -> None:
     """Route rows to named outputs (``route=<r>/``), each sorted by ``order_by``.
 
     Rows are range-partitioned on (route, order keys), so a large route is
@@ -63,7 +66,7 @@ def write_routed_sorted(df: DataFrame, path: str, route: Column, order_by: list,
 
 def write_grouped_sorted(df: DataFrame, path: str, group: str, order_by: list,
                          spread: Column | None = None, partitions: int | None = None,
-                         mode: str = "overwrite", fmt: str = "parquet") -> None:
+                         mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """Write each group's rows together (``<group>=<g>/``), ordered by ``order_by``.
 
     A secondary sort: range partitioning on (group, order keys, spread)
@@ -85,12 +88,12 @@ def xml_row_text(attrs: Column) -> Column:
 
 
 def write_xml_rows(df: DataFrame, path: str, attributes: str = "attributes",
-                   mode: str = "overwrite") -> None:
+                   mode: str = "errorifexists") -> None:
     """Write one XML row element per line from a map column of escaped values."""
     df.select(xml_row_text(F.col(attributes)).alias("value")).write.mode(mode).text(path)
 
 
-def write_single_row(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
+def write_single_row(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
     """Write a small, already aggregated result as one text file."""
     df.coalesce(1).select(delimited_line(df.columns, sep).alias("value")) \
         .write.mode(mode).text(path)

@@ -73,13 +73,16 @@ def _finish(query: StreamingQuery, trigger: dict | None) -> StreamingQuery:
 
 
 def changelog_writer(out_dir: str):
-    """foreachBatch function writing each micro-batch to ``batch=<id>``.
+    """foreachBatch function appending each micro-batch to ``batch=<id>``.
 
-    A replayed batch has the same id and the same rows, and overwrites its
-    own folder, so the change log never holds a batch twice.
+    A micro-batch replayed after a failure has the same id and, computed
+    from the same input and state, the same rows; its files may then sit
+    beside those of the earlier attempt.  Readers take one row per key from
+    the newest batch, so such copies never change a result, and nothing
+    written before is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(out_dir, f"batch={batch_id}"))
     return write
 
 
@@ -116,7 +119,7 @@ def compact_changelog(spark: SparkSession, out_dir: str, keys: list[str], snapsh
         log = log.where(F.col("batch") > upto).unionByName(snapshot)
     values = [c for c in log.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
-    latest.select(*keys, "__v.*").write.mode("overwrite").parquet(new_snapshot_dir)
+    latest.select(*keys, "__v.*").write.mode("errorifexists").parquet(new_snapshot_dir)
 
 
 def _run_aggregate(agg: DataFrame, out_dir: str, checkpoint: str,

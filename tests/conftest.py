@@ -52,3 +52,9 @@ def spark():
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def out_dir() -> str:
+    """A fresh output path that does not exist yet."""
+    return os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")

@@ -220,15 +220,15 @@ def test_monthly_rounding_and_profile(spark):
     assert months == [(1, 3), (2, 0), (3, 10), (4, -2)] + [(m, 0) for m in range(5, 13)]
 
 
-def test_profile_text_and_routed_outputs(spark, sf_small, scratch_dir):
+def test_profile_text_and_routed_outputs(spark, sf_small, out_dir):
     profiles = flights.airline_monthly_delay_profile(spark, sf_small)
     rows = profiles.collect()
     assert rows and all(r.profile.startswith("(1, ") and r.profile.endswith("(12, "
                         + r.profile.split("(12, ")[1]) for r in rows)
     assert all(r.profile.endswith("), ") and r.profile.count("), ") == 12 for r in rows)
-    flights.write_airline_profiles(profiles, scratch_dir)
+    flights.write_airline_profiles(profiles, out_dir)
     seen = 0
-    for folder in sorted(glob.glob(os.path.join(scratch_dir, "route=*"))):
+    for folder in sorted(glob.glob(os.path.join(out_dir, "route=*"))):
         route = int(folder.split("=")[1])
         ids = []
         for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
@@ -238,11 +238,11 @@ def test_profile_text_and_routed_outputs(spark, sf_small, scratch_dir):
     assert seen == len(rows)
 
 
-def test_flights_by_airline_written_in_month_order(spark, sf_small, scratch_dir):
+def test_flights_by_airline_written_in_month_order(spark, sf_small, out_dir):
     df = flights.flights_by_airline_sorted(spark, sf_small)
-    flights.write_flights_by_airline(df, scratch_dir)
+    flights.write_flights_by_airline(df, out_dir)
     total = 0
-    for folder in glob.glob(os.path.join(scratch_dir, "airline_id=*")):
+    for folder in glob.glob(os.path.join(out_dir, "airline_id=*")):
         months = []
         for part in sorted(glob.glob(os.path.join(folder, "part-*.parquet"))):
             months += [r.month for r in spark.read.parquet(part).collect()]
@@ -251,12 +251,12 @@ def test_flights_by_airline_written_in_month_order(spark, sf_small, scratch_dir)
     assert total == df.count()
 
 
-def test_flight_table_partitioned_round_trip(spark, sf_small, scratch_dir):
+def test_flight_table_partitioned_round_trip(spark, sf_small, out_dir):
     df = flights.ingest_flight_records(spark, sf_small)
-    flights.write_flight_table(df, scratch_dir)
-    back = spark.read.parquet(scratch_dir).select(*FLIGHT_COLUMNS)
+    flights.write_flight_table(df, out_dir)
+    back = spark.read.parquet(out_dir).select(*FLIGHT_COLUMNS)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    assert glob.glob(os.path.join(scratch_dir, "year=*", "month=*"))
+    assert glob.glob(os.path.join(out_dir, "year=*", "month=*"))
 
 
 def test_connection_plan_pushes_filters_and_has_no_python(spark, sf_small):

@@ -110,11 +110,11 @@ def test_heavy_hitters_threshold(spark):
     assert sorted(r.word for r in heavy_hitters(counts, 0.39).collect()) == ["a", "b"]
 
 
-def test_bucketed_outputs_sorted_by_word(spark, sf_small, scratch_dir):
+def test_bucketed_outputs_sorted_by_word(spark, sf_small, out_dir):
     counts = text.word_count_m_to_q(spark, sf_small)
-    text.write_bucketed_word_counts(counts, scratch_dir)
+    text.write_bucketed_word_counts(counts, out_dir)
     total = 0
-    for folder in glob.glob(os.path.join(scratch_dir, "route=*")):
+    for folder in glob.glob(os.path.join(out_dir, "route=*")):
         bucket = int(folder.rsplit("=", 1)[1])
         words = []
         for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
@@ -126,8 +126,18 @@ def test_bucketed_outputs_sorted_by_word(spark, sf_small, scratch_dir):
     assert total == counts.count()
 
 
-def test_word_count_text_output(spark, scratch_dir):
+def test_word_count_text_output(spark, out_dir):
     counts = word_count(lines_df(spark, LINES))
-    text.write_word_counts(counts, scratch_dir)
-    got = sorted(r.value for r in spark.read.text(scratch_dir).collect())
+    text.write_word_counts(counts, out_dir)
+    got = sorted(r.value for r in spark.read.text(out_dir).collect())
     assert got == sorted(["map\t2", "Map\t1", "map,\t1", "note\t1", "apple\t1", "Queue\t1"])
+
+
+def test_writers_never_replace_existing_output(spark, scratch_dir):
+    keep = os.path.join(scratch_dir, "keep.txt")
+    with open(keep, "w", encoding="utf-8") as fh:
+        fh.write("earlier output\n")
+    counts = word_count(lines_df(spark, LINES))
+    with pytest.raises(Exception):
+        text.write_word_counts(counts, scratch_dir)
+    assert open(keep, encoding="utf-8").read() == "earlier output\n"
