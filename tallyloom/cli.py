@@ -97,8 +97,8 @@ JOBS: dict[str, Callable] = {
     "users_per_state": _write(forum.users_per_state, _tab_text),
     "comments_per_state": _write(forum.comments_per_state, _tab_text),
     "distinct_commenters": _write(forum.distinct_commenters, _tab_text),
-    "anonymize_comments": _write(forum.anonymize_comments, forum.write_shuffled_lines),
-    "shuffle_comment_rows": _write(forum.shuffle_comment_rows, forum.write_shuffled_lines),
+    "anonymize_comments": _write(forum.anonymized_comment_outputs, forum.write_shuffled_lines),
+    "shuffle_comment_rows": _write(forum.shuffled_comment_outputs, forum.write_shuffled_lines),
     "bin_posts_by_tag": _write(forum.bin_posts_by_tag, forum.write_post_bins),
     "post_bin_counts": _write(forum.post_bin_counts, _tab_text),
     "latest_user_per_id": _merge_users,
@@ -117,8 +117,8 @@ JOBS: dict[str, Callable] = {
     "parse_weather_readings": _write(weather.parse_weather_readings, weather.write_weather_table),
     "weather_by_year_sorted": _write(weather.weather_by_year_sorted, weather.write_weather_by_year),
     "weather_monthly_extremes": _write(weather.weather_monthly_extremes, _tab_text),
-    "total_sort_records": _write(records.total_sort_records, records.write_records),
-    "sort_records_within_partitions": _write(records.sort_records_within_partitions,
+    "total_sort_records": _write(records.total_sort_outputs, records.write_records),
+    "sort_records_within_partitions": _write(records.partitioned_sort_outputs,
                                              records.write_records),
 }
 

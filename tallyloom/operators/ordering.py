@@ -14,18 +14,34 @@ from pyspark.sql import functions as F
 from tallyloom.functions import as_col
 
 
-def sort_partitioned(df: DataFrame, keys: list, n: int) -> DataFrame:
-    """Hash records on ``keys`` into ``n`` partitions, each sorted by ``keys``.
-
-    Equal keys land in the same partition; there is no order across
-    partitions.
+def hash_output(keys: list, n: int) -> Column:
+    """Output number 0..n-1 of a key: a hash of the key columns modulo n."""
+    return F.pmod(F.xxhash64(*[as_col(k) for k in keys]), F.lit(n)).cast("int")
+
+
+def sort_partitioned(df: DataFrame, keys: list, n: int, spread: Column | None = None,
+                     partitions: int | None = None) -> DataFrame:
+    """Spread records over ``n`` outputs by a hash of ``keys``, each output
+    in key order; adds the ``output`` column.
+
+    Equal keys share an output, and there is no order across outputs.  The
+    number of tasks is independent of ``n``: rows are range-partitioned on
+    (output, keys[, spread]) over ``partitions`` tasks (Spark's choice when
+    None), so an output spans one or more consecutive partitions whose
+    concatenation is sorted, and ``spread`` lets a very common key be split
+    over tasks while staying in its output.
     """
     cols = [as_col(k) for k in keys]
-    return df.repartition(n, *cols).sortWithinPartitions(*cols)
+    out = df.withColumn("output", hash_output(keys, n))
+    range_cols = [F.col("output"), *cols] + ([spread] if spread is not None else [])
+    ranged = (out.repartitionByRange(partitions, *range_cols) if partitions
+              else out.repartitionByRange(*range_cols))
+    return ranged.sortWithinPartitions("output", *cols)
 
 
-def sort_total(df: DataFrame, keys: list, n: int, spread: Column | None = None) -> DataFrame:
-    """One global order over ``n`` range partitions.
+def sort_total(df: DataFrame, keys: list, n: int | None = None,
+               spread: Column | None = None) -> DataFrame:
+    """One global order over ``n`` range partitions (Spark's choice when None).
 
     Every key in partition i is <= every key in partition i+1 and each
     partition is sorted.  ``spread`` is an extra range key with no meaning
@@ -34,7 +50,26 @@ def sort_total(df: DataFrame, keys: list, n: int, spread: Column | None = None)
     """
     cols = [as_col(k) for k in keys]
     range_cols = cols + ([spread] if spread is not None else [])
-    return df.repartitionByRange(n, *range_cols).sortWithinPartitions(*cols)
+    ranged = df.repartitionByRange(n, *range_cols) if n else df.repartitionByRange(*range_cols)
+    return ranged.sortWithinPartitions(*cols)
+
+
+def sort_total_outputs(df: DataFrame, keys: list, outputs: int, partitions: int,
+                       spread: Column | None = None) -> DataFrame:
+    """A global order over ``partitions`` range partitions grouped into
+    ``outputs`` consecutive outputs; adds the ``output`` column.
+
+    Partition i belongs to output ``floor(i * outputs / partitions)``, so
+    every key of output j is <= every key of output j+1, and an output's
+    partitions, read in order, are sorted.  ``partitions`` sets the task
+    count and may be far larger than ``outputs``.
+    """
+    cols = [as_col(k) for k in keys]
+    range_cols = cols + ([spread] if spread is not None else [])
+    parts = max(partitions, outputs)
+    ranged = df.repartitionByRange(parts, *range_cols)
+    output = F.floor(F.spark_partition_id() * F.lit(outputs) / F.lit(parts)).cast("int")
+    return ranged.withColumn("output", output).sortWithinPartitions("output", *cols)
 
 
 def secondary_sort(df: DataFrame, group_keys: list, order_by: list,
@@ -99,14 +134,24 @@ def top_k_distinct(df: DataFrame, score: str, k: int, pick: list) -> DataFrame:
     return top_k(best, k, [-F.col(score)])
 
 
-def shuffle_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
-    """A random permutation of all rows into ``n`` partitions.
+def shuffle_rows(df: DataFrame, seed: int = 0, outputs: int | None = None,
+                 partitions: int | None = None) -> DataFrame:
+    """A random permutation of all rows.
 
-    Each row draws a seeded random sort key; rows are hashed on it into n
-    partitions and sorted by it inside each.  Copies of one row draw
-    different keys, so even a heavily repeated row spreads over all
-    partitions.  The same seed and input layout repeat the permutation.
+    Each row draws a seeded random key; rows are range-partitioned on it
+    over ``partitions`` tasks (Spark's choice when None) and sorted by it
+    inside each partition.  Copies of one row draw different keys, so even a
+    heavily repeated row spreads over all partitions.  With ``outputs`` an
+    ``output`` column 0..outputs-1 follows from the key, so each output is
+    a run of consecutive partitions.  The same seed and input layout repeat
+    the permutation.
     """
     keyed = df.withColumn("__shuffle_key", F.rand(seed))
-    return (keyed.repartition(n, "__shuffle_key").sortWithinPartitions("__shuffle_key")
-            .drop("__shuffle_key"))
+    order = ["__shuffle_key"]
+    if outputs:
+        keyed = keyed.withColumn(
+            "output", F.floor(F.col("__shuffle_key") * F.lit(outputs)).cast("int"))
+        order = ["output", "__shuffle_key"]
+    ranged = (keyed.repartitionByRange(partitions, "__shuffle_key") if partitions
+              else keyed.repartitionByRange("__shuffle_key"))
+    return ranged.sortWithinPartitions(*order).drop("__shuffle_key")

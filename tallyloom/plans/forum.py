@@ -296,23 +296,40 @@ def anonymized_line(attrs, drop=IDENTIFYING_ATTRIBUTES, date_attr=DATE_ATTRIBUTE
     return xml_row_text(cut)
 
 
+def anonymized_comment_outputs(spark: SparkSession, base_dir: str, outputs: int = 10,
+                               seed: int = 0) -> DataFrame:
+    """Anonymized comment lines in random order, each with its ``output``."""
+    attrs = comment_lines(spark, base_dir).select(attribute_map("line").alias("a"))
+    lines = attrs.where(F.size("a") > 0).select(anonymized_line(F.col("a")).alias("line"))
+    return shuffle_rows(lines, seed, outputs)
+
+
 def anonymize_comments(spark: SparkSession, base_dir: str, outputs: int = 10,
                        seed: int = 0) -> DataFrame:
     """Comment lines without Id and UserId, dates cut to the day, in random order."""
-    attrs = comment_lines(spark, base_dir).select(attribute_map("line").alias("a"))
-    lines = attrs.where(F.size("a") > 0).select(anonymized_line(F.col("a")).alias("line"))
-    return shuffle_rows(lines, outputs, seed)
+    return anonymized_comment_outputs(spark, base_dir, outputs, seed).drop("output")
+
+
+def shuffled_comment_outputs(spark: SparkSession, base_dir: str, outputs: int = 10,
+                             seed: int = 0) -> DataFrame:
+    """Every comment dump line in a seeded random order, each with its ``output``."""
+    lines = read_table(spark, base_dir, "comment_rows").select("line")
+    return shuffle_rows(lines, seed, outputs)
 
 
 def shuffle_comment_rows(spark: SparkSession, base_dir: str, outputs: int = 10,
                          seed: int = 0) -> DataFrame:
     """Every comment dump line, unchanged, in a seeded random order."""
-    return shuffle_rows(read_table(spark, base_dir, "comment_rows").select("line"), outputs, seed)
+    return shuffled_comment_outputs(spark, base_dir, outputs, seed).drop("output")
 
 
 def write_shuffled_lines(df: DataFrame, path: str) -> None:
-    """One text file per shuffled partition."""
-    write_lines(df, path)
+    """Lines as text; with an ``output`` column one folder per output."""
+    if "output" in df.columns:
+        df.select("output", F.col("line").alias("value")).write.mode("errorifexists") \
+            .partitionBy("output").text(path)
+    else:
+        write_lines(df, path)
 
 
 def post_bins(posts: DataFrame, tags=BIN_TAGS, body_word=BODY_WORD) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.ordering import sort_partitioned, sort_total
+from tallyloom.operators.ordering import sort_partitioned, sort_total_outputs
 from tallyloom.session import new_work_dir
 from tallyloom.sources import read_table
 from tallyloom.sources.sequence import read_sequence, write_sequence
@@ -24,27 +24,46 @@ def sort_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sort_records").select("key", "value")
 
 
-def total_sort_records(spark: SparkSession, base_dir: str, outputs: int = OUTPUTS) -> DataFrame:
-    """All records in one global key order over ``outputs`` range partitions.
+def total_sort_outputs(spark: SparkSession, base_dir: str, outputs: int = OUTPUTS,
+                       partitions: int | None = None) -> DataFrame:
+    """All records in one global key order, with the ``output`` each belongs
+    to; the task count (default: the session's shuffle partitions, at least
+    ``outputs``) does not depend on the number of outputs.
 
-    The value and the row position join the range key as tie-breakers, so
-    many records sharing one key (even identical copies) are still split
-    over several partitions; keys stay non-decreasing across partitions.
+    The row position joins the range key as a tie-breaker, so many records
+    sharing one key (even identical copies) are still split over tasks.
     """
-    return sort_total(sort_records(spark, base_dir), ["key"], outputs,
-                      spread=F.monotonically_increasing_id())
+    tasks = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sort_total_outputs(sort_records(spark, base_dir), ["key"], outputs, tasks,
+                              spread=F.monotonically_increasing_id())
+
+
+def total_sort_records(spark: SparkSession, base_dir: str, outputs: int = OUTPUTS) -> DataFrame:
+    """All records in one global key order (see :func:`total_sort_outputs`)."""
+    return total_sort_outputs(spark, base_dir, outputs).drop("output")
+
+
+def partitioned_sort_outputs(spark: SparkSession, base_dir: str,
+                             outputs: int = OUTPUTS) -> DataFrame:
+    """Records with the ``output`` their key hashes to, each output in key order."""
+    return sort_partitioned(sort_records(spark, base_dir), ["key"], outputs,
+                            spread=F.monotonically_increasing_id())
 
 
 def sort_records_within_partitions(spark: SparkSession, base_dir: str,
                                    outputs: int = OUTPUTS) -> DataFrame:
-    """Records hashed on the key into ``outputs`` partitions, each sorted by key."""
-    return sort_partitioned(sort_records(spark, base_dir), ["key"], outputs)
+    """Records spread over outputs by key hash, each output sorted by key."""
+    return partitioned_sort_outputs(spark, base_dir, outputs).drop("output")
 
 
-def write_records(df: DataFrame, path: str, fmt: str = "sequence") -> None:
-    """Write one file per partition: SequenceFiles or Parquet."""
+def write_records(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write binary records.  With an ``output`` column each output is a
+    folder ``output=<i>/`` whose part files, in name order, keep the rows'
+    order; SequenceFiles keep one file per partition."""
     if fmt == "sequence":
         write_sequence(df, path)
+    elif "output" in df.columns:
+        df.write.mode("errorifexists").partitionBy("output").format(fmt).save(path)
     else:
         df.write.mode("errorifexists").format(fmt).save(path)
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.xml import attribute_map, xml_unescape
+from tallyloom.operators.ordering import shuffle_rows
 from tallyloom.plans import forum
 from tallyloom.sources.xml_rows import USER_FIELDS
 
@@ -140,21 +141,29 @@ def test_anonymize_keeps_escapes_and_sorts_names(spark):
 
 
 def test_shuffle_keeps_every_line_and_repeats_with_seed(spark, sf_small):
-    from pyspark.sql.functions import spark_partition_id
     src = spark.read.parquet(os.path.join(sf_small, "comment_rows.parquet"))
-    a = forum.shuffle_comment_rows(spark, sf_small, outputs=10, seed=7)
-    assert a.rdd.getNumPartitions() == 10
+    a = forum.shuffled_comment_outputs(spark, sf_small, outputs=10, seed=7)
     assert sorted(r.line for r in a.collect()) == sorted(r.line for r in src.collect())
 
     def placed(df):
-        return sorted((r.p, r.line) for r in
-                      df.select(spark_partition_id().alias("p"), "line").collect())
+        return sorted((r.output, r.line) for r in df.collect())
 
-    b = forum.shuffle_comment_rows(spark, sf_small, outputs=10, seed=7)
-    c = forum.shuffle_comment_rows(spark, sf_small, outputs=10, seed=8)
+    outputs = {o for o, _ in placed(a)}
+    assert outputs <= set(range(10)) and len(outputs) > 1
+    b = forum.shuffled_comment_outputs(spark, sf_small, outputs=10, seed=7)
+    c = forum.shuffled_comment_outputs(spark, sf_small, outputs=10, seed=8)
     assert placed(a) == placed(b) and placed(a) != placed(c)
 
 
+def test_shuffle_spreads_repeated_line(spark):
+    # one made-up line repeated many times spreads over tasks and outputs
+    df = spark.createDataFrame([("<row Text=\"same\" />",)] * 400 + [("<row />",)] * 4, "line string")
+    out = shuffle_rows(df, seed=3, outputs=4, partitions=6)
+    sizes = out.rdd.glom().map(len).collect()
+    assert sum(sizes) == 404 and max(sizes) < 400
+    assert {r.output for r in out.select("output").distinct().collect()} == set(range(4))
+
+
 def _python_unescape(text: str) -> str:
     names = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
 
