@@ -138,13 +138,15 @@ def shuffle_rows(df: DataFrame, seed: int = 0, outputs: int | None = None,
                  partitions: int | None = None) -> DataFrame:
     """A random permutation of all rows.
 
-    Each row draws a seeded random key; rows are range-partitioned on it
-    over ``partitions`` tasks (Spark's choice when None) and sorted by it
-    inside each partition.  Copies of one row draw different keys, so even a
-    heavily repeated row spreads over all partitions.  With ``outputs`` an
-    ``output`` column 0..outputs-1 follows from the key, so each output is
-    a run of consecutive partitions.  The same seed and input layout repeat
-    the permutation.
+    Each row draws a seeded random key; rows are hashed on it over
+    ``partitions`` tasks (Spark's choice when None) and sorted by it inside
+    each partition.  Copies of one row draw different keys, so even a
+    heavily repeated row spreads over all partitions.  The key is uniform by
+    construction, so hashing balances tasks as well as range partitioning
+    would, without the extra pass over the input that range bounds need.
+    With ``outputs`` an ``output`` column 0..outputs-1 follows from the key
+    and leads the sort, so a partitioned write keeps one run per output and
+    task.  The same seed and input layout repeat the permutation.
     """
     keyed = df.withColumn("__shuffle_key", F.rand(seed))
     order = ["__shuffle_key"]
@@ -152,6 +154,6 @@ def shuffle_rows(df: DataFrame, seed: int = 0, outputs: int | None = None,
         keyed = keyed.withColumn(
             "output", F.floor(F.col("__shuffle_key") * F.lit(outputs)).cast("int"))
         order = ["output", "__shuffle_key"]
-    ranged = (keyed.repartitionByRange(partitions, "__shuffle_key") if partitions
-              else keyed.repartitionByRange("__shuffle_key"))
-    return ranged.sortWithinPartitions(*order).drop("__shuffle_key")
+    hashed = (keyed.repartition(partitions, "__shuffle_key") if partitions
+              else keyed.repartition("__shuffle_key"))
+    return hashed.sortWithinPartitions(*order).drop("__shuffle_key")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.parsing import parse_iso_timestamp
 from tallyloom.functions.states import state_label
-from tallyloom.functions.xml import attribute, attribute_map, bracketed_items, xml_unescape
+from tallyloom.functions.xml import (ATTRIBUTE, attribute, attribute_map, bracketed_items,
+                                     xml_unescape)
 from tallyloom.operators.aggregates import approx_distinct, count_by, distinct_values
 from tallyloom.operators.joins import equi_join, latest_per_key, lookup_join, union_tagged
 from tallyloom.operators.ordering import shuffle_rows, top_k, top_k_distinct
@@ -299,8 +300,10 @@ def anonymized_line(attrs, drop=IDENTIFYING_ATTRIBUTES, date_attr=DATE_ATTRIBUTE
 def anonymized_comment_outputs(spark: SparkSession, base_dir: str, outputs: int = 10,
                                seed: int = 0) -> DataFrame:
     """Anonymized comment lines in random order, each with its ``output``."""
-    attrs = comment_lines(spark, base_dir).select(attribute_map("line").alias("a"))
-    lines = attrs.where(F.size("a") > 0).select(anonymized_line(F.col("a")).alias("line"))
+    # A line has a non-empty attribute map exactly when the attribute pattern
+    # occurs in it; testing that is one regex search instead of a second parse.
+    with_attrs = comment_lines(spark, base_dir).where(F.col("line").rlike(ATTRIBUTE))
+    lines = with_attrs.select(anonymized_line(attribute_map("line")).alias("line"))
     return shuffle_rows(lines, seed, outputs)
 
 
