@@ -23,7 +23,7 @@ from tallyloom.operators.joins import (
 from tallyloom.sources import read_table
 from tallyloom.sources.flights import (
     LEG_COLUMNS, MISSING_DELAY, MISSING_TIME, flag_flight_errors,
-    is_completed, typed_flights)
+    is_completed, read_flights_csv, typed_flights)
 from tallyloom.sources.sinks import (
     delimited_line, write_delimited, write_grouped_sorted, write_routed_sorted,
     write_single_row)
@@ -244,14 +244,30 @@ def write_flight_quarantine(spark: SparkSession, base_dir: str, out_dir: str) ->
     flight_record_quarantine(spark, base_dir).write.mode("errorifexists").parquet(out_dir)
 
 
-def ingest_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All rows typed to the declared schema; rows whose year, month or date
-    do not parse (header rows among them) are dropped."""
-    typed = typed_flights(raw_flights(spark, base_dir))
+def keyed_flight_records(raw: DataFrame) -> DataFrame:
+    """Raw text flights typed to the declared schema; rows whose year, month
+    or date do not parse (header rows among them) are dropped."""
+    typed = typed_flights(raw)
     return typed.where(F.col("year").isNotNull() & F.col("month").isNotNull()
                        & F.col("flight_date").isNotNull())
 
 
+def ingest_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All rows of the raw flight table typed (see :func:`keyed_flight_records`)."""
+    return keyed_flight_records(raw_flights(spark, base_dir))
+
+
+def ingest_flight_csv(spark: SparkSession, csv_path: str, header: bool = False) -> DataFrame:
+    """Typed flights straight from quoted CSV files in the 55-column layout.
+
+    The files are split by Spark like any text input, so the work spreads
+    over tasks however large they are.  Header rows inside the files are
+    data rows to the reader and fall to the key rule of
+    :func:`keyed_flight_records`, as in the raw table.
+    """
+    return keyed_flight_records(read_flights_csv(spark, csv_path, header))
+
+
 def write_flight_table(df: DataFrame, out_dir: str, mode: str = "errorifexists",
                        max_records_per_file: int = 5_000_000) -> None:
     """Write typed flights as a table partitioned by year and month.

@@ -59,6 +59,14 @@ def test_csv_skip_and_fail_policies(spark, flight_csv):
     assert read_flights(raw.where("flight_num in ('1', '2')"), "fail").count() == 2
 
 
+def test_csv_ingest_drops_only_rows_without_a_key(spark, flight_csv):
+    from tallyloom.plans.flights import ingest_flight_csv
+    rows = {r.flight_num: r for r in ingest_flight_csv(spark, flight_csv).collect()}
+    assert sorted(rows, key=str) == ["1", "2", "3", None]
+    assert rows[None].flight_date.isoformat() == "2008-01-05"
+    assert rows["2"].cancelled == 1 and rows["2"].dep_time is None
+
+
 def test_read_plain_and_gzip_lines(spark, scratch_dir):
     plain = os.path.join(scratch_dir, "a.txt")
     packed = os.path.join(scratch_dir, "b.txt.gz")
