@@ -20,6 +20,7 @@ from tallyloom.operators.aggregates import (
 from tallyloom.operators.filters import filter_completed, filter_month_range, filter_route
 from tallyloom.operators.joins import (
     connection_delay_totals, connection_truncated_totals, two_leg_join, upper_airports)
+from tallyloom.session import materialized
 from tallyloom.sources import read_table
 from tallyloom.sources.flights import (
     LEG_COLUMNS, MISSING_DELAY, MISSING_TIME, flag_flight_errors,
@@ -124,13 +125,24 @@ def strict_connections_dec_jan(spark: SparkSession, base_dir: str) -> DataFrame:
     return two_leg_join(legs, ORIGIN, DEST, strict=True)
 
 
+def connection_candidates(spark: SparkSession, legs: DataFrame) -> DataFrame:
+    """The legs that can take part in an ORIGIN -> X -> DEST pair, stored once.
+
+    The truncated totals read their legs in four branches; storing the
+    candidates (a small share of all flights) lets every branch scan them
+    instead of parsing the raw table four times.
+    """
+    return materialized(spark, legs.where((F.col("origin") == ORIGIN) | (F.col("dest") == DEST)))
+
+
 def strict_connection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """pairs, truncated delay_sum and real average of the strict pairs,
     totalled without enumerating pairs of whole-minute delays."""
     legs = completed_legs(raw_flights(spark, base_dir), *PERIOD_DEC_JAN,
                           fold_case=True, require_values=True)
-    return truncated_summary(connection_truncated_totals(legs, ORIGIN, DEST, strict=True),
-                             "truncated")
+    totals = connection_truncated_totals(connection_candidates(spark, legs), ORIGIN, DEST,
+                                         strict=True)
+    return truncated_summary(totals, "truncated")
 
 
 def connections_integer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +156,8 @@ def connections_integer_average(spark: SparkSession, base_dir: str) -> DataFrame
     """pairs, truncated delay_sum and integer average_delay of those pairs,
     totalled without enumerating pairs of whole-minute delays."""
     legs = completed_legs(raw_flights(spark, base_dir), fold_case=True, require_values=True)
-    return truncated_summary(connection_truncated_totals(legs, ORIGIN, DEST), "integer")
+    totals = connection_truncated_totals(connection_candidates(spark, legs), ORIGIN, DEST)
+    return truncated_summary(totals, "integer")
 
 
 def _leg_text(prefix: str):

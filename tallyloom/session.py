@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time; skew-join handling splits hot
@@ -64,6 +64,20 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared work folder and read back.
+
+    For a small intermediate that a plan reads several times: each later
+    read scans the stored rows instead of recomputing them from the
+    sources, and the lineage ends there, so a lost executor costs no
+    recomputation either.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below :func:`work_root`."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

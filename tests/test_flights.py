@@ -308,3 +308,12 @@ def test_truncated_totals_on_tables(spark, data_root, folder):
     fast = connection_truncated_totals(legs, "ORD", "JFK").collect()[0]
     slow = itinerary_summary(two_leg_join(legs, "ORD", "JFK"), "integer").collect()[0]
     assert (fast.pairs, fast.delay_sum) == (slow.pairs, slow.delay_sum)
+
+
+def test_stored_candidates_keep_rows_and_end_lineage(spark, sf_small):
+    legs = flights.completed_legs(flights.raw_flights(spark, sf_small), fold_case=True)
+    stored = flights.connection_candidates(spark, legs)
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan.lower()
+    want = legs.where("origin = 'ORD' OR dest = 'JFK'")
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
