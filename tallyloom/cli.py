@@ -75,6 +75,8 @@ JOBS: dict[str, Callable] = {
     "connection_delay_by_month": _write(flights.connection_delay_by_month, _tab_text),
     "flight_record_quarantine": lambda s, t, o: flights.write_flight_quarantine(s, t, o),
     "ingest_flight_records": _write(flights.ingest_flight_records, flights.write_flight_table),
+    # <tables> is here a folder (or glob) of quoted 55-column flight CSV files
+    "ingest_flight_csv": _write(flights.ingest_flight_csv, flights.write_flight_table),
     "airline_monthly_delay_profile": _write(flights.airline_monthly_delay_profile,
                                             flights.write_airline_profiles),
     "airline_monthly_average_delay": _write(flights.airline_monthly_average_delay, _tab_text),
@@ -145,7 +147,8 @@ STREAMING_JOBS: dict[str, Callable] = {
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
-    parser.add_argument("tables", nargs="?", help="folder of input Parquet tables")
+    parser.add_argument("tables", nargs="?",
+                        help="folder of input Parquet tables (CSV files for ingest_flight_csv)")
     parser.add_argument("out", nargs="?", help="output folder")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
