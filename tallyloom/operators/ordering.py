@@ -3,7 +3,10 @@
 Global orders use range partitioning (sampled split points), so a sort
 never funnels through one task; top-k keeps k rows per partition and
 merges them; per-group "first row" uses a window that Spark limits to one
-row per group before the shuffle where it can.
+row per group before the shuffle where it can.  Jobs with a fixed number of
+output folders carry an ``output`` column rather than using that many
+tasks, so the task count follows the data; a random permutation hashes on
+its uniform random key and needs no sampled split points.
 """
 
 from __future__ import annotations
