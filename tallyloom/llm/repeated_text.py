@@ -28,6 +28,7 @@ SHARD_TEXT_BYTES = 8 << 20      # document text behind each shard
 SEND_BYTES = 8 << 20            # document text whose fragments are packed together
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which no other id exceeds
 FIELDS = (("doc", np.int64), ("key", np.uint32), ("start", np.uint32), ("windows", np.uint32))
+FRAGMENTS = "shard int, text binary, " + ", ".join(f"{name} binary" for name, _ in FIELDS)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -56,28 +57,30 @@ def cut_fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     return starts, closes - starts + 1, smallest[starts]
 
 
-def _pack(text: np.ndarray, fields: dict[str, np.ndarray], codec: pa.Codec) -> bytes:
-    """Fragments as one compressed run: count, each field, then the bytes."""
-    parts = [np.int64(len(fields["doc"])).tobytes()]
-    parts += [np.diff(fields[name], prepend=fields[name][:1] * 0).astype(kind).tobytes() for name, kind in FIELDS[:1]]
-    parts += [fields[name].astype(kind).tobytes() for name, kind in FIELDS[1:]]
-    raw = b"".join([*parts, text.tobytes()])
-    return np.int64(len(raw)).tobytes() + codec.compress(raw, asbytes=True)
+def _squeezed(data: bytes, codec: pa.Codec) -> bytes:
+    return np.int64(len(data)).tobytes() + codec.compress(data, asbytes=True)
 
 
-def _unpack(packed: bytes, codec: pa.Codec) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    raw = codec.decompress(packed[8:], int(np.frombuffer(packed[:8], np.int64)[0]), asbytes=True)
-    count, at, fields = int(np.frombuffer(raw[:8], np.int64)[0]), 8, {}
-    for name, kind in FIELDS:
-        fields[name] = np.frombuffer(raw, kind, count, at)
-        at += count * np.dtype(kind).itemsize
-    fields["doc"] = np.cumsum(fields["doc"])
-    return np.frombuffer(raw, np.uint8, offset=at), fields
+def _expanded(data: bytes, codec: pa.Codec) -> bytes:
+    return codec.decompress(data[8:], int(np.frombuffer(data[:8], np.int64)[0]), asbytes=True)
+
+
+def _pack(text: np.ndarray, fields: dict[str, np.ndarray], codec: pa.Codec) -> list[bytes]:
+    """The fragments' bytes and each of their fields, compressed one by one."""
+    fields = fields | {"doc": np.diff(fields["doc"], prepend=0)}
+    return [_squeezed(np.ascontiguousarray(values).tobytes(), codec)
+            for values in (text, *(fields[name].astype(kind) for name, kind in FIELDS))]
+
+
+def _unpack(packed: list[bytes], codec: pa.Codec) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    text, *values = (_expanded(data, codec) for data in packed)
+    fields = {name: np.frombuffer(data, kind) for (name, kind), data in zip(FIELDS, values)}
+    return np.frombuffer(text, np.uint8), fields | {"doc": np.cumsum(fields["doc"])}
 
 
 def _send_fragments(length: int, shards: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=3)
+        codec = pa.Codec("zstd", compression_level=6)
         for batch in batches:
             ids = batch.column(0).fill_null(NO_ID).to_numpy()
             keys = batch.column(1).to_numpy()
@@ -96,7 +99,9 @@ def _send_fragments(length: int, shards: int):
                     packed.append(_pack(data[_ranges(starts[a:b], windows[a:b] + length - 1)], {
                         "doc": ids[begin:end][row], "key": keys[begin:end][row], "start": starts[a:b] - offsets[row],
                         "windows": windows[a:b]}, codec))
-                yield pa.RecordBatch.from_arrays([pa.array(to[first]), pa.array(packed, pa.binary())], names=["shard", "fragments"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(to[first]), *(pa.array(column, pa.binary()) for column in zip(*packed))],
+                    names=["shard", "text", *(name for name, _ in FIELDS)])
     return send
 
 
@@ -182,8 +187,8 @@ def _find_repeats(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, texts, fields = pa.Codec("zstd"), [], []
         for batch in batches:
-            for packed in batch.column(1):
-                text, field = _unpack(packed.as_py(), codec)
+            for packed in zip(*batch.columns[1:]):
+                text, field = _unpack([data.as_py() for data in packed], codec)
                 texts.append(text)
                 fields.append(field | _contexts(text, field["windows"].astype(np.int64) + length - 1, length))
         if not texts:
@@ -278,7 +283,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _text_key(text).alias("text_key"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_TEXT_BYTES + 1)
-    return (rows.mapInArrow(_send_fragments(length, shards), "shard int, fragments binary")
+    return (rows.mapInArrow(_send_fragments(length, shards), FRAGMENTS)
             .repartitionById(shards, F.col("shard"))
             .mapInArrow(_find_repeats(length), "doc_id long, text_key long, start int, end int"))
 
@@ -312,18 +317,29 @@ def without_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", t
     """
     kind = pa.string() if as_text else pa.binary()
 
-    @F.arrow_udf(f"struct<kept:{kind},runs:int>")
+    @F.arrow_udf("binary")
+    def squeeze(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = pa.Codec("zstd")
+        for texts in batches:
+            yield pa.array([t if t is None else _squeezed(t, codec) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+    @F.arrow_udf(f"struct<text:string,kept:{kind},runs:int>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        codec = pa.Codec("zstd")
         for texts, spans in batches:
-            results = [_without((t.as_py() or "").encode(), s.as_py() or []) for t, s in zip(texts, spans)]
+            texts = [t if t is None else _expanded(t, codec) for t in texts.to_pylist()]
+            results = [_without(t or b"", s.as_py() or []) for t, s in zip(texts, spans)]
             yield pa.StructArray.from_arrays(
-                [pa.array([k.decode(errors="ignore") if as_text else k for k, _ in results], kind), pa.array([n for _, n in results], pa.int32())],
-                ["kept", "runs"])
+                [pa.array(texts, pa.binary()).cast(pa.string()),
+                 pa.array([k.decode(errors="ignore") if as_text else k for k, _ in results], kind),
+                 pa.array([n for _, n in results], pa.int32())], ["text", "kept", "runs"])
 
     spans = (repeated_spans(docs, length, doc_id, text).groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
              .select(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__key"), "__spans"))
-    joined = docs.join(spans, F.col(doc_id).cast("long").eqNullSafe(F.col("__doc")) & (_text_key(text) == F.col("__key")), "left")
-    return (joined.withColumn("__cut", cut(F.col(text), F.col("__spans")))
+    # The texts cross the shuffle compressed.
+    sent = docs.withColumn("__text_key", _text_key(text)).withColumn(text, squeeze(F.col(text)))
+    joined = sent.join(spans, F.col(doc_id).cast("long").eqNullSafe(F.col("__doc")) & (F.col("__text_key") == F.col("__key")), "left")
+    return (joined.withColumn("__cut", cut(F.col(text), F.col("__spans"))).withColumn(text, F.col("__cut.text"))
             .withColumn(kept, F.col("__cut.kept")).withColumn(runs, F.col("__cut.runs"))
-            .drop("__doc", "__key", "__spans", "__cut"))
+            .drop("__text_key", "__doc", "__key", "__spans", "__cut"))
