@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.suffix_array import LARGEST, common_prefixes, find_strings, packed_words, suffix_order
+from tallyloom.llm.suffix_array import common_prefixes, find_strings, packed_words, suffix_order
 from tallyloom.llm.text_blocks import SpanHasher, sliding_minimum, text_blocks
 
 GRAM_BYTES = 12
 SHARD_TEXT_BYTES = 8 << 20      # document text behind each shard
+ARRAY_BYTES = 1 << 19           # text under one suffix array
 SEND_BYTES = 8 << 20            # document text whose fragments are packed together
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which no other id exceeds
 FIELDS = (("doc", np.int64), ("key", np.uint32), ("start", np.uint32), ("windows", np.uint32))
@@ -115,7 +116,7 @@ def _cut_in_pieces(data: np.ndarray, offsets: np.ndarray, length: int):
 
 
 def smallest_documents(text: np.ndarray, starts: np.ndarray, windows: np.ndarray, docs: np.ndarray,
-                       groups: np.ndarray, length: int, largest: int = LARGEST) -> np.ndarray:
+                       groups: np.ndarray, length: int, largest: int = ARRAY_BYTES) -> np.ndarray:
     """For each string of each fragment, the smallest document that holds it.
 
     Fragments come sorted by group; equal strings are always in one group.

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18       # numpy needs some dozen times as much while it works on a block
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -135,8 +135,9 @@ def letter_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
     Every run of other characters is one border (0), and so is each end of a
     text; ``rows`` gives the text, counted from ``first_row``, of each byte.
     """
-    texts = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")), " ", "")
-    for begin, end, data, offsets in text_blocks(texts):
+    for begin, end, _, _ in text_blocks(texts):
+        lowered = pc.utf8_lower(texts.slice(begin, end - begin).fill_null(""))
+        (_, _, data, offsets), = text_blocks(pc.binary_join_element_wise(" ", lowered, " ", ""), 1 << 62)
         letters = LETTER[data]
         keep = letters != 0
         keep[1:] |= letters[:-1] != 0

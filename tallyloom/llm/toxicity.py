@@ -55,7 +55,7 @@ def _pieces(letters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SLOTS), np.int64)
+    counts = np.zeros((2, SLOTS), np.int32)      # one task's; summed with 64 bits
     follows = np.zeros(SLOTS * NEIGHBOUR_BITS, bool)
     for batch in batches:
         labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
@@ -72,7 +72,7 @@ def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for part in range(PARTS):
         yield pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int32()),
-             pa.array([zlib.compress(np.ascontiguousarray(sliced[:, part]).tobytes(), 1)], pa.binary()),
+             pa.array([zlib.compress(sliced[:, part].astype(np.int64).tobytes(), 1)], pa.binary()),
              pa.array([zlib.compress(bits[part].tobytes(), 1)], pa.binary())],
             names=["part", "counts", "follows"])
 
