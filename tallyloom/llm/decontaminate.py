@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.text_blocks import (
-    SpanHasher, lower_ascii_table, sliding_minimum, text_blocks, word_spans)
+    SpanHasher, limit_batches, lower_ascii_table, sliding_minimum, text_blocks, word_spans)
 from tallyloom.session import materialized
 
 GRAM_WORDS = 5
@@ -182,6 +182,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13,
     share an id.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     known = materialized(spark, items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")).mapInArrow(
         _item_fingerprints(window),
         f"item_id {items.schema[item_id].dataType.simpleString()}, gram long, whole int, used int, item_words binary"))

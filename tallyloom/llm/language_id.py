@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.text_blocks import letter_blocks, letter_grams
+from tallyloom.llm.text_blocks import letter_blocks, letter_grams, limit_batches
 from tallyloom.session import materialized
 
 SIZES = (2, 3, 4)            # n-gram lengths in bytes, word borders included
@@ -101,6 +101,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     """Learn the n-grams of every language from all rows with a non-null
     ``lang``.  Without such rows the model knows no language."""
     spark = docs.sparkSession
+    limit_batches(spark)
     known = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("lang is not null")
     uses = known.mapInArrow(_count_grams, "lang string, gram long, uses long").groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     uses = materialized(spark, uses)
@@ -153,6 +154,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     language is ``und`` with score 0; ties go to the first name.  Columns
     already named like an output are replaced.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)   # fixed number of slots
 
     @F.arrow_udf("struct<lang:string,score:double>")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.suffix_array import common_prefixes, find_strings, packed_words, suffix_order
-from tallyloom.llm.text_blocks import SpanHasher, sliding_minimum, text_blocks
+from tallyloom.llm.text_blocks import SpanHasher, limit_batches, sliding_minimum, text_blocks
 
 GRAM_BYTES = 12
 SHARD_TEXT_BYTES = 8 << 20      # document text behind each shard
@@ -281,6 +281,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     id counts as larger than all others.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _text_key(text).alias("text_key"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_TEXT_BYTES + 1)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.text_blocks import lower_ascii_table, text_blocks, word_spans
+from tallyloom.llm.text_blocks import limit_batches, lower_ascii_table, text_blocks, word_spans
 from tallyloom.session import materialized
 
 SEED = 42
@@ -175,6 +175,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     comparison.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
 
     @F.arrow_udf("long")
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -12,7 +12,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_ROWS = 1000
 BLOCK_BYTES = 1 << 18       # numpy needs some dozen times as much while it works on a block
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
@@ -23,6 +25,16 @@ LETTER[97:123] = np.arange(97, 123)
 LETTER[128:] = np.arange(128, 256)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows at a time to Python from here on.
+
+    Spark's own limit counts rows, whatever their size, and suits short ones.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def lower_ascii_table() -> np.ndarray:
     """Byte -> byte, with A-Z mapped to a-z."""
     table = np.arange(256, dtype=np.uint8)

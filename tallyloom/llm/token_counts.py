@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.text_blocks import limit_batches
+
 # How byte-level tokenizers of this family split text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -97,6 +99,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text",
     single-token strings; both are as large as the vocabulary, not the data.
     """
     from tokenizers import Tokenizer
+    limit_batches(docs.sparkSession)
     spec = read_tokenizer(tokenizer_path)
     shared = docs.sparkSession.sparkContext.broadcast(
         (spec, single_token_strings(Tokenizer.from_str(spec))))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.text_blocks import letter_blocks, letter_grams
+from tallyloom.llm.text_blocks import letter_blocks, letter_grams, limit_batches
 
 PIECE_BYTES = 5          # length of an expression, word borders included
 SLOTS = 1 << 20          # expressions are hashed into so many counters
@@ -148,7 +148,7 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
     is missing, every text gets the share of toxic labels as its score (0
     without any label).
     """
-    spark = docs.sparkSession
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     kept_out = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
     counted = rows.select("text", F.when(~kept_out, F.col("label")).alias("label"))
@@ -178,6 +178,7 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
 
 def with_evidence(docs: DataFrame, weights: np.ndarray, text: str, output: str) -> DataFrame:
     """``docs`` with the mean evidence of each whole text."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(weights)   # SLOTS floats
 
     @F.arrow_udf("double")
