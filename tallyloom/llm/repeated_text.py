@@ -24,8 +24,8 @@ from tallyloom.llm.suffix_array import common_prefixes, find_strings, packed_wor
 from tallyloom.llm.text_blocks import SpanHasher, limit_batches, sliding_minimum, text_blocks
 
 GRAM_BYTES = 12
-SHARD_TEXT_BYTES = 8 << 20      # document text behind each shard
-ARRAY_BYTES = 1 << 19           # text under one suffix array
+SHARD_TEXT_BYTES = 4 << 20      # document text behind each shard
+ARRAY_BYTES = 1 << 18           # text under one suffix array
 SEND_BYTES = 8 << 20            # document text whose fragments are packed together
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which no other id exceeds
 FIELDS = (("doc", np.int64), ("key", np.uint32), ("start", np.uint32), ("windows", np.uint32))
