@@ -58,9 +58,11 @@ def _merge_users(spark, tables, out):
     _parquet(forum.merge_user_snapshots(current, lines), os.path.join(out, "next"))
 
 
-def _write(builder: Callable, writer: Callable) -> Callable:
-    def run(spark: SparkSession, tables: str, out: str):
-        return writer(builder(spark, tables), out)
+def _write(builder: Callable, writer: Callable, *settings: str) -> Callable:
+    """A job whose builder also takes the named command-line ``settings``."""
+    def run(spark: SparkSession, tables: str, out: str, **given):
+        return writer(builder(spark, tables, **given), out)
+    run.settings = settings
     return run
 
 
@@ -99,8 +101,10 @@ JOBS: dict[str, Callable] = {
     "users_per_state": _write(forum.users_per_state, _tab_text),
     "comments_per_state": _write(forum.comments_per_state, _tab_text),
     "distinct_commenters": _write(forum.distinct_commenters, _tab_text),
-    "anonymize_comments": _write(forum.anonymized_comment_outputs, forum.write_shuffled_lines),
-    "shuffle_comment_rows": _write(forum.shuffled_comment_outputs, forum.write_shuffled_lines),
+    "anonymize_comments": _write(forum.anonymized_comment_outputs, forum.write_shuffled_lines,
+                                 "outputs", "seed"),
+    "shuffle_comment_rows": _write(forum.shuffled_comment_outputs, forum.write_shuffled_lines,
+                                   "outputs", "seed"),
     "bin_posts_by_tag": _write(forum.bin_posts_by_tag, forum.write_post_bins),
     "post_bin_counts": _write(forum.post_bin_counts, _tab_text),
     "latest_user_per_id": _merge_users,
@@ -108,9 +112,9 @@ JOBS: dict[str, Callable] = {
     "word_count": _write(text.word_count, text.write_word_counts),
     "word_count_m_to_q": _write(text.word_count_m_to_q, text.write_bucketed_word_counts),
     "top_words": _write(text.top_words, _tab_text),
-    "grep_lines": _write(text.grep_lines, write_lines),
-    "sample_lines": _write(text.sample_lines, write_lines),
-    "sample_lines_keyed": _write(text.sample_lines_keyed, write_lines),
+    "grep_lines": _write(text.grep_lines, write_lines, "pattern"),
+    "sample_lines": _write(text.sample_lines, write_lines, "percent", "seed"),
+    "sample_lines_keyed": _write(text.sample_lines_keyed, write_lines, "percent", "seed"),
     "heavy_hitter_words_approx": _write(text.heavy_hitter_words_approx, _tab_text),
     "max_temperature_per_year": _write(weather.max_temperature_per_year,
                                        weather.write_yearly_maxima),
@@ -150,6 +154,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?",
                         help="folder of input Parquet tables (CSV files for ingest_flight_csv)")
     parser.add_argument("out", nargs="?", help="output folder")
+    parser.add_argument("--pattern", help="regular expression a whole line must match (grep_lines)")
+    parser.add_argument("--percent", type=float, help="share of lines to keep (sample_lines, sample_lines_keyed)")
+    parser.add_argument("--seed", type=int, help="seed of a sampling or shuffling job")
+    parser.add_argument("--outputs", type=int, help="number of output folders of a shuffling job")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
     names = sorted({**JOBS, **STREAMING_JOBS})
@@ -158,10 +166,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in names or not args.tables or not args.out:
         parser.error(f"give a job ({', '.join(names)}), a table folder and an output folder")
+    run = JOBS.get(args.job) or STREAMING_JOBS[args.job]
+    given = {name: value for name in ("pattern", "percent", "seed", "outputs")
+             if (value := getattr(args, name)) is not None}
+    unknown = set(given) - set(getattr(run, "settings", ()))
+    if unknown:
+        parser.error(f"{args.job} takes no --{', --'.join(sorted(unknown))}")
     from tallyloom.session import build_session
     spark = build_session(app_name=f"tallyloom-{args.job}")
-    run = JOBS.get(args.job) or STREAMING_JOBS[args.job]
-    result = run(spark, args.tables, args.out)
+    result = run(spark, args.tables, args.out, **given)
     if isinstance(result, dict):
         print(json.dumps(result, default=str))
     return 0

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import as_col
 
-# Decimal integer text: optional sign, digits; surrounding blanks allowed.
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# Decimal number text: optional sign, digits, fraction and exponent; surrounding
+# blanks allowed.  The cast alone would also take NaN, Infinity, 5d and 0x1p3.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # yyyy-MM-ddTHH:mm:ss with an optional fraction of a second.
-ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
 
 def parse_int(col) -> Column:
@@ -30,13 +31,16 @@ def parse_long(col) -> Column:
 
 
 def parse_double(col) -> Column:
-    """Decimal number text to double."""
-    return as_col(col).try_cast("double")
+    """Decimal number text to double; null for any other text, ``NaN`` and
+    ``Infinity`` included, and for numbers beyond the type's range."""
+    c = as_col(col)
+    value = F.when(c.cast("string").rlike(NUMBER_TEXT), c.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_truncated_int(col) -> Column:
     """Number text cut to its integer part: '1.00' and '1' are 1, '1.9' is 1."""
-    return as_col(col).try_cast("double").try_cast("int")
+    return parse_double(col).try_cast("int")
 
 
 def parse_iso_date(col) -> Column:
@@ -49,9 +53,11 @@ def parse_iso_timestamp(col) -> Column:
     """'yyyy-MM-ddTHH:mm:ss[.fff]' text, read as a UTC instant.
 
     The trailing 'Z' pins the zone, so the result does not depend on the
-    session time zone.  Other forms (a space instead of 'T', a bare date)
-    are null.
+    session time zone.  A fraction may have any number of digits and is cut
+    to microseconds.  Other forms (a space instead of 'T', a bare date) are
+    null.
     """
     c = as_col(col)
+    micros = F.regexp_replace(c, r"(\.[0-9]{6})[0-9]+$", "$1")
     return F.when(c.rlike(ISO_TIMESTAMP_TEXT),
-                  F.concat(c, F.lit("Z")).try_cast("timestamp"))
+                  F.concat(micros, F.lit("Z")).try_cast("timestamp"))

@@ -29,9 +29,10 @@ def attribute(line, name: str) -> Column:
 
     The leading white space in the pattern makes the name match whole, so
     ``Id`` does not match inside ``AccountId``.  Quotes inside values are
-    escaped, so the pattern cannot start inside a value.
+    escaped, so the pattern steps over whole quoted values from the start of
+    the line; a value that reads like an attribute is never taken for one.
     """
-    pattern = r"\s" + name + r'="([^"]*)"'
+    pattern = r'^(?:[^"]*"[^"]*")*?[^"]*?\s' + name + r'="([^"]*)"'
     return F.get(F.regexp_extract_all(as_col(line), F.lit(pattern), 1), 0)
 
 
@@ -56,8 +57,11 @@ def attribute_map(line="line") -> Column:
 def _decode_reference(ref: Column) -> Column:
     """Character for one entity name or numeric reference (without & and ;)."""
     is_hex = ref.startswith("#x") | ref.startswith("#X")
-    code_hex = F.when(is_hex, F.substring(ref, 3, 8)).otherwise(
-        F.conv(F.substring(ref, 2, 9), 10, 16))
+    # Leading zeros mean nothing; beyond them the last code point has 6
+    # hexadecimal or 7 decimal digits.
+    digits = F.regexp_extract(ref, "^#[xX]?0*([0-9a-fA-F]*)$", 1)
+    code_hex = F.when(is_hex, F.when(F.length(digits) <= 6, digits)).otherwise(
+        F.when(F.length(digits) <= 7, F.conv(digits, 10, 16)))
     code = F.conv(code_hex, 16, 10).try_cast("long")
     valid_code = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     from_code = F.when(valid_code, F.decode(
@@ -67,11 +71,13 @@ def _decode_reference(ref: Column) -> Column:
             .when(ref == "amp", F.lit("&"))
             .when(ref == "quot", F.lit('"'))
             .when(ref == "apos", F.lit("'"))
+            # The decoder would take it for a byte-order mark and drop it.
+            .when(code == 0xFEFF, F.lit("\ufeff"))
             .otherwise(from_code))
 
 
 # An entity at the start of the text that followed an '&'.
-_ENTITY_HEAD = r"^(lt|gt|amp|quot|apos|#[xX][0-9a-fA-F]{1,8}|#[0-9]{1,9});"
+_ENTITY_HEAD = r"^(lt|gt|amp|quot|apos|#[xX][0-9a-fA-F]+|#[0-9]+);"
 
 
 # Character references so common in dumps (line breaks and tabs) that they

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import as_col
@@ -17,9 +17,16 @@ def filter_month_range(df: DataFrame, start: tuple[int, int], end: tuple[int, in
     The range may cross years.  The plain year bounds are stated as well so
     that a table partitioned or sorted by year is pruned at the scan.
     """
-    y, m = as_col(year), as_col(month)
-    (y0, m0), (y1, m1) = start, end
-    return df.where(y.between(y0, y1) & (y * 100 + m).between(y0 * 100 + m0, y1 * 100 + m1))
+    return df.where(as_col(year).between(start[0], end[0]) & in_month_range(year, month, start, end))
+
+
+def in_month_range(year, month, start: tuple[int, int], end: tuple[int, int]) -> Column:
+    """Whether (year, month) lies in ``start..end``; any two integers compare,
+    however large."""
+    at = F.struct(as_col(year).cast("int").alias("y"), as_col(month).cast("int").alias("m"))
+    first, last = (F.struct(F.lit(y).alias("y"), F.lit(m).alias("m")) for y, m in (start, end))
+    known = as_col(year).isNotNull() & as_col(month).isNotNull()
+    return known & (at >= first) & (at <= last)
 
 
 def filter_completed(df: DataFrame) -> DataFrame:

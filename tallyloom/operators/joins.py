@@ -173,13 +173,15 @@ def two_leg_join(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
     return _pairs_between(first, second, with_total)
 
 
-def _pair_free_rows(first: DataFrame, second: DataFrame, integral: bool = False) -> DataFrame:
+def _pair_free_rows(first: DataFrame, second: DataFrame, integral: bool = False,
+                    airline: bool = False) -> DataFrame:
     """Per (day, hub, second-leg time): pairs, valued pairs and their delay sum.
 
     Both sides are reduced to one row per (day, hub, clock time) with a
     partial aggregate; a running sum in time order per (day, hub) then gives
     each second-leg time the totals of the first legs landing before it.
-    With ``integral`` the delays are summed as longs (exact).
+    With ``integral`` the delays are summed as longs (exact); with ``airline``
+    there is a row for each airline of the second legs.
     """
     delay = F.col("arr_delay_minutes")
     value = delay.cast("long") if integral else delay
@@ -187,24 +189,25 @@ def _pair_free_rows(first: DataFrame, second: DataFrame, integral: bool = False)
 
     def side(df: DataFrame, hub: str, time: str, tag: int) -> DataFrame:
         return df.select("flight_date", F.col(hub).alias("hub"), F.col(time).alias("t"),
+                         (F.col("airline_id") if airline and not tag else F.lit(None)).cast("long").alias("airline_id"),
                          F.lit(tag).alias("tag"), delay.isNotNull().cast("long").alias("m"),
                          F.coalesce(value, zero).alias("s"))
 
     per_time = (side(first, "dest", "arr_time", 1).unionByName(side(second, "origin", "dep_time", 0))
                 .where(F.col("flight_date").isNotNull() & F.col("t").isNotNull())
-                .groupBy("flight_date", "hub", "t", "tag")
+                .groupBy("flight_date", "hub", "t", "tag", "airline_id")
                 .agg(F.count("*").alias("n"), F.sum("m").alias("m"), F.sum("s").alias("s")))
     # Second legs sort before first legs of the same time: the test is strict.
     before = (Window.partitionBy("flight_date", "hub").orderBy("t", "tag")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_first = F.col("tag") == 1
     running = per_time.select(
-        "flight_date", "hub", "tag", "n", "m", "s",
+        "flight_date", "hub", "airline_id", "tag", "n", "m", "s",
         F.sum(F.when(is_first, F.col("n")).otherwise(0)).over(before).alias("n1"),
         F.sum(F.when(is_first, F.col("m")).otherwise(0)).over(before).alias("m1"),
         F.sum(F.when(is_first, F.col("s")).otherwise(zero)).over(before).alias("s1"))
     return (running.where((F.col("tag") == 0) & (F.col("n1") > 0))
-            .select("flight_date", "hub",
+            .select("flight_date", "hub", "airline_id",
                     (F.col("n") * F.col("n1")).alias("pairs"),
                     (F.col("m") * F.col("m1")).alias("valued"),
                     (F.col("s") * F.col("m1") + F.col("m") * F.col("s1")).alias("delay")))
@@ -231,21 +234,23 @@ def connection_delay_totals(legs: DataFrame, origin: str = "ORD", dest: str = "J
     many flights share them.  Pairs with a null delay count as pairs but
     not in the delay sum or mean, exactly as with the enumerated pairs.
 
-    ``group_by`` is None (one row), "hub", or "month" (year and month of
-    the travel day).  Output columns: [group columns], pairs, delay_sum,
+    ``group_by`` is None (one row), "hub", "airline" (of the second leg) or
+    "month" (year and month of the travel day).  Output columns: [group columns], pairs, delay_sum,
     average_delay.
     """
     first, second = leg_sides(legs, origin, dest, strict)
-    contrib = _pair_free_rows(first, second)
+    contrib = _pair_free_rows(first, second, airline=group_by == "airline")
     if group_by is None:
         keys, key_names = [], []
     elif group_by == "hub":
         keys, key_names = [F.col("hub")], ["hub"]
+    elif group_by == "airline":
+        keys, key_names = [F.col("airline_id")], ["airline_id"]
     elif group_by == "month":
         keys = [F.year("flight_date").alias("year"), F.month("flight_date").alias("month")]
         key_names = ["year", "month"]
     else:
-        raise ValueError("group_by must be None, 'hub' or 'month'")
+        raise ValueError("group_by must be None, 'hub', 'airline' or 'month'")
     totals = contrib.groupBy(*keys).agg(
         F.sum("pairs").alias("pairs"), F.sum("valued").alias("valued"),
         F.sum("delay").alias("delay"))
@@ -263,12 +268,12 @@ def connection_truncated_totals(legs: DataFrame, origin: str = "ORD", dest: str
     """One row: pairs, and delay_sum = the sum over pairs of the summed
     delay truncated toward zero (null when no pair has a delay).
 
-    Exact without enumerating the pairs that matter most: when both
-    delays are whole numbers the truncation changes nothing, so pairs of
-    whole-number legs are totalled by the pair-free running sums in long
-    arithmetic.  Only pairs with a fractional delay on either leg are
-    enumerated and truncated one by one; with delays in whole minutes
-    those are few.
+    Exact without enumerating pairs of flights: when both delays are whole
+    numbers the truncation changes nothing, so pairs of whole-number legs
+    are totalled by the pair-free running sums in long arithmetic.  For
+    pairs with a fractional delay on either leg, equal legs (same day, hub,
+    clock time and delay) are counted first; each pair of such counts is
+    truncated once and multiplied.
     """
     first, second = leg_sides(legs, origin, dest, strict)
     delay = F.col("arr_delay_minutes")
@@ -284,15 +289,16 @@ def connection_truncated_totals(legs: DataFrame, origin: str = "ORD", dest: str
     routes = F.when(whole, F.array(F.lit("any"))).otherwise(
         F.array(F.lit("any"), F.lit("fractional")))
     second_routed = second.withColumn("route", F.explode(routes))
-    a = first_routed.select("route", *[F.col(c).alias(f"leg1_{c}") for c in LEG_COLUMNS])
-    b = second_routed.select(F.col("route").alias("route2"),
-                             *[F.col(c).alias(f"leg2_{c}") for c in LEG_COLUMNS])
+    a = first_routed.groupBy("route", *[F.col(c).alias(f"leg1_{c}") for c in (
+        "flight_date", "dest", "arr_time", "arr_delay_minutes")]).agg(F.count("*").alias("n1"))
+    b = second_routed.groupBy(F.col("route").alias("route2"), *[F.col(c).alias(f"leg2_{c}") for c in (
+        "flight_date", "origin", "dep_time", "arr_delay_minutes")]).agg(F.count("*").alias("n2"))
     mixed = a.join(b, connection_condition(a, b) & (a["route"] == b["route2"]), "inner")
     total = F.col("leg1_arr_delay_minutes") + F.col("leg2_arr_delay_minutes")
+    times = F.col("n1") * F.col("n2")
     enumerated = mixed.select(
-        F.lit(1).cast("long").alias("pairs"),
-        total.isNotNull().cast("long").alias("valued"),
-        F.coalesce(total.cast("long"), F.lit(0).cast("long")).alias("delay"))
+        times.alias("pairs"), (times * total.isNotNull().cast("long")).alias("valued"),
+        (times * F.coalesce(total.cast("long"), F.lit(0).cast("long"))).alias("delay"))
     totals = free.unionByName(enumerated).agg(
         F.sum("pairs").alias("pairs"), F.sum("valued").alias("valued"),
         F.sum("delay").alias("delay"))

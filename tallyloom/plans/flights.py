@@ -10,6 +10,7 @@ it where they are stated on raw columns.
 from __future__ import annotations
 
 import os
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.aggregates import (
     monthly_average, monthly_profile, monthly_wide, observe_totals, profile_text,
     round_half_up, truncated_summary)
-from tallyloom.operators.filters import filter_completed, filter_month_range, filter_route
+from tallyloom.operators.filters import filter_completed, filter_month_range, filter_route, in_month_range
 from tallyloom.operators.joins import (
     connection_delay_totals, connection_truncated_totals, two_leg_join, upper_airports)
 from tallyloom.session import materialized
@@ -42,15 +43,28 @@ def raw_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "flights")
 
 
+def route_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw flights from ORIGIN or to DEST, whatever the case of the codes.
+
+    All spellings are listed, so the scan can skip other flights; a
+    condition on the upper-cased code could not be pushed down.
+    """
+    spellings = lambda code: ["".join(letters) for letters in product(*zip(code, code.lower()))]
+    return raw_flights(spark, base_dir).where(
+        F.col("origin").isin(spellings(ORIGIN)) | F.col("dest").isin(spellings(DEST)))
+
+
 def completed_legs(raw: DataFrame, start=PERIOD[0], end=PERIOD[1],
-                   fold_case: bool = False, require_values: bool = False) -> DataFrame:
-    """Typed completed flights of a month range with the itinerary fields.
+                   fold_case: bool = False, require_values: bool = False,
+                   more: tuple[str, ...] = ()) -> DataFrame:
+    """Typed completed flights of a month range with the itinerary fields
+    and any ``more`` that are named.
 
     ``fold_case`` upper-cases airport codes; ``require_values`` drops legs
     without departure time, arrival time or arrival delay (the strict jobs
     quarantine those instead of pairing them).
     """
-    legs = filter_completed(filter_month_range(typed_flights(raw, LEG_COLUMNS), start, end))
+    legs = filter_completed(filter_month_range(typed_flights(raw, (*LEG_COLUMNS, *more)), start, end))
     if fold_case:
         legs = upper_airports(legs)
     if require_values:
@@ -108,6 +122,12 @@ def connection_delay_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return connection_delay_totals(legs, ORIGIN, DEST, group_by="month")
 
 
+def connection_delay_by_airline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per airline flying the second leg: pairs, delay_sum and average_delay."""
+    legs = completed_legs(raw_flights(spark, base_dir), more=("airline_id",))
+    return connection_delay_totals(legs, ORIGIN, DEST, group_by="airline")
+
+
 def ord_jfk_connections_1988(spark: SparkSession, base_dir: str) -> DataFrame:
     """ORD -> X -> JFK pairs of April to December 1988, legs only."""
     legs = completed_legs(raw_flights(spark, base_dir), *PERIOD_1988)
@@ -120,7 +140,7 @@ def strict_connections_dec_jan(spark: SparkSession, base_dir: str) -> DataFrame:
     Airport codes are upper-cased, neither leg may be the direct route, and
     legs without times or delay are quarantined rather than paired.
     """
-    legs = completed_legs(raw_flights(spark, base_dir), *PERIOD_DEC_JAN,
+    legs = completed_legs(route_rows(spark, base_dir), *PERIOD_DEC_JAN,
                           fold_case=True, require_values=True)
     return two_leg_join(legs, ORIGIN, DEST, strict=True)
 
@@ -138,7 +158,7 @@ def connection_candidates(spark: SparkSession, legs: DataFrame) -> DataFrame:
 def strict_connection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """pairs, truncated delay_sum and real average of the strict pairs,
     totalled without enumerating pairs of whole-minute delays."""
-    legs = completed_legs(raw_flights(spark, base_dir), *PERIOD_DEC_JAN,
+    legs = completed_legs(route_rows(spark, base_dir), *PERIOD_DEC_JAN,
                           fold_case=True, require_values=True)
     totals = connection_truncated_totals(connection_candidates(spark, legs), ORIGIN, DEST,
                                          strict=True)
@@ -148,14 +168,14 @@ def strict_connection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def connections_integer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upper-cased ORD -> X -> JFK pairs of June 2007 to May 2008 with direct
     legs allowed and incomplete legs quarantined."""
-    legs = completed_legs(raw_flights(spark, base_dir), fold_case=True, require_values=True)
+    legs = completed_legs(route_rows(spark, base_dir), fold_case=True, require_values=True)
     return two_leg_join(legs, ORIGIN, DEST)
 
 
 def connections_integer_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """pairs, truncated delay_sum and integer average_delay of those pairs,
     totalled without enumerating pairs of whole-minute delays."""
-    legs = completed_legs(raw_flights(spark, base_dir), fold_case=True, require_values=True)
+    legs = completed_legs(route_rows(spark, base_dir), fold_case=True, require_values=True)
     totals = connection_truncated_totals(connection_candidates(spark, legs), ORIGIN, DEST)
     return truncated_summary(totals, "integer")
 
@@ -197,8 +217,7 @@ def strict_quarantine(raw: DataFrame, start, end, origin=ORIGIN, dest=DEST,
     """
     flagged = flag_flight_errors(raw)
     year, month = parse_int("year"), parse_int("month")
-    (y0, m0), (y1, m1) = start, end
-    in_range = (year * 100 + month).between(y0 * 100 + m0, y1 * 100 + m1)
+    in_range = F.coalesce(in_month_range(year, month, start, end), F.lit(False))
     o, d = F.upper("origin"), F.upper("dest")
     first = (o == origin) & ((d != dest) if strict else F.lit(True))
     second = (d == dest) & ((o != origin) if strict else F.lit(True))
@@ -285,11 +304,11 @@ def write_flight_table(df: DataFrame, out_dir: str, mode: str = "errorifexists",
                        max_records_per_file: int = 5_000_000) -> None:
     """Write typed flights as a table partitioned by year and month.
 
-    No shuffle: each task sorts its rows by the partition columns and
-    writes one file per partition it holds; ``max_records_per_file`` caps
-    file sizes for very large months.
+    The rows of a month are brought together first, so the number of files
+    follows the data and not months times tasks; adaptive execution splits a
+    large month over several tasks.  ``max_records_per_file`` caps file sizes.
     """
-    (df.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
+    (df.hint("rebalance", "year", "month").write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("year", "month").parquet(out_dir))
 
 

@@ -29,7 +29,8 @@ parsed AS (
          {_int('dep_time', 'BIGINT')} AS dep_time,
          {_FLAG.format(c='cancelled')} AS cancelled,
          {_FLAG.format(c='diverted')} AS diverted,
-         TRY_CAST(arr_delay_minutes AS DOUBLE) AS arr_delay_minutes
+         TRY_CAST(arr_delay_minutes AS DOUBLE) AS arr_delay_minutes,
+         @airline@ AS airline_id
   FROM flights
 ),
 legs AS (
@@ -50,7 +51,7 @@ def _legs(start, end, fold_case=False, require_values=False):
              "AND arr_delay_minutes IS NOT NULL") if require_values else ""
     text = _PARSED_LEGS
     for key, value in (("origin", origin), ("dest", dest), ("start", start), ("end", end),
-                       ("extra", extra)):
+                       ("extra", extra), ("airline", _int("airline_id", "BIGINT"))):
         text = text.replace(f"@{key}@", str(value))
     return text
 
@@ -81,6 +82,13 @@ SELECT leg1_dest AS hub, count(*)::BIGINT AS pairs, sum(total_delay)::DOUBLE AS
        avg(total_delay)::DOUBLE AS average_delay
 FROM pairs GROUP BY leg1_dest"""
 
+CONNECTION_DELAY_BY_AIRLINE = f"""WITH {_legs(200706, 200805)}
+SELECT b.airline_id, count(*)::BIGINT AS pairs,
+       sum(a.arr_delay_minutes + b.arr_delay_minutes)::DOUBLE AS delay_sum,
+       avg(a.arr_delay_minutes + b.arr_delay_minutes)::DOUBLE AS average_delay
+FROM legs a JOIN legs b ON a.flight_date = b.flight_date AND a.dest = b.origin AND a.arr_time < b.dep_time
+WHERE a.origin = 'ORD' AND b.dest = 'JFK' GROUP BY 1"""
+
 CONNECTION_DELAY_BY_MONTH = f"""WITH {_legs(200706, 200805)}, {_pairs()}
 SELECT year(leg1_flight_date)::INTEGER AS year, month(leg1_flight_date)::INTEGER AS month,
        count(*)::BIGINT AS pairs, sum(total_delay)::DOUBLE AS delay_sum,

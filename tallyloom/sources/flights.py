@@ -54,11 +54,6 @@ _PARSERS = {
 }
 
 
-def read_raw_flights(spark: SparkSession, path: str) -> DataFrame:
-    """The raw flight table: every field as text."""
-    return spark.read.parquet(path)
-
-
 def read_flights_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Quoted flight CSV files as raw text fields.
 

@@ -2,8 +2,7 @@
 
 A dump is a text table with one ``<row Name="value" ... />`` element per
 line, framed by a declaration and root tags.  :func:`row_lines` keeps the
-data lines, :func:`with_attributes` exposes chosen attributes as
-still-escaped text, and :func:`typed_rows` decodes and types them for the
+data lines and :func:`typed_rows` decodes and types their attributes for the
 ingest tables.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.parsing import parse_int, parse_iso_timestamp, parse_long
 from tallyloom.functions.xml import (
-    attribute, attribute_map, bracketed_items, is_row_line, xml_unescape)
+    attribute_map, bracketed_items, is_row_line, xml_unescape)
 
 # Attributes of each dump: attribute name, column name and type.  "tags"
 # is a decoded '<a><b>' list turned into array<string>.
@@ -57,11 +56,6 @@ def row_lines(dump: DataFrame, line: str = "line") -> DataFrame:
     return dump.where(is_row_line(line))
 
 
-def with_attributes(rows: DataFrame, names: dict[str, str], line: str = "line") -> DataFrame:
-    """Add still-escaped attribute values as columns (``{attribute: column}``)."""
-    return rows.select("*", *[attribute(line, attr).alias(col) for attr, col in names.items()])
-
-
 def _typed(value: Column, kind: str) -> Column:
     if kind == "long":
         return parse_long(value)

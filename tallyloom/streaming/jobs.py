@@ -98,7 +98,7 @@ def read_latest(spark: SparkSession, out_dir: str, keys: list[str],
     log = spark.read.parquet(out_dir)
     if snapshot_dir is not None and path_kind(spark, snapshot_dir) == "dir":
         snapshot = spark.read.parquet(snapshot_dir)
-        upto = snapshot.agg(F.max("batch")).scalar()
+        upto = snapshot.agg(F.coalesce(F.max("batch"), F.lit(-1))).scalar()
         log = log.where(F.col("batch") > upto).unionByName(snapshot)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(
@@ -115,7 +115,7 @@ def compact_changelog(spark: SparkSession, out_dir: str, keys: list[str], snapsh
     log = spark.read.parquet(out_dir)
     if path_kind(spark, snapshot_dir) == "dir":
         snapshot = spark.read.parquet(snapshot_dir)
-        upto = snapshot.agg(F.max("batch")).scalar()
+        upto = snapshot.agg(F.coalesce(F.max("batch"), F.lit(-1))).scalar()
         log = log.where(F.col("batch") > upto).unionByName(snapshot)
     values = [c for c in log.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
@@ -187,7 +187,9 @@ def run_flight_ingest(spark: SparkSession, source: str, table_dir: str, quaranti
     typed = typed_flights(raw)
     good = typed.where(F.col("year").isNotNull() & F.col("month").isNotNull()
                        & F.col("flight_date").isNotNull())
-    table = (good.writeStream.format("parquet").outputMode("append")
+    # A month's rows of one micro-batch end up in a few files, not one per task.
+    month = [F.col("year"), F.col("month"), F.pmod(F.dayofmonth("flight_date"), F.lit(4))]
+    table = (good.repartition(*month).writeStream.format("parquet").outputMode("append")
              .partitionBy("year", "month").option("path", table_dir))
     bad_key = (parse_int("year").isNull() | parse_int("month").isNull()
                | parse_iso_date("flight_date").isNull())

@@ -317,3 +317,10 @@ def test_stored_candidates_keep_rows_and_end_lineage(spark, sf_small):
     assert "parquet" not in plan.lower()
     want = legs.where("origin = 'ORD' OR dest = 'JFK'")
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+
+
+def test_airline_totals_equal_the_enumerated_pairs(spark, sf_mid):
+    from comparing import assert_same_rows
+    from tallyloom.plans import flights_sql
+    assert assert_same_rows(flights.connection_delay_by_airline(spark, sf_mid),
+                            flights_sql.CONNECTION_DELAY_BY_AIRLINE, sf_mid, ["flights"]) > 0
