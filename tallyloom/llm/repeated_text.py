@@ -26,7 +26,7 @@ from tallyloom.llm.text_blocks import SpanHasher, limit_batches, sliding_minimum
 GRAM_BYTES = 12
 SHARD_TEXT_BYTES = 4 << 20      # document text behind each shard
 ARRAY_BYTES = 1 << 18           # text under one suffix array
-SEND_BYTES = 8 << 20            # document text whose fragments are packed together
+SEND_BYTES = 16 << 20           # document text whose fragments are packed together
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which no other id exceeds
 FIELDS = (("doc", np.int64), ("key", np.uint32), ("start", np.uint32), ("windows", np.uint32))
 FRAGMENTS = "shard int, text binary, " + ", ".join(f"{name} binary" for name, _ in FIELDS)
@@ -79,10 +79,24 @@ def _unpack(packed: list[bytes], codec: pa.Codec) -> tuple[np.ndarray, dict[str,
     return np.frombuffer(text, np.uint8), fields | {"doc": np.cumsum(fields["doc"])}
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring batches joined to about ``SEND_BYTES``: longer runs of
+    fragments compress better."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SEND_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _send_fragments(length: int, shards: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", compression_level=6)
-        for batch in batches:
+        for batch in _gathered(batches):
             ids = batch.column(0).fill_null(NO_ID).to_numpy()
             keys = batch.column(1).to_numpy()
             for begin, end, data, offsets in text_blocks(batch.column(2), SEND_BYTES):
