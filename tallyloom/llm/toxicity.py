@@ -56,18 +56,17 @@ def _pieces(letters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, SLOTS), np.int32)      # one task's; summed with 64 bits
-    follows = np.zeros(SLOTS * NEIGHBOUR_BITS, bool)
+    follows = np.zeros(SLOTS, np.uint64)
     for batch in batches:
         labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
         for begin, end, letters, owners in letter_blocks(batch.column(0)):
             slots, rows, places = _pieces(letters, owners)
-            before = letters[np.maximum(places - 1, 0)] % NEIGHBOUR_BITS
-            follows[slots * NEIGHBOUR_BITS + before] = True
+            before = letters[np.maximum(places - 1, 0)].astype(np.uint64) % np.uint64(NEIGHBOUR_BITS)
+            np.bitwise_or.at(follows, slots, np.uint64(1) << before)
             label = labels[begin:end][rows]
             for kind in (0, 1):
                 np.add.at(counts[kind], slots[label == kind], 1)
-    bits = np.packbits(follows).reshape(PARTS, -1)
-    del follows
+    bits = follows.reshape(PARTS, -1)
     sliced = counts.reshape(2, PARTS, -1)
     for part in range(PARTS):
         yield pa.RecordBatch.from_arrays(
