@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.text_blocks import (
-    SpanHasher, limit_batches, lower_ascii_table, sliding_minimum, text_blocks, word_spans)
+    SpanHasher, limit_batches, lower_ascii_table, returning_memory, sliding_minimum, text_blocks,
+    word_spans)
 from tallyloom.session import materialized
 
 GRAM_WORDS = 5
@@ -71,6 +72,7 @@ def _binary(contexts: np.ndarray) -> pa.Array:
 
 
 def _item_fingerprints(window: int):
+    @returning_memory
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, _, data, offsets in text_blocks(batch.column(1)):
@@ -98,6 +100,7 @@ def _item_fingerprints(window: int):
 def _document_fingerprints(window: int, lookup, short_sizes: list[int]):
     mask = np.uint64((1 << FILTER_BITS) - 1)
 
+    @returning_memory
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = lookup.value
         for batch in batches:
@@ -138,6 +141,7 @@ def _extended(window: int):
     whole short item) and give the run's first and end word."""
     before = window - GRAM_WORDS
 
+    @returning_memory
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:

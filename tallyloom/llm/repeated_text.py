@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.suffix_array import common_prefixes, find_strings, packed_words, suffix_order
-from tallyloom.llm.text_blocks import SpanHasher, limit_batches, sliding_minimum, text_blocks
+from tallyloom.llm.text_blocks import SpanHasher, limit_batches, returning_memory, sliding_minimum, text_blocks
 
 GRAM_BYTES = 12
 SHARD_TEXT_BYTES = 4 << 20      # document text behind each shard
@@ -94,6 +94,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _send_fragments(length: int, shards: int):
+    @returning_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", compression_level=6)
         for batch in _gathered(batches):
@@ -199,6 +200,7 @@ def _settled(entry: tuple, group, result: np.ndarray) -> bool:
 
 
 def _find_repeats(length: int):
+    @returning_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, texts, fields = pa.Codec("zstd"), [], []
         for batch in batches:
@@ -334,12 +336,14 @@ def without_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", t
     kind = pa.string() if as_text else pa.binary()
 
     @F.arrow_udf("binary")
+    @returning_memory
     def squeeze(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = pa.Codec("zstd")
         for texts in batches:
             yield pa.array([t if t is None else _squeezed(t, codec) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
     @F.arrow_udf(f"struct<text:string,kept:{kind},runs:int>")
+    @returning_memory
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         codec = pa.Codec("zstd")
         for texts, spans in batches:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.text_blocks import limit_batches, lower_ascii_table, text_blocks, word_spans
+from tallyloom.llm.text_blocks import limit_batches, lower_ascii_table, returning_memory, text_blocks, word_spans
 from tallyloom.session import materialized
 
 SEED = 42
@@ -128,6 +128,7 @@ def near_links(groups: np.ndarray, prints: np.ndarray, max_distance: int) -> tup
 
 
 def _link_groups(max_distance: int):
+    @returning_memory
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_groups, held_prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
 
@@ -178,6 +179,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     limit_batches(spark)
 
     @F.arrow_udf("long")
+    @returning_memory
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(fingerprints(texts, shingle_words).view(np.int64))

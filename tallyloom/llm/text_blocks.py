@@ -6,8 +6,9 @@ can work on many documents at once without building a Python string for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,23 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(name, str(BATCH_ROWS))
 
 
+def returning_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work``, followed by giving freed memory back to the system.
+
+    Spark keeps a task's Python process for later tasks.  Arrow and the C
+    library hold on to what was freed in it, up to half of the process, while
+    other processes of the executor need room.
+    """
+    @wraps(work)
+    def run(batches):
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # only some C libraries have it
+        if trim:
+            trim(0)
+    return run
+
+
 def lower_ascii_table() -> np.ndarray:
     """Byte -> byte, with A-Z mapped to a-z."""
     table = np.arange(256, dtype=np.uint8)

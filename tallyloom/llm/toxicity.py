@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.text_blocks import letter_blocks, letter_grams, limit_batches
+from tallyloom.llm.text_blocks import letter_blocks, letter_grams, limit_batches, returning_memory
 
 PIECE_BYTES = 5          # length of an expression, word borders included
 SLOTS = 1 << 20          # expressions are hashed into so many counters
@@ -54,6 +54,7 @@ def _pieces(letters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (hashes & np.uint64(SLOTS - 1)).astype(np.int64), owners, places
 
 
+@returning_memory
 def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, SLOTS), np.int32)      # one task's; summed with 64 bits
     follows = np.zeros(SLOTS, np.uint64)
@@ -76,6 +77,7 @@ def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=["part", "counts", "follows"])
 
 
+@returning_memory
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, list[np.ndarray]] = {}
     for batch in batches:
@@ -181,6 +183,7 @@ def with_evidence(docs: DataFrame, weights: np.ndarray, text: str, output: str)
     shared = docs.sparkSession.sparkContext.broadcast(weights)   # SLOTS floats
 
     @F.arrow_udf("double")
+    @returning_memory
     def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(mean_evidence(texts, shared.value), pa.float64())
