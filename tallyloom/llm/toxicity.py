@@ -102,6 +102,8 @@ def piece_weights(counts: np.ndarray, bits_set: np.ndarray) -> np.ndarray:
 
     ``counts`` holds a row per class, ordinary first.  The number of different
     neighbours is estimated from the bits they have set (linear counting).
+    An expression without a count has weight 0: the backoff alone would favour
+    the class with less text.
     """
     free = np.maximum(NEIGHBOUR_BITS - bits_set.astype(float), 0.5)
     neighbours = -NEIGHBOUR_BITS * np.log(free / NEIGHBOUR_BITS) + 0.01
@@ -110,7 +112,7 @@ def piece_weights(counts: np.ndarray, bits_set: np.ndarray) -> np.ndarray:
     for row in counts.astype(float):
         freed = DISCOUNT * np.count_nonzero(row)
         logs.append(np.log((np.maximum(row - DISCOUNT, 0) + freed * shared) / row.sum()))
-    return (logs[1] - logs[0]).astype(np.float32)
+    return np.where(counts.any(axis=0), logs[1] - logs[0], 0).astype(np.float32)
 
 
 def mean_evidence(column: pa.Array, weights: np.ndarray) -> np.ndarray:
