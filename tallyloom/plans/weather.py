@@ -51,14 +51,14 @@ def write_yearly_maxima(maxima: DataFrame, path: str) -> None:
 def hottest_reading_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year, the reading with the highest valid temperature and its line.
 
-    A ``max`` over (temperature, line) structs: a hash aggregate with a
-    partial stage, so even a year holding most readings is reduced on every
-    task before the shuffle.  Among equal temperatures the greatest line
-    is kept, which makes the choice repeatable.
+    The maxima come from a hash aggregate over numbers alone; only lines that
+    reach their year's maximum are then compared.  Years have four digits, so
+    the maxima fit into every task.  Among equal temperatures the greatest
+    line is kept, which makes the choice repeatable.
     """
-    valid = _valid(spark, base_dir, keep=("line",))
-    best = valid.groupBy("year").agg(F.max(F.struct("air_temperature", "line")).alias("b"))
-    return best.select("year", "b.air_temperature", "b.line")
+    maxima = max_by_key(_valid(spark, base_dir), "year", "air_temperature", "air_temperature")
+    hottest = _valid(spark, base_dir, keep=("line",)).join(F.broadcast(maxima), ["year", "air_temperature"])
+    return hottest.groupBy("year", "air_temperature").agg(F.max("line").alias("line"))
 
 
 def write_hottest_by_year(hottest: DataFrame, path: str) -> None:

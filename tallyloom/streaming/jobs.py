@@ -8,10 +8,9 @@ off without losing or repeating input:
   makes every micro-batch land exactly once.
 * Aggregating jobs keep their running aggregate in the checkpointed state
   store and emit only the keys a micro-batch changed ("update" mode).
-  Each micro-batch is written to its own ``batch=<id>`` folder, replacing
-  that folder if the batch is replayed after a failure, so the output is
-  an idempotent change log.  :func:`read_latest` reads the current result:
-  per key, the row of the newest batch.
+  Each micro-batch is appended to its own ``batch=<id>`` folder; one that is
+  replayed after a failure adds equal rows there.  :func:`read_latest` reads
+  the current result: per key, one row of the newest batch.
 
 No watermark is set: late rows (months or years after their date) still
 update their key, as the results must count every row.  The state holds
