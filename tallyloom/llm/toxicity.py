@@ -10,118 +10,132 @@ endings.  A text's evidence is the difference of its two log-likelihoods per
 expression, turned into a probability by a logistic curve fitted on labelled
 texts that were not counted.
 
-Expressions are kept in a hashed table of fixed size, so the model sent to the
-tasks has the same size for any corpus.
+Every expression has a row of its own in a stored table, which grows with the
+corpus.  A small table is sent to every task; of a larger one, each block of
+texts gets the expressions that occur in it.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StructField, StructType, VariantType
 
-from tallyloom.llm.text_blocks import letter_blocks, letter_grams, limit_batches, returning_memory
+from tallyloom.llm.text_blocks import LETTER, letter_blocks, limit_batches, returning_memory
+from tallyloom.session import materialized
 
 PIECE_BYTES = 5          # length of an expression, word borders included
-SLOTS = 1 << 20          # expressions are hashed into so many counters
-NEIGHBOUR_BITS = 64      # different left neighbours are told apart by so many bits
-PARTS = 32               # the counters are summed in so many independent slices
+HELD_PIECES = 1 << 20    # a task passes its counts on when it holds more expressions than this
+SENT_PIECES = 1 << 21    # a table of up to so many expressions is sent to every task
+BLOCK_BYTES = 16 << 20   # text that looks its expressions up together in a larger table
 DISCOUNT = 0.75
 NEUTRAL_PIECES = 100     # neutral expressions added to each text, so that a short one needs more
 EVIDENCE_STEPS = 2000    # resolution of the calibration histogram, per unit of evidence
 
+# Each letter's number among the possible left neighbours, a bit in three words.
+NEIGHBOUR = np.cumsum(LETTER != 0) * (LETTER != 0)
+NEIGHBOUR_WORDS = 3
+COUNTS = "piece long, ordinary long, toxic long, before0 long, before1 long, before2 long"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Evidence per slot and the logistic curve over mean evidence."""
+    """Stored ``(piece, weight)`` rows and the logistic curve over mean evidence."""
 
-    weights: np.ndarray
+    weights: DataFrame
     slope: float
     intercept: float
 
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -30, 30)))
-
 
 def _pieces(letters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot, row and place of each expression."""
-    hashes, owners, places = letter_grams(letters, rows, PIECE_BYTES)
-    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64), owners, places
+    """The bytes of each expression as one number, its row and its place."""
+    size = max(len(letters) - PIECE_BYTES + 1, 0)
+    keys = np.zeros(size, np.int64)
+    for at in range(PIECE_BYTES):
+        keys <<= 8
+        keys |= letters[at:at + size]
+    whole = np.flatnonzero(rows[:size] == rows[PIECE_BYTES - 1:])
+    return keys[whole], rows[whole], whole
+
+
+def _merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts and neighbours of equal expressions put together."""
+    keys, counts, before = (np.concatenate(values) for values in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    if not len(heads):
+        return keys, counts, before
+    return keys[heads], np.add.reduceat(counts[order], heads), np.bitwise_or.reduceat(before[order], heads)
+
+
+def _counted(parts: list[tuple]) -> pa.RecordBatch:
+    keys, counts, before = _merged(parts)
+    columns = [keys, *counts.T, *before.view(np.int64).T]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns],
+                                      names=[field.split()[0] for field in COUNTS.split(", ")])
 
 
 @returning_memory
 def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SLOTS), np.int32)      # one task's; summed with 64 bits
-    follows = np.zeros(SLOTS, np.uint64)
+    parts, size = [], 0
     for batch in batches:
         labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
         for begin, end, letters, owners in letter_blocks(batch.column(0)):
-            slots, rows, places = _pieces(letters, owners)
-            before = letters[np.maximum(places - 1, 0)].astype(np.uint64) % np.uint64(NEIGHBOUR_BITS)
-            np.bitwise_or.at(follows, slots, np.uint64(1) << before)
+            keys, rows, places = _pieces(letters, owners)
+            found, at = np.unique(keys, return_inverse=True)
             label = labels[begin:end][rows]
-            for kind in (0, 1):
-                np.add.at(counts[kind], slots[label == kind], 1)
-    bits = follows.reshape(PARTS, -1)
-    sliced = counts.reshape(2, PARTS, -1)
-    for part in range(PARTS):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()),
-             pa.array([zlib.compress(sliced[:, part].astype(np.int64).tobytes(), 1)], pa.binary()),
-             pa.array([zlib.compress(bits[part].tobytes(), 1)], pa.binary())],
-            names=["part", "counts", "follows"])
-
-
-@returning_memory
-def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, list[np.ndarray]] = {}
-    for batch in batches:
-        for part, counts, follows in zip(*(c.to_pylist() for c in batch.columns)):
-            counts = np.frombuffer(zlib.decompress(counts), np.int64)
-            follows = np.frombuffer(zlib.decompress(follows), np.uint8)
-            if part in total:
-                total[part][0] += counts
-                total[part][1] |= follows
-            else:
-                total[part] = [counts.copy(), follows.copy()]
-    for part, (counts, follows) in total.items():
-        different = np.unpackbits(follows).reshape(-1, NEIGHBOUR_BITS).sum(axis=1, dtype=np.uint8)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary()),
-             pa.array([zlib.compress(different.tobytes(), 1)], pa.binary())],
-            names=["part", "counts", "follows"])
-
-
-def piece_weights(counts: np.ndarray, bits_set: np.ndarray) -> np.ndarray:
-    """log P(expression | toxic) - log P(expression | ordinary) for each slot.
-
-    ``counts`` holds a row per class, ordinary first.  The number of different
-    neighbours is estimated from the bits they have set (linear counting).
-    An expression without a count has weight 0: the backoff alone would favour
+            counts = np.stack([np.bincount(at[label == kind], minlength=len(found)) for kind in (0, 1)], axis=1)
+            bit = NEIGHBOUR[letters[np.maximum(places - 1, 0)]]
+            before = np.zeros(len(found) * NEIGHBOUR_WORDS, np.uint64)
+            np.bitwise_or.at(before, at * NEIGHBOUR_WORDS + (bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
+            parts.append((found, counts, before.reshape(-1, NEIGHBOUR_WORDS)))
+            size += len(found)
+            if size > 2 * HELD_PIECES:
+                parts = [_merged(parts)]
+                size = len(parts[0][0])
+                if size > HELD_PIECES:
+                    yield _counted(parts)
+                    parts, size = [], 0
+    if parts:
+        yield _counted(parts)
+
+
+def piece_weights(pieces: DataFrame) -> DataFrame:
+    """log P(expression | toxic) - log P(expression | ordinary) for each row of
+    ``pieces(piece, ordinary, toxic, neighbours)`` that has a count.
+
+    An expression without a count has no weight: the backoff alone would favour
     the class with less text.
     """
-    free = np.maximum(NEIGHBOUR_BITS - bits_set.astype(float), 0.5)
-    neighbours = -NEIGHBOUR_BITS * np.log(free / NEIGHBOUR_BITS) + 0.01
-    shared = neighbours / neighbours.sum()
-    logs = []
-    for row in counts.astype(float):
-        freed = DISCOUNT * np.count_nonzero(row)
-        logs.append(np.log((np.maximum(row - DISCOUNT, 0) + freed * shared) / row.sum()))
-    return np.where(counts.any(axis=0), logs[1] - logs[0], 0).astype(np.float32)
-
-
-def mean_evidence(column: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Mean weight of each whole text's expressions; 0 for a text without any."""
+    kinds = ("ordinary", "toxic")
+    total = pieces.agg(F.sum("neighbours").alias("neighbours"), *[F.sum(kind).alias(kind) for kind in kinds],
+                       *[F.count_if(F.col(kind) > 0).alias(f"{kind}_pieces") for kind in kinds]).first()
+
+    def log_share(kind: str) -> Column:
+        freed = DISCOUNT * total[f"{kind}_pieces"] / total["neighbours"]
+        return F.log((F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + F.col("neighbours") * freed) / total[kind])
+
+    return pieces.where("ordinary + toxic > 0").select(
+        "piece", (log_share("toxic") - log_share("ordinary")).alias("weight"))
+
+
+def mean_evidence(column: pa.Array, pieces: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Mean weight of each whole text's expressions; 0 for a text without any.
+    ``pieces`` are sorted, and others weigh nothing."""
     result = np.zeros(len(column))
     for begin, end, letters, owners in letter_blocks(column):
-        slots, rows, _ = _pieces(letters, owners)
+        keys, rows, _ = _pieces(letters, owners)
         size = np.bincount(rows, minlength=end - begin)
-        result[begin:end] = np.bincount(rows, weights[slots], end - begin) / (size + NEUTRAL_PIECES)
+        if len(pieces):
+            at = np.minimum(np.searchsorted(pieces, keys), len(pieces) - 1)
+            found = np.where(pieces[at] == keys, weights[at], 0)
+            result[begin:end] = np.bincount(rows, found, end - begin) / (size + NEUTRAL_PIECES)
     return result
 
 
@@ -151,24 +165,21 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
     is missing, every text gets the share of toxic labels as its score (0
     without any label).
     """
-    limit_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_batches(spark)
     rows = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     kept_out = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
     counted = rows.select("text", F.when(~kept_out, F.col("label")).alias("label"))
-    slices = "part int, counts binary, follows binary"
-    parts = (counted.mapInArrow(_count_pieces, slices).repartitionById(PARTS, F.col("part"))
-             .mapInArrow(_sum_slices, slices).collect())   # PARTS rows of fixed size
-    counts = np.zeros((2, PARTS, SLOTS // PARTS), np.int64)
-    bits_set = np.zeros((PARTS, SLOTS // PARTS), np.uint8)
-    for part in parts:
-        counts[:, part["part"]] = np.frombuffer(zlib.decompress(part["counts"]), np.int64).reshape(2, -1)
-        bits_set[part["part"]] = np.frombuffer(zlib.decompress(part["follows"]), np.uint8)
-    counts = counts.reshape(2, SLOTS)
-    if not counts.sum(axis=1).all():
+    before = [f"before{word}" for word in range(NEIGHBOUR_WORDS)]
+    pieces = materialized(spark, (
+        counted.mapInArrow(_count_pieces, COUNTS).groupBy("piece")
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), *[F.bit_or(b).alias(b) for b in before])
+        .select("piece", "ordinary", "toxic", sum(F.bit_count(b) for b in before).alias("neighbours"))))
+    if not all(pieces.agg(F.max("ordinary"), F.max("toxic")).first()):
         shares = rows.agg(F.avg("label")).first()[0] or 0.0
         odds = np.clip(shares, 1e-9, 1 - 1e-9)
-        return ToxicityModel(np.zeros(SLOTS, np.float32), 0.0, float(np.log(odds / (1 - odds))))
-    weights = piece_weights(counts, bits_set.reshape(SLOTS))
+        return ToxicityModel(pieces.select("piece", F.lit(0.0).alias("weight")).where("false"), 0.0, float(np.log(odds / (1 - odds))))
+    weights = materialized(spark, piece_weights(pieces))
     held = with_evidence(rows.where(kept_out & F.col("label").isin(0, 1)), weights, "text", "evidence")
     points = (held.groupBy(F.round(F.col("evidence") * EVIDENCE_STEPS).cast("long").alias("step"))
               .agg(F.sum("label").alias("toxic"), F.count("*").alias("size")).toPandas())
@@ -179,20 +190,76 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
         points["step"].to_numpy() / EVIDENCE_STEPS, toxic, points["size"].to_numpy(np.int64) - toxic))
 
 
-def with_evidence(docs: DataFrame, weights: np.ndarray, text: str, output: str) -> DataFrame:
-    """``docs`` with the mean evidence of each whole text."""
+def with_evidence(docs: DataFrame, weights: DataFrame, text: str, output: str,
+                  most_sent: int = SENT_PIECES) -> DataFrame:
+    """``docs`` with the mean evidence of each whole text.
+
+    ``weights`` with more than ``most_sent`` rows stay where they are stored.
+    """
     limit_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(weights)   # SLOTS floats
+    if weights.count() > most_sent:
+        return _looked_up(docs, weights, text, output)
+    table = weights.orderBy("piece").toArrow()      # at most most_sent rows
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(table.column(name).to_numpy() for name in ("piece", "weight")))
 
     @F.arrow_udf("double")
     @returning_memory
     def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(mean_evidence(texts, shared.value), pa.float64())
+            yield pa.array(mean_evidence(texts, *shared.value), pa.float64())
 
     return docs.withColumn(output, evidence(F.col(text)))
 
 
+@returning_memory
+def _distinct_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The expressions of one block of texts, hardly any of them twice."""
+    known, block = np.zeros(0, np.int64), None
+    for batch in batches:
+        for _, _, letters, owners in letter_blocks(batch.column(1)):
+            block = batch.column(0)[0]
+            known = np.union1d(known, _pieces(letters, owners)[0])
+            if len(known) > HELD_PIECES:
+                yield pa.RecordBatch.from_arrays([pa.repeat(block, len(known)), pa.array(known)], names=["__block", "__piece"])
+                known = known[:0]
+    if len(known):
+        yield pa.RecordBatch.from_arrays([pa.repeat(block, len(known)), pa.array(known)], names=["__block", "__piece"])
+
+
+def _looked_up(docs: DataFrame, weights: DataFrame, text: str, output: str) -> DataFrame:
+    """Evidence from a table of any size: texts are dealt into blocks, and each
+    block is read after the weights of the expressions in it."""
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BLOCK_BYTES + 1)
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if not isinstance(f.dataType, (MapType, VariantType))]
+    dealt = docs.withColumn("__block", F.pmod(F.xxhash64(*hashed), F.lit(blocks)).cast("int"))
+    asked = (dealt.select("__block", text).repartitionById(blocks, F.col("__block"))
+             .mapInArrow(_distinct_pieces, "__block int, __piece long"))
+    answers = asked.join(weights, F.col("__piece") == F.col("piece")).select("__block", "__piece", F.col("weight").alias("__weight"))
+    names = docs.columns
+
+    @returning_memory
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, values = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for batch in batches:
+            answer = batch.column("__piece").is_valid()
+            part = batch.filter(answer)
+            if len(part):
+                pieces.append(part.column("__piece").to_numpy())
+                values.append(part.column("__weight").to_numpy())
+            rows = batch.slice(len(part))           # answers come first
+            if len(rows):
+                if len(pieces) > 1:
+                    pieces, values = [np.concatenate(pieces)], [np.concatenate(values)]
+                found = pa.array(mean_evidence(rows.column(text), pieces[0], values[0]), pa.float64())
+                yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in names), found], names=[*names, "__evidence"])
+
+    schema = StructType([StructField(f.name, f.dataType, True, f.metadata) for f in docs.schema]).add("__evidence", DoubleType())
+    return (dealt.unionByName(answers, allowMissingColumns=True).repartitionById(blocks, F.col("__block"))
+            .sortWithinPartitions(F.col("__piece").asc_nulls_last()).mapInArrow(score, schema)
+            .withColumn(output, F.col("__evidence")).drop("__evidence"))
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
                   output: str = "toxicity") -> DataFrame:
     """``docs`` with the probability, 0 to 1, that each whole text is toxic.

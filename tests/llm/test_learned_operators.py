@@ -10,7 +10,7 @@ import pytest
 
 from tallyloom.llm.language_id import build_filters, fit_languages, with_language, _places
 from tallyloom.llm.mixing import leaf_budgets, mixed_epochs
-from tallyloom.llm.toxicity import fit_toxicity, with_toxicity
+from tallyloom.llm.toxicity import fit_toxicity, with_evidence, with_toxicity
 
 INSULTS = ["grobnak", "vixpold", "zurkwam"]     # made up for the test
 NO_LETTERS = [None, "", " \n", "123 -- !?"]
@@ -49,6 +49,23 @@ def test_toxicity_of_unseen_texts(spark):
     assert scores[0] < 0.5 and scores[9] < 0.5
 
 
+def test_every_expression_keeps_its_own_weight(spark):
+    # made-up text with more than 2 ** 20 different expressions
+    draw = np.random.default_rng(8)
+    noise = [(i, "".join(map(chr, draw.integers(97, 123, 30_000))), 0) for i in range(60)]
+    weights = fit_toxicity(spark.createDataFrame(labelled_texts(1, 60) + noise, LABELLED).repartition(8)).weights
+    assert weights.count() == weights.select("piece").distinct().count() > 1 << 20
+
+
+def test_large_tables_of_expressions_give_the_same_evidence(spark):
+    table = spark.createDataFrame(labelled_texts(1, 300) + [(900 + i, t, 0) for i, t in enumerate(NO_LETTERS)] * 2, LABELLED)
+    weights = fit_toxicity(table).weights
+    sent, stored = (with_evidence(table, weights, "text", "toxic", most) for most in (1 << 20, 0))
+    assert stored.columns == sent.columns
+    rows = [sorted((r["doc_id"], round(r["toxic"], 9)) for r in t.collect()) for t in (sent, stored)]
+    assert rows[0] == rows[1] and len(rows[0]) == table.count()
+
+
 @pytest.mark.parametrize("label, score", [(None, 0.0), (0, 0.0), (1, 1.0)])
 def test_toxicity_without_both_classes_is_the_share_of_labels(spark, label, score):
     table = spark.createDataFrame([(1, "some words here", label), (2, None, label)], LABELLED)
