@@ -36,6 +36,7 @@ BLOCK_BYTES = 16 << 20   # text that looks its expressions up together in a larg
 DISCOUNT = 0.75
 NEUTRAL_PIECES = 100     # neutral expressions added to each text, so that a short one needs more
 EVIDENCE_STEPS = 2000    # resolution of the calibration histogram, per unit of evidence
+NEUTRAL_TEXTS = 10       # texts without evidence added to the calibration, toxic as often as all labelled ones
 
 # Each letter's number among the possible left neighbours, a bit in three words.
 NEIGHBOUR = np.cumsum(LETTER != 0) * (LETTER != 0)
@@ -142,7 +143,7 @@ def mean_evidence(column: pa.Array, pieces: np.ndarray, weights: np.ndarray) ->
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of the logistic curve through weighted points,
     by Newton steps with a slight pull of the slope towards 0."""
-    scale = max(float(np.std(np.repeat(evidence, np.minimum(toxic + ordinary, 50)))), 1e-6)
+    scale = max(float(np.std(np.repeat(evidence, np.minimum(toxic + ordinary, 50).astype(np.int64)))), 1e-6)
     x = np.stack([evidence / scale, np.ones(len(evidence))], axis=1)
     beta, total = np.zeros(2), toxic + ordinary
     for _ in range(50):
@@ -161,14 +162,23 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
     rows with a null label only the shared backoff.
 
     One labelled text in eight, chosen by its content so that copies stay
-    together, is kept out of the class counts and fits the curve.  If a class
-    is missing, every text gets the share of toxic labels as its score (0
-    without any label).
+    together, is kept out of the class counts and fits the curve: the first
+    eighth that has both classes and leaves both to be counted.  With too few
+    texts for that, all are counted, and a text without evidence gets the share
+    of toxic labels.  If a class is missing, every text gets that share as its
+    score (0 without any label).
     """
     spark = docs.sparkSession
     limit_batches(spark)
     rows = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    kept_out = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
+    eighth = F.pmod(F.xxhash64("text"), F.lit(8))
+    sizes = (rows.where(F.col("label").isin(0, 1)).groupBy(eighth.alias("eighth"))
+             .agg(F.sum("label").alias("toxic"), F.count("*").alias("size")).collect())    # 8 rows at most
+    toxic, size = sum(r["toxic"] for r in sizes), sum(r["size"] for r in sizes)
+    share = float(np.clip(toxic / max(size, 1), 1e-9, 1 - 1e-9))
+    base = float(np.log(share / (1 - share)))
+    kept_out = eighth == min((r["eighth"] for r in sizes if 0 < r["toxic"] < r["size"]
+                              and 0 < toxic - r["toxic"] < size - r["size"]), default=-1)
     counted = rows.select("text", F.when(~kept_out, F.col("label")).alias("label"))
     before = [f"before{word}" for word in range(NEIGHBOUR_WORDS)]
     pieces = materialized(spark, (
@@ -176,18 +186,18 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), *[F.bit_or(b).alias(b) for b in before])
         .select("piece", "ordinary", "toxic", sum(F.bit_count(b) for b in before).alias("neighbours"))))
     if not all(pieces.agg(F.max("ordinary"), F.max("toxic")).first()):
-        shares = rows.agg(F.avg("label")).first()[0] or 0.0
-        odds = np.clip(shares, 1e-9, 1 - 1e-9)
-        return ToxicityModel(pieces.select("piece", F.lit(0.0).alias("weight")).where("false"), 0.0, float(np.log(odds / (1 - odds))))
+        return ToxicityModel(pieces.select("piece", F.lit(0.0).alias("weight")).where("false"), 0.0, base)
     weights = materialized(spark, piece_weights(pieces))
     held = with_evidence(rows.where(kept_out & F.col("label").isin(0, 1)), weights, "text", "evidence")
     points = (held.groupBy(F.round(F.col("evidence") * EVIDENCE_STEPS).cast("long").alias("step"))
               .agg(F.sum("label").alias("toxic"), F.count("*").alias("size")).toPandas())
-    if not len(points) or not 0 < points["toxic"].sum() < points["size"].sum():
-        return ToxicityModel(weights, 1.0, 0.0)
-    toxic = points["toxic"].to_numpy(np.int64)
-    return ToxicityModel(weights, *fit_curve(
-        points["step"].to_numpy() / EVIDENCE_STEPS, toxic, points["size"].to_numpy(np.int64) - toxic))
+    if not len(points):
+        return ToxicityModel(weights, 1.0, base)
+    toxic, size = points["toxic"].to_numpy(np.int64), points["size"].to_numpy(np.int64)
+    slope, intercept = fit_curve(
+        np.append(points["step"].to_numpy() / EVIDENCE_STEPS, 0.0), np.append(toxic, NEUTRAL_TEXTS * share),
+        np.append(size - toxic, NEUTRAL_TEXTS * (1 - share)))
+    return ToxicityModel(weights, slope, intercept) if slope > 0 else ToxicityModel(weights, 1.0, base)
 
 
 def with_evidence(docs: DataFrame, weights: DataFrame, text: str, output: str,

@@ -66,6 +66,20 @@ def test_large_tables_of_expressions_give_the_same_evidence(spark):
     assert rows[0] == rows[1] and len(rows[0]) == table.count()
 
 
+@pytest.mark.parametrize("toxic_texts", [1, 10])
+def test_few_toxic_labels_do_not_make_empty_texts_toxic(spark, toxic_texts):
+    table = spark.createDataFrame(labelled_texts(5, 600), LABELLED)
+    # no toxic text in the first eighth of the texts
+    toxic = table.where("toxic = 1 and doc_id < 300 and pmod(xxhash64(text), 8) <> 0").orderBy("doc_id").limit(toxic_texts)
+    model = fit_toxicity(table.where("toxic = 0 and doc_id < 300").union(toxic))
+    empty = spark.createDataFrame([(i, text, 0) for i, text in enumerate(NO_LETTERS)], LABELLED)
+    assert all(r["score"] < 0.5 for r in with_toxicity(empty, model, output="score").collect())
+    scored = with_toxicity(table.where("doc_id >= 300"), model, output="score").collect()
+    ordinary, found = ([r["score"] for r in scored if r["toxic"] == kind] for kind in (0, 1))
+    assert sum(score < 0.5 for score in ordinary) >= 0.98 * len(ordinary)
+    assert toxic_texts == 1 or np.mean(found) > 3 * np.mean(ordinary)
+
+
 @pytest.mark.parametrize("label, score", [(None, 0.0), (0, 0.0), (1, 1.0)])
 def test_toxicity_without_both_classes_is_the_share_of_labels(spark, label, score):
     table = spark.createDataFrame([(1, "some words here", label), (2, None, label)], LABELLED)
