@@ -4,7 +4,10 @@ A byte goes if it lies in a string of ``length`` bytes that also starts in a
 document with a smaller id.  Documents are cut into overlapping fragments so
 that every such string lies whole in one fragment, and each fragment goes to
 the shard named by the smallest k-gram hash inside it: all places of a string
-meet in one shard.  A shard drops fragments whose k-gram has the same text
+meet in one shard.  Of equal fragments in one stretch of the input only the
+smallest document's travel: the others are repeats from end to end, whatever
+the rest of the corpus holds, so a passage in very many documents does not fill
+its shard.  A shard drops fragments whose k-gram has the same text
 beside it in no other document, collapses equal fragments, sorts the suffixes of the rest and reads the
 repeats off the common prefixes of neighbours.  A suffix array has a bounded
 size; a k-gram with more text than that spans several arrays, which are merged
@@ -38,13 +41,14 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def cut_fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of ``length``-byte strings and smallest k-gram hash of
-    each fragment: a run of strings with the same smallest k-gram."""
-    grams = SpanHasher(data).all_of_length(GRAM_BYTES)
+def cut_fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of ``length``-byte strings, smallest k-gram hash and hash of
+    the whole text of each fragment: a run of strings with the same smallest k-gram."""
+    hasher = SpanHasher(data)
+    grams = hasher.all_of_length(GRAM_BYTES)
     smallest = sliding_minimum(grams, length - GRAM_BYTES + 1)
     if not len(smallest):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     whole = np.zeros(len(smallest) + 1, bool)
     new = np.append(True, smallest[1:] != smallest[:-1])
     whole[:-1] = True
@@ -55,7 +59,24 @@ def cut_fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     opens = whole[:-1] & (new | ~np.append(False, whole[:-2]))
     starts = np.flatnonzero(opens)
     closes = np.flatnonzero(whole[:-1] & (np.append(new[1:], True) | ~whole[1:]))
-    return starts, closes - starts + 1, smallest[starts]
+    return starts, closes - starts + 1, smallest[starts], hasher.hashes(starts, closes + length)
+
+
+def _held_earlier(same: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has a fragment with the same hash."""
+    order = np.lexsort((docs, same))
+    heads = np.flatnonzero(np.append(True, same[order][1:] != same[order][:-1]))
+    least = np.repeat(docs[order][heads], np.diff(np.append(heads, len(order))))
+    earlier = np.zeros(len(docs), bool)
+    earlier[order] = least < docs[order]
+    return earlier
+
+
+def _joined(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of the spans, those that overlap put together; they
+    come in order, and so do their ends."""
+    new = np.append(True, (rows[1:] != rows[:-1]) | (starts[1:] > ends[:-1]))
+    return starts[new], ends[np.append(new[1:], True)], rows[new]
 
 
 def _squeezed(data: bytes, codec: pa.Codec) -> bytes:
@@ -101,9 +122,20 @@ def _send_fragments(length: int, shards: int):
             ids = batch.column(0).fill_null(NO_ID).to_numpy()
             keys = batch.column(1).to_numpy()
             for begin, end, data, offsets in text_blocks(batch.column(2), SEND_BYTES):
-                starts, windows, hashes = (np.concatenate(x) for x in zip(*_cut_in_pieces(data, offsets, length)))
+                starts, windows, hashes, same = (np.concatenate(x) for x in zip(*_cut_in_pieces(data, offsets, length)))
                 if not len(starts):
                     continue
+                rows = np.searchsorted(offsets, starts, side="right") - 1
+                gone = _held_earlier(same, ids[begin:end][rows])
+                if gone.any():                    # settled here; an empty text tells them from fragments
+                    first, last, row = _joined(starts[gone], (starts + windows + length - 1)[gone], rows[gone])
+                    settled = _pack(data[:0], {
+                        "doc": ids[begin:end][row], "key": keys[begin:end][row], "start": first - offsets[row],
+                        "windows": last - first - length + 1}, codec)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(keys[begin:end].sum() % shards)], pa.int32()), *(pa.array([x], pa.binary()) for x in settled)],
+                        names=["shard", "text", *(name for name, _ in FIELDS)])
+                    starts, windows, hashes = starts[~gone], windows[~gone], hashes[~gone]
                 to = (hashes % np.uint64(shards)).astype(np.int32)
                 order = np.argsort(to, kind="stable")
                 starts, windows, to = starts[order], windows[order], to[order]
@@ -126,8 +158,8 @@ def _cut_in_pieces(data: np.ndarray, offsets: np.ndarray, length: int):
     texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [
         None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(data)])
     for begin, _, part, inner in text_blocks(texts):
-        starts, windows, hashes = cut_fragments(part, inner, length)
-        yield starts + offsets[begin], windows, hashes
+        starts, *others = cut_fragments(part, inner, length)
+        yield starts + offsets[begin], *others
 
 
 def smallest_documents(text: np.ndarray, starts: np.ndarray, windows: np.ndarray, docs: np.ndarray,
@@ -206,6 +238,10 @@ def _find_repeats(length: int):
         for batch in batches:
             for packed in zip(*batch.columns[1:]):
                 text, field = _unpack([data.as_py() for data in packed], codec)
+                if not len(text):
+                    start = field["start"].astype(np.int64)
+                    yield _spans(field["doc"], field["key"], start, start + field["windows"] + length - 1)
+                    continue
                 texts.append(text)
                 fields.append(field | _contexts(text, field["windows"].astype(np.int64) + length - 1, length))
         if not texts:
@@ -248,13 +284,17 @@ def _find_repeats(length: int):
             owner = np.searchsorted(edge, begins, side="right") - 1
             start = field["start"][part].astype(np.int64)[owner] - edge[owner]
             ids = field["doc"][part][owner]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, mask=ids == NO_ID), pa.array(field["key"][part][owner].astype(np.int64)),
-                 pa.array((start + begins).astype(np.int32)), pa.array((start + closes + length).astype(np.int32))],
-                names=["doc_id", "text_key", "start", "end"])
+            yield _spans(ids, field["key"][part][owner], start + begins, start + closes + length)
     return find
 
 
+def _spans(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, mask=ids == NO_ID), pa.array(keys.astype(np.int64)),
+         pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))],
+        names=["doc_id", "text_key", "start", "end"])
+
+
 def _contexts(text: np.ndarray, sizes: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """Place, smallest k-gram and hash of each fragment, and the hashes of each
     such k-gram with the text before or after it.

@@ -8,11 +8,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyloom.llm import simhash
 from tallyloom.llm.decontaminate import benchmark_overlap
-from tallyloom.llm.repeated_text import smallest_documents, without_repeats
+from tallyloom.llm.repeated_text import _send_fragments, _unpack, smallest_documents, without_repeats
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.suffix_array import common_prefixes, suffix_order
 from tallyloom.llm.token_counts import SETTLED, SPLIT_PATTERN, with_token_counts
@@ -77,6 +78,18 @@ def test_repeated_passages_match_brute_force(documents, seed):
     assert all((bytes(r["kept"]), r["removed_runs"]) == want[r["doc_id"], r["text"]] for r in got)
 
 
+def test_a_passage_in_very_many_documents_travels_once():
+    passage = "".join(map(chr, np.random.default_rng(2).integers(97, 123, 300)))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(5000)), pa.array(range(5000)), pa.array([passage] * 5000)], names=["doc_id", "text_key", "text"])
+    codec, sent = pa.Codec("zstd"), []
+    for part in _send_fragments(50, 8)(iter([batch])):
+        sent += [_unpack([data.as_py() for data in packed], codec) for packed in zip(*part.columns[1:])]
+    assert {int(doc) for text, field in sent if len(text) for doc in field["doc"]} == {0}
+    (settled,) = (field for text, field in sent if not len(text))
+    assert list(settled["doc"]) == list(range(1, 5000)) and set(settled["windows"]) == {251}
+
+
 def test_arrays_of_one_group_are_merged_by_binary_search():
     draw = np.random.default_rng(5)
     text = draw.integers(97, 100, 3000).astype(np.uint8)
