@@ -27,7 +27,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MOST_LABELS = 1_000_000          # labelled documents used at most; all of them below that
 MIXTURE_LEVELS = ["domain", "lang", "source"]
 MIXTURE_WEIGHTS = {"domain": {"crawl": 1.0, "collected": 3.0}, "lang": {"en": 3.0}}
-MIXTURE_SHARE = 0.5              # words of the mixture, as a share of the words there are
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,10 +93,10 @@ def with_domain(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as a mixture with set shares, half the size of the input."""
+    """``docs`` as a mixture with set shares, of as many words as there are."""
     docs = with_domain(docs)
     words = docs.agg(F.sum(token_estimate())).first()[0] or 0
-    return mixed_epochs(docs, MIXTURE_LEVELS, MIXTURE_WEIGHTS, int(words * MIXTURE_SHARE))
+    return mixed_epochs(docs, MIXTURE_LEVELS, MIXTURE_WEIGHTS, words)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

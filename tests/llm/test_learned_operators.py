@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyloom.llm.jobs import mixed_documents
 from tallyloom.llm.language_id import build_filters, fit_languages, with_language, _places
 from tallyloom.llm.mixing import leaf_budgets, mixed_epochs
 from tallyloom.llm.toxicity import fit_toxicity, with_evidence, with_toxicity
@@ -144,3 +145,10 @@ def test_mixture_repeats_small_sources_and_cuts_large_ones(documents):
     assert [(r["doc_id"], r["epoch"]) for r in rows if r["source"] is None] == [(200, 1)]
     assert sorted(rows, key=str) == sorted(mixed_epochs(docs.repartition(7), ["source"], {}, 300).collect(), key=str)
     assert mixed_epochs(docs.where("false"), ["source"], {}, 300).count() == 0
+
+
+def test_mixture_has_as_many_words_as_its_input(documents):
+    docs = (documents([(i, f"w{i} " * 10) for i in range(100)], source="src0")
+            .union(documents([(100 + i, f"v{i} " * 10) for i in range(100)], source="src1")))
+    got = Counter(r["domain"] for r in mixed_documents(docs).collect())
+    assert got == {"crawl": 50, "collected": 150}           # one to three, 200 texts of ten words
