@@ -118,10 +118,10 @@ SELECT count(*)::BIGINT AS pairs, sum(trunc(total_delay)::BIGINT)::BIGINT AS del
          AS average_delay
 FROM pairs"""
 
-COMPLETED_FLIGHT_LEGS = f"WITH {_legs(200706, 200805)} SELECT * FROM legs"
+COMPLETED_FLIGHT_LEGS = f"WITH {_legs(200706, 200805)} SELECT {', '.join(_LEG_FIELDS)} FROM legs"
 
 FLIGHTS_ON_ROUTE = f"""WITH {_legs(200706, 200805)}
-SELECT *, origin = 'ORD' AS from_origin, dest = 'JFK' AS to_dest
+SELECT {', '.join(_LEG_FIELDS)}, origin = 'ORD' AS from_origin, dest = 'JFK' AS to_dest
 FROM legs WHERE origin = 'ORD' OR dest = 'JFK'"""
 
 # Rows valid for the 2008 monthly jobs.
