@@ -12,20 +12,26 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.chat_format import render_chats
 from tallyloom.llm.decontaminate import benchmark_overlap
+from tallyloom.llm.importance import importance_sample
 from tallyloom.llm.language_id import fit_languages, with_language
 from tallyloom.llm.mixing import mixed_epochs, token_estimate
+from tallyloom.llm.personal_data import with_personal_data
 from tallyloom.llm.repeated_text import without_repeats
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.token_counts import with_token_counts
 from tallyloom.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from tallyloom.llm.vector_search import top_inner_products
 from tallyloom.llm.warc import read_warc, with_revisits, write_warc
+from tallyloom.llm.whitening import whitened_vectors
 from tallyloom.session import new_work_dir
 
 TOKEN_LIMIT = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MOST_LABELS = 1_000_000          # labelled documents used at most; all of them below that
 MIXTURE_LEVELS = ["domain", "lang", "source"]
+SAMPLE_PERCENT = 10
+SAMPLE_SEED = 2024
+CERTAIN_KINDS = ["email", "ip", "card", "phone"]     # personal data that needs no words nearby
 MIXTURE_WEIGHTS = {"domain": {"crawl": 1.0, "collected": 3.0}, "lang": {"en": 3.0}}
 
 
@@ -47,12 +53,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("removed_runs").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 best inner products of every twentieth vector, on a grid of 1/64."""
+def grid_vectors(spark: SparkSession, folder: str, steps: int) -> DataFrame:
+    """Embeddings rounded down to whole numbers of 1/``steps``; those with a
+    null or non-finite component are left out."""
     vectors = _table(spark, folder, "embeddings").where(
         "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))")
-    grid = F.transform("embedding", lambda x: F.floor(F.lit(64.0) * x.cast("double")))
-    return top_inner_products(vectors.select("vec_id", grid.alias("vector")), F.col("vec_id") % 20 == 0, 20)
+    grid = F.transform("embedding", lambda x: F.floor(F.lit(float(steps)) * x.cast("double")))
+    return vectors.select("vec_id", grid.alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector, on a grid of 1/64."""
+    return top_inner_products(grid_vectors(spark, folder, 64), F.col("vec_id") % 20 == 0, 20)
 
 
 def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,3 +155,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out()))
     return with_language(docs.select("doc_id", "text"), model, score="score").select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest components of each embedding, on a grid of 1/256."""
+    return whitened_vectors(grid_vectors(spark, folder, 256))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to use the benchmark's words, and what all weigh."""
+    sample = importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
+                               SAMPLE_PERCENT, most_words=1, seed=SAMPLE_SEED)
+    return sample.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names people's addresses, numbers and accounts."""
+    found = with_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s["kind"].isin(CERTAIN_KINDS))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, CERTAIN_KINDS), F.sha2(places(certain), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
