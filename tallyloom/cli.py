@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans import flights, forum, records, text, weather
+from tallyloom.plans import flights, forum, records, text, threads, weather
 from tallyloom.session import path_kind
 from tallyloom.sources.sinks import write_delimited, write_lines
 from tallyloom.streaming import jobs as streaming
@@ -86,6 +86,10 @@ JOBS: dict[str, Callable] = {
     "flights_by_airline_sorted": _write(flights.flights_by_airline_sorted,
                                         flights.write_flights_by_airline),
     "airline_monthly_delay_by_year": _write(flights.airline_monthly_delay_by_year, _tab_text),
+    "missed_connections_by_hub": _write(flights.missed_connections_by_hub, _tab_text),
+    "route_reliability_report": _write(flights.route_reliability_report, _tab_text),
+    "question_threads": _write(threads.question_threads, _parquet),
+    "answer_authority_rank": _write(threads.answer_authority_rank, _tab_text),
     "ingest_user_rows": _write(forum.ingest_user_rows, _parquet),
     "ingest_comment_rows": _write(forum.ingest_comment_rows, _parquet),
     "ingest_post_rows": _write(forum.ingest_post_rows, _parquet),

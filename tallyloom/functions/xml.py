@@ -8,6 +8,8 @@ runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,26 +56,29 @@ def attribute_map(line="line") -> Column:
             .otherwise(F.map_from_entries(first_only)))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed and written into the plan once
+    however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _character(code: Column) -> Column:
+    """The character of a code point, or null if there is none."""
+    valid_code = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    # The decoder would take U+FEFF for a byte-order mark and drop it.
+    return F.when(code == 0xFEFF, F.lit("\ufeff")).when(
+        valid_code, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+
+
 def _decode_reference(ref: Column) -> Column:
     """Character for one entity name or numeric reference (without & and ;)."""
-    is_hex = ref.startswith("#x") | ref.startswith("#X")
     # Leading zeros mean nothing; beyond them the last code point has 6
     # hexadecimal or 7 decimal digits.
-    digits = F.regexp_extract(ref, "^#[xX]?0*([0-9a-fA-F]*)$", 1)
-    code_hex = F.when(is_hex, F.when(F.length(digits) <= 6, digits)).otherwise(
-        F.when(F.length(digits) <= 7, F.conv(digits, 10, 16)))
-    code = F.conv(code_hex, 16, 10).try_cast("long")
-    valid_code = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    from_code = F.when(valid_code, F.decode(
-        F.unhex(F.lpad(F.upper(F.conv(code_hex, 16, 16)), 8, "0")), "UTF-32"))
-    return (F.when(ref == "lt", F.lit("<"))
-            .when(ref == "gt", F.lit(">"))
-            .when(ref == "amp", F.lit("&"))
-            .when(ref == "quot", F.lit('"'))
-            .when(ref == "apos", F.lit("'"))
-            # The decoder would take it for a byte-order mark and drop it.
-            .when(code == 0xFEFF, F.lit("\ufeff"))
-            .otherwise(from_code))
+    hexadecimal = F.regexp_extract(ref, "^#[xX]0*([0-9a-fA-F]{1,6})$", 1)
+    decimal = F.regexp_extract(ref, "^#0*([0-9]{1,7})$", 1)
+    code = F.coalesce(F.conv(F.nullif(hexadecimal, F.lit("")), 16, 10), F.nullif(decimal, F.lit("")))
+    names = F.create_map(*[F.lit(text) for entity, char in _NAMED_ENTITIES for text in (entity[1:-1], char)])
+    return F.coalesce(F.try_element_at(names, ref), _bound(code.cast("long"), _character))
 
 
 # An entity at the start of the text that followed an '&'.
@@ -107,11 +112,9 @@ def _general_unescape(c: Column) -> Column:
     pieces = F.split(c, "&", -1)
 
     def decode_piece(piece: Column) -> Column:
-        ref = F.regexp_extract(piece, _ENTITY_HEAD, 1)
-        decoded = _decode_reference(ref)
-        rest = F.substring(piece, F.length(ref) + 2, 1 << 30)
-        return F.when((ref != "") & decoded.isNotNull(), F.concat(decoded, rest)) \
-            .otherwise(F.concat(F.lit("&"), piece))
+        return _bound(F.regexp_extract(piece, _ENTITY_HEAD, 1), lambda ref: F.coalesce(
+            F.concat(_decode_reference(ref), F.substring(piece, F.length(ref) + 2, F.lit(1 << 30))),
+            F.concat(F.lit("&"), piece)))
 
     tail = F.transform(F.slice(pieces, 2, F.size(pieces)), decode_piece)
     return F.concat(F.get(pieces, 0), F.array_join(tail, ""))

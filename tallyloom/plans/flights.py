@@ -21,6 +21,7 @@ from tallyloom.operators.aggregates import (
 from tallyloom.operators.filters import filter_completed, filter_month_range, filter_route, in_month_range
 from tallyloom.operators.joins import (
     connection_delay_totals, connection_truncated_totals, two_leg_join, upper_airports)
+from tallyloom.operators.ordered_pairs import ordered_pair_counts
 from tallyloom.session import materialized
 from tallyloom.sources import read_table
 from tallyloom.sources.flights import (
@@ -29,7 +30,8 @@ from tallyloom.sources.flights import (
 from tallyloom.sources.sinks import (
     delimited_line, write_delimited, write_grouped_sorted, write_routed_sorted,
     write_single_row)
-from tallyloom.functions.parsing import parse_double, parse_int, parse_long, parse_truncated_int
+from tallyloom.functions.parsing import (
+    parse_double, parse_int, parse_iso_date, parse_long, parse_truncated_int)
 
 # Default period and route of the connection jobs.
 ORIGIN, DEST = "ORD", "JFK"
@@ -180,6 +182,63 @@ def connections_integer_average(spark: SparkSession, base_dir: str) -> DataFrame
     return truncated_summary(totals, "integer")
 
 
+def scheduled_flights(raw: DataFrame) -> DataFrame:
+    """Flights whose date, schedule and flags can be read, with upper-cased
+    airports.  Actual times are null unless the flight ran to its destination."""
+    cancelled, diverted = parse_truncated_int("cancelled"), parse_truncated_int("diverted")
+    ran = (cancelled != 1) & (diverted != 1)
+    typed = raw.select(
+        parse_iso_date("flight_date").alias("flight_date"), F.upper("origin").alias("origin"), F.upper("dest").alias("dest"),
+        parse_int("crs_dep_time").alias("planned_dep"), parse_int("crs_arr_time").alias("planned_arr"),
+        ran.alias("ran"), F.when(ran, parse_long("dep_time")).alias("dep_time"), F.when(ran, parse_long("arr_time")).alias("arr_time"))
+    return typed.dropna(subset=["flight_date", "origin", "dest", "planned_dep", "planned_arr", "ran"]).drop("ran")
+
+
+def missed_connections_by_hub(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year and connecting airport: same-day connections the schedule
+    offered, and how many of them broke.
+
+    A connection leads from one airport over the hub to another one.  All pairs
+    of flights at the hub are counted, then those that lead back to where they
+    came from are taken off; neither count forms the pairs.
+    """
+    flights = materialized(spark, scheduled_flights(raw_flights(spark, base_dir)))
+
+    def side(hub: str, other: str, planned: str, actual: str) -> DataFrame:
+        return flights.select(
+            "flight_date", F.col(hub).alias("hub"), F.explode(F.array(F.lit(None), other)).alias("other"),
+            F.col(planned).alias("planned"), F.col(actual).alias("actual"), F.lit(1).alias("n"))
+
+    arrivals = side("dest", "origin", "planned_arr", "arr_time")
+    departures = side("origin", "dest", "planned_dep", "dep_time")
+    keys = ["flight_date", "hub", "other"]
+    offered = ordered_pair_counts(arrivals, departures, keys, ["planned"]).withColumn("held", F.lit(False))
+    held = ordered_pair_counts(arrivals, departures, keys, ["planned", "actual"]).withColumn("held", F.lit(True))
+    pairs = F.when(F.col("other").isNull(), F.col("pairs")).otherwise(-F.col("pairs"))
+    totals = (offered.unionByName(held).groupBy(F.year("flight_date").alias("year"), "hub")
+              .agg(F.sum(F.when(~F.col("held"), pairs)).alias("planned"),
+                   F.coalesce(F.sum(F.when(F.col("held"), pairs)), F.lit(0)).alias("kept")))
+    missed = F.col("planned") - F.col("kept")
+    return totals.where("planned > 0").select("year", "hub", "planned", missed.alias("missed"),
+                                              (missed / F.col("planned")).alias("missed_share"))
+
+
+def route_reliability_report(spark: SparkSession, base_dir: str, late_from: int = 15) -> DataFrame:
+    """Per year and route: flights, how many were cancelled, diverted,
+    completed or late, and the mean delay and minutes by cause of those completed."""
+    causes = ("carrier", "weather", "nas", "security", "late_aircraft")
+    columns = ("year", "month", "flight_date", "origin", "dest", "cancelled", "diverted", "arr_delay_minutes",
+               *[f"{cause}_delay" for cause in causes])
+    flights = upper_airports(with_keys(typed_flights(raw_flights(spark, base_dir), columns)))
+    completed = is_completed()
+    minutes = [F.coalesce(F.sum(F.when(completed, F.col(f"{cause}_delay"))), F.lit(0)).alias(f"{cause}_minutes") for cause in causes]
+    return flights.groupBy("year", "origin", "dest").agg(
+        F.count("*").alias("flights"), F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+        F.count_if(F.col("diverted") == 1).alias("diverted"), F.count_if(completed).alias("completed"),
+        F.count_if(completed & (F.col("arr_delay_minutes") >= late_from)).alias("late"),
+        F.avg(F.when(completed, F.col("arr_delay_minutes"))).alias("mean_delay"), *minutes)
+
+
 def _leg_text(prefix: str):
     return delimited_line([F.col(f"{prefix}_{c}") for c in LEG_COLUMNS], ",")
 
@@ -276,12 +335,16 @@ def write_flight_quarantine(spark: SparkSession, base_dir: str, out_dir: str) ->
     flight_record_quarantine(spark, base_dir).write.mode("errorifexists").parquet(out_dir)
 
 
+def with_keys(typed: DataFrame) -> DataFrame:
+    """Typed flights whose year, month and date were readable (header rows are not)."""
+    return typed.where(F.col("year").isNotNull() & F.col("month").isNotNull()
+                       & F.col("flight_date").isNotNull())
+
+
 def keyed_flight_records(raw: DataFrame) -> DataFrame:
     """Raw text flights typed to the declared schema; rows whose year, month
     or date do not parse (header rows among them) are dropped."""
-    typed = typed_flights(raw)
-    return typed.where(F.col("year").isNotNull() & F.col("month").isNotNull()
-                       & F.col("flight_date").isNotNull())
+    return with_keys(typed_flights(raw))
 
 
 def ingest_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -201,3 +201,41 @@ FROM (
     AND TRY_CAST(arr_delay_minutes AS DOUBLE) IS NOT NULL)
 WHERE month BETWEEN 1 AND 12
 GROUP BY airline_id, year, month"""
+
+MISSED_CONNECTIONS_BY_HUB = f"""WITH planned AS (
+  SELECT {_DATE.format(c='flight_date')} AS flight_date, upper(origin) AS origin, upper(dest) AS dest,
+         {_int('crs_dep_time')} AS crs_dep, {_int('crs_arr_time')} AS crs_arr,
+         {_int('dep_time', 'BIGINT')} AS dep_time, {_int('arr_time', 'BIGINT')} AS arr_time,
+         {_FLAG.format(c='cancelled')} AS cancelled, {_FLAG.format(c='diverted')} AS diverted
+  FROM flights),
+legs AS (SELECT *, cancelled <> 1 AND diverted <> 1 AS ran FROM planned
+         WHERE flight_date IS NOT NULL AND crs_dep IS NOT NULL AND crs_arr IS NOT NULL
+           AND cancelled IS NOT NULL AND diverted IS NOT NULL),
+pairs AS (
+  SELECT year(a.flight_date)::INTEGER AS year, a.dest AS hub,
+         coalesce(a.ran AND b.ran AND a.arr_time < b.dep_time, FALSE) AS held
+  FROM legs a JOIN legs b ON a.flight_date = b.flight_date AND a.dest = b.origin
+   AND a.origin <> b.dest AND a.crs_arr < b.crs_dep)
+SELECT year, hub, count(*)::BIGINT AS planned, count(*) FILTER (NOT held)::BIGINT AS missed,
+       count(*) FILTER (NOT held) / count(*)::DOUBLE AS missed_share
+FROM pairs GROUP BY 1, 2"""
+
+ROUTE_RELIABILITY_REPORT = f"""WITH typed AS (
+  SELECT {_int('year')} AS year, upper(origin) AS origin, upper(dest) AS dest,
+         {_FLAG.format(c='cancelled')} AS c, {_FLAG.format(c='diverted')} AS d,
+         TRY_CAST(arr_delay_minutes AS DOUBLE) AS delay,
+         TRY_CAST(carrier_delay AS DOUBLE) AS carrier, TRY_CAST(weather_delay AS DOUBLE) AS weather,
+         {_int('nas_delay', 'BIGINT')} AS nas, {_int('security_delay', 'BIGINT')} AS security,
+         {_int('late_aircraft_delay', 'BIGINT')} AS late_aircraft
+  FROM flights
+  WHERE {_int('year')} IS NOT NULL AND {_int('month')} IS NOT NULL AND {_DATE.format(c='flight_date')} IS NOT NULL),
+flagged AS (SELECT *, coalesce(c <> 1 AND d <> 1, FALSE) AS done FROM typed)
+SELECT year, origin, dest, count(*)::BIGINT AS flights, count(*) FILTER (c = 1)::BIGINT AS cancelled,
+       count(*) FILTER (d = 1)::BIGINT AS diverted, count(*) FILTER (done)::BIGINT AS completed,
+       count(*) FILTER (done AND delay >= 15)::BIGINT AS late, avg(delay) FILTER (done) AS mean_delay,
+       coalesce(sum(carrier) FILTER (done), 0)::DOUBLE AS carrier_minutes,
+       coalesce(sum(weather) FILTER (done), 0)::DOUBLE AS weather_minutes,
+       coalesce(sum(nas) FILTER (done), 0)::BIGINT AS nas_minutes,
+       coalesce(sum(security) FILTER (done), 0)::BIGINT AS security_minutes,
+       coalesce(sum(late_aircraft) FILTER (done), 0)::BIGINT AS late_aircraft_minutes
+FROM flagged GROUP BY 1, 2, 3"""

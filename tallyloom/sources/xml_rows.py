@@ -8,12 +8,12 @@ ingest tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.parsing import parse_int, parse_iso_timestamp, parse_long
 from tallyloom.functions.xml import (
-    attribute_map, bracketed_items, is_row_line, xml_unescape)
+    attribute, attribute_map, bracketed_items, is_row_line, xml_unescape)
 
 # Attributes of each dump: attribute name, column name and type.  "tags"
 # is a decoded '<a><b>' list turned into array<string>.
@@ -56,24 +56,23 @@ def row_lines(dump: DataFrame, line: str = "line") -> DataFrame:
     return dump.where(is_row_line(line))
 
 
-def _typed(value: Column, kind: str) -> Column:
-    if kind == "long":
-        return parse_long(value)
-    if kind == "int":
-        return parse_int(value)
-    if kind == "timestamp":
-        return parse_iso_timestamp(value)
-    if kind == "tags":
-        return bracketed_items(xml_unescape(value))
-    return xml_unescape(value)
+_PARSERS = {"long": parse_long, "int": parse_int, "timestamp": parse_iso_timestamp,
+            "tags": bracketed_items, "string": lambda text: text}
+
+
+def latest_exports(rows: DataFrame, line: str = "line") -> DataFrame:
+    """One line for each ``Id`` of a dump: of several, as left by repeated
+    exports, the greatest text.  Lines without a readable Id are left out."""
+    keyed = rows.select(parse_long(xml_unescape(attribute(line, "Id"))).alias("__id"), line)
+    return keyed.where("__id is not null").groupBy("__id").agg(F.max(line).alias(line)).select(line)
 
 
 def typed_rows(rows: DataFrame, fields, line: str = "line") -> DataFrame:
     """Decoded, typed columns for every data line (absent attributes null).
 
-    The attribute map is built once per line; each field is then a map
-    lookup, an entity decode and a lenient cast.
+    The attribute map is built once per line.  Each value is decoded once and
+    then parsed, so ``&#49;2`` is the number 12.
     """
     attrs = rows.select(attribute_map(line).alias("__attrs"))
-    return attrs.select(*[_typed(F.col("__attrs")[attr], kind).alias(col)
+    return attrs.select(*[_PARSERS[kind](xml_unescape(F.col("__attrs")[attr])).alias(col)
                           for attr, col, kind in fields])

@@ -13,6 +13,7 @@ from tallyloom.functions.parsing import parse_double, parse_iso_timestamp, parse
 from tallyloom.functions.xml import attribute, xml_unescape
 from tallyloom.plans import flights, forum
 from tallyloom.sources.flights import FLIGHT_COLUMNS
+from tallyloom.sources.xml_rows import USER_FIELDS, typed_rows
 from tallyloom.streaming import jobs as streaming
 
 
@@ -63,6 +64,14 @@ def test_fractions_of_any_length_are_cut_to_microseconds(spark):
     assert got == ["2010-01-02 03:04:05.123456", "2010-01-02 03:04:05.5", None]
 
 
+def test_encoded_numbers_and_dates_are_read(spark):
+    line = '<row Id="&#49;2" Reputation="&#x2D;7" Views="1&#32;" CreationDate="2010-01-02&#84;03:04:05" DisplayName="&amp;#49;" />'
+    users = typed_rows(spark.createDataFrame([(line,)], "line string"), USER_FIELDS)
+    row = users.withColumn("creation_date", F.col("creation_date").cast("string")).first()
+    assert (row["id"], row["reputation"], row["views"], row["display_name"], row["creation_date"]) == (
+        12, -7, 1, "&#49;", "2010-01-02 03:04:05")
+
+
 def test_only_decimal_text_is_a_number(spark):
     values = ["NaN", "Infinity", "5d", "0x1p3", "1e999", "", None, " -07.50 ", ".5", "1e2", "3."]
     assert column(spark, values, parse_double) == [None] * 7 + [-7.5, 0.5, 100.0, 3.0]

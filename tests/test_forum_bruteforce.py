@@ -32,15 +32,15 @@ def python_attrs(line):
 def python_value(value, kind):
     if value is None:
         return None
+    value = _python_unescape(value)
     if kind in ("int", "long"):
         return int(value) if re.fullmatch(r"\s*[+-]?\d+\s*", value) else None
     if kind == "timestamp":
         ok = re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?", value)
         return dt.datetime.fromisoformat(value[:26]).isoformat() if ok else None
-    decoded = _python_unescape(value)
     if kind == "tags":
-        return tuple(re.findall(r"<([^<>]*)>", decoded))
-    return decoded
+        return tuple(re.findall(r"<([^<>]*)>", value))
+    return value
 
 
 def spark_value(v):
