@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans import flights, forum, records, text, threads, weather
 from tallyloom.session import path_kind
+from tallyloom.sources.sequence import RECORD_TYPES
 from tallyloom.sources.sinks import write_delimited, write_lines
 from tallyloom.streaming import jobs as streaming
 
@@ -58,6 +59,13 @@ def _merge_users(spark, tables, out):
     _parquet(forum.merge_user_snapshots(current, lines), os.path.join(out, "next"))
 
 
+def _sort_record_file(spark, source, out, key_type="binary", value_type="binary", outputs=records.OUTPUTS):
+    records.sort_record_file(spark, source, out, key_type, value_type, outputs)
+
+
+_sort_record_file.settings = ("key_type", "value_type", "outputs")
+
+
 def _write(builder: Callable, writer: Callable, *settings: str) -> Callable:
     """A job whose builder also takes the named command-line ``settings``."""
     def run(spark: SparkSession, tables: str, out: str, **given):
@@ -115,6 +123,8 @@ JOBS: dict[str, Callable] = {
     "comment_activity_by_month": _write(forum.comment_activity_by_month, _tab_text),
     "word_count": _write(text.word_count, text.write_word_counts),
     "word_count_m_to_q": _write(text.word_count_m_to_q, text.write_bucketed_word_counts),
+    # <tables> is here a folder that holds folders of text files
+    "text_file_word_index": lambda s, t, o: _parquet(text.text_file_word_index(s, os.path.join(t, "*")), o),
     "top_words": _write(text.top_words, _tab_text),
     "grep_lines": _write(text.grep_lines, write_lines, "pattern"),
     "sample_lines": _write(text.sample_lines, write_lines, "percent", "seed"),
@@ -130,6 +140,8 @@ JOBS: dict[str, Callable] = {
     "total_sort_records": _write(records.total_sort_outputs, records.write_records),
     "sort_records_within_partitions": _write(records.partitioned_sort_outputs,
                                              records.write_records),
+    # <tables> is here a folder of SequenceFiles
+    "sort_record_file": _sort_record_file,
 }
 
 
@@ -161,7 +173,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--pattern", help="regular expression a whole line must match (grep_lines)")
     parser.add_argument("--percent", type=float, help="share of lines to keep (sample_lines, sample_lines_keyed)")
     parser.add_argument("--seed", type=int, help="seed of a sampling or shuffling job")
-    parser.add_argument("--outputs", type=int, help="number of output folders of a shuffling job")
+    parser.add_argument("--outputs", type=int, help="number of output folders of a shuffling job or sort_record_file")
+    parser.add_argument("--key-type", help="type of the keys (sort_record_file): " + ", ".join(RECORD_TYPES))
+    parser.add_argument("--value-type", help="type of the values (sort_record_file)")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
     names = sorted({**JOBS, **STREAMING_JOBS})
@@ -171,11 +185,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in names or not args.tables or not args.out:
         parser.error(f"give a job ({', '.join(names)}), a table folder and an output folder")
     run = JOBS.get(args.job) or STREAMING_JOBS[args.job]
-    given = {name: value for name in ("pattern", "percent", "seed", "outputs")
+    given = {name: value for name in ("pattern", "percent", "seed", "outputs", "key_type", "value_type")
              if (value := getattr(args, name)) is not None}
     unknown = set(given) - set(getattr(run, "settings", ()))
     if unknown:
-        parser.error(f"{args.job} takes no --{', --'.join(sorted(unknown))}")
+        parser.error(f"{args.job} takes no --{', --'.join(sorted(unknown)).replace('_', '-')}")
     from tallyloom.session import build_session
     spark = build_session(app_name=f"tallyloom-{args.job}")
     result = run(spark, args.tables, args.out, **given)

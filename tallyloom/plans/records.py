@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ordering import sort_partitioned, sort_total_outputs
 from tallyloom.session import new_work_dir
 from tallyloom.sources import read_table
-from tallyloom.sources.sequence import read_sequence, write_sequence
+from tallyloom.sources.sequence import read_sequence, write_sequence, write_sequence_outputs
 
 OUTPUTS = 10
 
@@ -78,3 +78,20 @@ def sort_records_file_roundtrip(spark: SparkSession, base_dir: str,
     target = folder or os.path.join(new_work_dir(spark, "records"), "sequence")
     write_sequence(sort_records(spark, base_dir), target)
     return read_sequence(spark, target)
+
+
+def sort_record_file(spark: SparkSession, source: str, target: str, key_type: str = "binary",
+                     value_type: str = "binary", outputs: int = OUTPUTS, partitions: int | None = None) -> DataFrame:
+    """Sort key/value record files by key into ``outputs`` folders below
+    ``target``, and return the sorted records as read from there.
+
+    Types are those of :data:`tallyloom.sources.sequence.RECORD_TYPES`; numbers
+    order as numbers, and the files written hold the types of those read.  The
+    number of tasks (the session's shuffle partitions unless given) may be far
+    larger than ``outputs``, and copies of one key are split over tasks.
+    """
+    tasks = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    records = read_sequence(spark, source, key_type, value_type).withColumn("__spread", F.monotonically_increasing_id())
+    ordered = sort_total_outputs(records, ["key"], outputs, tasks, spread=F.col("__spread"))
+    write_sequence_outputs(ordered, target, outputs)
+    return read_sequence(spark, os.path.join(target, "output=*"), key_type, value_type)

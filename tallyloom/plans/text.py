@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import tokens
 from tallyloom.operators.aggregates import (
     approx_distinct, heavy_hitters, tokenize, top_words as top_k_words, word_count as count_words,
     word_count_by_initial)
 from tallyloom.operators.filters import grep, sample_keyed, sample_percent
 from tallyloom.sources import read_table
 from tallyloom.sources.sinks import delimited_line, write_delimited, write_routed_sorted
+from tallyloom.sources.text import read_folder_lines
 
 # Pattern used by the line filter jobs unless another is given: a capital
 # letter first and sentence punctuation last.
@@ -90,3 +92,16 @@ def heavy_hitter_words_approx(spark: SparkSession, base_dir: str,
     tokens per task), which is within any approximation allowance.
     """
     return heavy_hitters(count_words(corpus(spark, base_dir)), share)
+
+
+def text_file_word_index(spark: SparkSession, paths) -> DataFrame:
+    """Inverted index of folders of text files, plain or compressed.
+
+    One row per token: its ``count`` over all files, and ``postings``, the
+    folders that hold it in order of name with its count in each.  Counts are
+    taken per folder first, so a list is never longer than there are folders.
+    """
+    words = read_folder_lines(spark, paths).select("folder", F.explode(tokens("line")).alias("word"))
+    per_folder = words.groupBy("word", "folder").agg(F.count("*").alias("count"))
+    postings = F.array_sort(F.collect_list(F.struct("folder", "count")))
+    return per_folder.groupBy("word").agg(F.sum("count").alias("count"), postings.alias("postings"))

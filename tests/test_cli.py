@@ -10,7 +10,7 @@ from tallyloom import cli
 
 
 # Jobs whose input is not the folder of Parquet tables; tested on their own.
-OWN_INPUT = {"ingest_flight_csv"}
+OWN_INPUT = {"ingest_flight_csv", "sort_record_file", "text_file_word_index"}
 
 
 @pytest.mark.parametrize("job", sorted(set({**cli.JOBS, **cli.STREAMING_JOBS}) - OWN_INPUT))
