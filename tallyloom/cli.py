@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans import flights, forum, records, text, threads, weather
+from tallyloom.plans import flights, forecast, forum, records, text, threads, weather
 from tallyloom.session import path_kind
 from tallyloom.sources.sequence import RECORD_TYPES
 from tallyloom.sources.sinks import write_delimited, write_lines
@@ -96,6 +96,7 @@ JOBS: dict[str, Callable] = {
     "airline_monthly_delay_by_year": _write(flights.airline_monthly_delay_by_year, _tab_text),
     "missed_connections_by_hub": _write(flights.missed_connections_by_hub, _tab_text),
     "route_reliability_report": _write(flights.route_reliability_report, _tab_text),
+    "arrival_delay_forecast": _write(forecast.arrival_delay_forecast, _parquet),
     "question_threads": _write(threads.question_threads, _parquet),
     "answer_authority_rank": _write(threads.answer_authority_rank, _tab_text),
     "ingest_user_rows": _write(forum.ingest_user_rows, _parquet),
