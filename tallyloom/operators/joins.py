@@ -4,13 +4,12 @@ Design notes for large inputs:
 
 * Null keys are removed before every join (they never match, and outer
   joins must not report them either).
-* Outer and symmetric anti joins are assembled from an inner join and
-  anti joins.  Anti joins only test existence, so their other side is
-  reduced to distinct keys first (a partial aggregate before the shuffle)
-  and a hot key can no longer pile its copies into one task.  The inner
-  join is the only part that multiplies rows, and adaptive execution can
-  split its skewed partitions on either side, whereas in a native left
-  (right) outer join it may split only the left (right) side.
+* The right side of an outer join is the large one (comments of a user).  A
+  native right join keeps all of its rows, and adaptive execution can split
+  a hot key on that side; it cannot in a native left or full join.  Those are
+  assembled from an inner or right join and an anti join for the left side's
+  unmatched rows.  Anti joins only test existence, so their other side is
+  reduced to distinct keys first (a partial aggregate before the shuffle).
 * Nothing is broadcast by hint: adaptive execution turns a join into a
   broadcast join only when the measured size of one side is under
   ``spark.sql.autoBroadcastJoinThreshold``.
@@ -55,20 +54,15 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         raise ValueError(f"unknown join type {how!r}; expected one of {JOIN_TYPES}")
     lf, rf, lk, rk = _key_frames(left, right, left_key, right_key)
     out_cols = [lf[c] for c in left.columns] + [rf[c] for c in right.columns]
-    matched = lf.join(rf, lf[lk] == rf[rk], "inner").select(*out_cols)
-    if kind == "inner":
-        return matched
+    if kind in ("inner", "right"):
+        return lf.join(rf, lf[lk] == rf[rk], kind).select(*out_cols)
     null_right = [F.lit(None).cast(rf.schema[c].dataType).alias(c) for c in right.columns]
-    null_left = [F.lit(None).cast(lf.schema[c].dataType).alias(c) for c in left.columns]
-    parts = [] if kind == "anti" else [matched]
-    if kind in ("left", "full", "anti"):
-        parts.append(_anti(lf, lk, rf, rk).select(*[F.col(c) for c in left.columns], *null_right))
-    if kind in ("right", "full", "anti"):
-        parts.append(_anti(rf, rk, lf, lk).select(*null_left, *[F.col(c) for c in right.columns]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    left_only = _anti(lf, lk, rf, rk).select(*[F.col(c) for c in left.columns], *null_right)
+    if kind == "anti":
+        null_left = [F.lit(None).cast(lf.schema[c].dataType).alias(c) for c in left.columns]
+        return left_only.unionByName(_anti(rf, rk, lf, lk).select(*null_left, *[F.col(c) for c in right.columns]))
+    matched = lf.join(rf, lf[lk] == rf[rk], "inner" if kind == "left" else "right").select(*out_cols)
+    return matched.unionByName(left_only)
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: list) -> DataFrame:

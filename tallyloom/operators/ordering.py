@@ -5,16 +5,21 @@ never funnels through one task; top-k keeps k rows per partition and
 merges them; per-group "first row" uses a window that Spark limits to one
 row per group before the shuffle where it can.  Jobs with a fixed number of
 output folders carry an ``output`` column rather than using that many
-tasks, so the task count follows the data; a random permutation hashes on
-its uniform random key and needs no sampled split points.
+tasks, so the task count follows the data; a random permutation deals rows out
+by ranges of its uniform random key and needs no sampled split points.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import as_col
+from tallyloom.session import estimated_bytes
+
+TASK_BYTES = 128 << 20
 
 
 def hash_output(keys: list, n: int) -> Column:
@@ -125,13 +130,15 @@ def top_k(df: DataFrame, k: int, keys: list) -> DataFrame:
 def top_k_distinct(df: DataFrame, score: str, k: int, pick: list) -> DataFrame:
     """One row for each of the ``k`` highest distinct ``score`` values.
 
-    Rows sharing a score collapse to the one greatest by ``pick``.  The
-    per-score reduction is a ``max_by`` aggregate (partial on every task),
-    and the final order and limit keep only k rows per partition.
-    Adds ``rank`` 1..k, 1 for the highest score.
+    Rows sharing a score collapse to the one greatest by ``pick``.  The highest
+    scores are found first, from the scores alone; only rows that have one of
+    these ``k`` are then read whole and compared.  Adds ``rank`` 1..k, 1 for the
+    highest score.
     """
+    scored = df.where(F.col(score).isNotNull())
+    highest = scored.select(F.col(score).alias("__score")).distinct().orderBy(F.desc("__score")).limit(k)
     row = F.struct(*[F.col(c) for c in df.columns if c != score])
-    best = (df.where(F.col(score).isNotNull())
+    best = (scored.join(F.broadcast(highest), F.col(score) == F.col("__score"), "left_semi")
             .groupBy(score).agg(F.max_by(row, F.struct(*[as_col(p) for p in pick])).alias("__r"))
             .select(score, "__r.*"))
     return top_k(best, k, [-F.col(score)])
@@ -141,22 +148,20 @@ def shuffle_rows(df: DataFrame, seed: int = 0, outputs: int | None = None,
                  partitions: int | None = None) -> DataFrame:
     """A random permutation of all rows.
 
-    Each row draws a seeded random key; rows are hashed on it over
-    ``partitions`` tasks (Spark's choice when None) and sorted by it inside
-    each partition.  Copies of one row draw different keys, so even a
-    heavily repeated row spreads over all partitions.  The key is uniform by
-    construction, so hashing balances tasks as well as range partitioning
-    would, without the extra pass over the input that range bounds need.
-    With ``outputs`` an ``output`` column 0..outputs-1 follows from the key
-    and leads the sort, so a partitioned write keeps one run per output and
-    task.  The same seed and input layout repeat the permutation.
+    Each row draws a seeded random key between 0 and 1.  Tasks take equal ranges
+    of it and sort by it, so copies of one row spread over all of them and no
+    pass over the input is needed to balance them.  With ``outputs`` an ``output``
+    column 0..outputs-1 takes equal ranges too, and every task serves one output:
+    a partitioned write makes one file per task.  The number of tasks follows the
+    size of the input (about ``TASK_BYTES`` each) unless ``partitions`` gives it,
+    and is rounded up to a multiple of ``outputs``.  The same seed and input
+    layout repeat the permutation.
     """
+    share = outputs or 1
+    tasks = share * math.ceil((partitions or estimated_bytes(df) / TASK_BYTES or 1) / share)
     keyed = df.withColumn("__shuffle_key", F.rand(seed))
-    order = ["__shuffle_key"]
+    task = F.floor(F.col("__shuffle_key") * tasks).cast("int")
+    dealt = keyed.repartitionById(tasks, task).sortWithinPartitions("__shuffle_key")
     if outputs:
-        keyed = keyed.withColumn(
-            "output", F.floor(F.col("__shuffle_key") * F.lit(outputs)).cast("int"))
-        order = ["output", "__shuffle_key"]
-    hashed = (keyed.repartition(partitions, "__shuffle_key") if partitions
-              else keyed.repartition("__shuffle_key"))
-    return hashed.sortWithinPartitions(*order).drop("__shuffle_key")
+        dealt = dealt.withColumn("output", (F.floor(F.col("__shuffle_key") * tasks) / (tasks // outputs)).cast("int"))
+    return dealt.drop("__shuffle_key")

@@ -83,6 +83,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, from the sizes of the files it reads."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """"dir", "file" or None (missing) for a path on any Hadoop file system
     (local, HDFS, object stores), asked through the session's Hadoop
