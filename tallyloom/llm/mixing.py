@@ -42,14 +42,20 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
     ``weights`` gives, per level, the weight of a value; others weigh 1.
     """
-    shared = leaves.select(*levels, "tokens", F.lit(float(budget)).alias("budget"))
-    for depth, level in enumerate(levels):
-        parent, node = levels[:depth], levels[:depth + 1]
+    def weight_of(level: str) -> Column:
         weight = F.lit(1.0)
         for value, number in weights.get(level, {}).items():
             weight = F.when(F.col(level) == value, F.lit(float(number))).otherwise(weight)
-        nodes = (shared.groupBy(*node).agg((F.sum("tokens") * F.lit(float(max_epochs))).alias("room"), F.first("budget").alias("whole"))
-                 .withColumn("weight", weight))
+        return weight
+
+    # A leaf below a node of weight 0 offers no room to the nodes above it.
+    wanted = reduce(and_, [weight_of(level) > 0 for level in levels])
+    shared = leaves.select(*levels, "tokens", F.when(wanted, F.col("tokens")).otherwise(0).alias("usable"),
+                           F.lit(float(budget)).alias("budget"))
+    for depth, level in enumerate(levels):
+        parent, node = levels[:depth], levels[:depth + 1]
+        nodes = (shared.groupBy(*node).agg((F.sum("usable") * F.lit(float(max_epochs))).alias("room"), F.first("budget").alias("whole"))
+                 .withColumn("weight", weight_of(level)))
         siblings = Window.partitionBy(*parent, F.lit(0))
         # Nodes that fill up first come first; what they leave is shared by the rest.
         fullest = siblings.orderBy(F.col("room") / F.greatest("weight", F.lit(1e-12)), level)
@@ -61,13 +67,13 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         full = (F.col("weight") > 0) & (F.col("room") * F.col("rest") <= F.col("left") * F.col("weight"))
         nodes = nodes.withColumn("full", full)
         # The first node that does not fill up sets what the others get per weight.
-        first = F.min(F.when(~F.col("full"), F.struct("order", F.try_divide("left", "rest").alias("each")))).over(siblings)
+        first = F.min(F.when((F.col("weight") > 0) & ~F.col("full"), F.struct("order", F.try_divide("left", "rest").alias("each")))).over(siblings)
         nodes = nodes.withColumn("each", first["each"]).select(
             *node, F.when(F.col("full"), F.col("room"))
             .otherwise(F.coalesce(F.col("weight") * F.col("each"), F.lit(0.0))).alias("part"))
         shared = (shared.join(_prefixed(nodes, node, "node_"), _equal(node, "node_"))
-                  .select(*levels, "tokens", F.col("part").alias("budget")))
-    return shared
+                  .select(*levels, "tokens", "usable", F.col("part").alias("budget")))
+    return shared.drop("usable")
 
 
 def mixed_epochs(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: int,

@@ -2,13 +2,16 @@
 
 One model is counted over texts labelled toxic, the other over texts labelled
 ordinary.  Each subtracts a fixed discount from its counts and hands the freed
-mass to one shared backoff distribution: how many different letters an
-expression follows anywhere in the corpus, labelled or not.  A rare expression
+mass to one shared backoff distribution: after how many different letters an
+expression stands anywhere in the corpus, labelled or not.  A rare expression
 therefore weighs almost the same in both models and cannot decide by itself.
-Expressions are short pieces of words, which also catch a root under its many
-endings.  A text's evidence is the difference of its two log-likelihoods per
-expression, turned into a probability by a logistic curve fitted on labelled
-texts that were not counted.
+
+Expressions are words; a script that writes without spaces is read two
+characters at a time.  A toxic text may say its few toxic words among thousands
+of ordinary ones, so the two log-likelihoods are compared over its strongest
+part: the fiftieth of its expressions that speak most for the toxic model, per
+expression.  A logistic curve fitted on labelled texts that were not counted
+turns this evidence into a probability.
 
 Every expression has a row of its own in a stored table, which grows with the
 corpus.  A small table is sent to every task; of a larger one, each block of
@@ -26,27 +29,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StructField, StructType, VariantType
 
-from tallyloom.llm.text_blocks import LETTER, letter_blocks, limit_batches, returning_memory
+from tallyloom.llm.text_blocks import LETTER, SpanHasher, letter_blocks, limit_batches, returning_memory
 from tallyloom.session import materialized
 
-PIECE_BYTES = 5          # length of an expression, word borders included
+LONGEST_WORD = 48        # bytes; a longer run of letters is read two characters at a time
+STRONGEST_PART = 50      # evidence comes from one in so many expressions,
+FEWEST_STRONGEST = 2     # but from two at least, so that no single word decides
 HELD_PIECES = 1 << 20    # a task passes its counts on when it holds more expressions than this
 SENT_PIECES = 1 << 21    # a table of up to so many expressions is sent to every task
 BLOCK_BYTES = 16 << 20   # text that looks its expressions up together in a larger table
 DISCOUNT = 0.75
-NEUTRAL_PIECES = 100     # neutral expressions added to each text, so that a short one needs more
 EVIDENCE_STEPS = 2000    # resolution of the calibration histogram, per unit of evidence
 NEUTRAL_TEXTS = 10       # texts without evidence added to the calibration, toxic as often as all labelled ones
 
 # Each letter's number among the possible left neighbours, a bit in three words.
 NEIGHBOUR = np.cumsum(LETTER != 0) * (LETTER != 0)
 NEIGHBOUR_WORDS = 3
-COUNTS = "piece long, ordinary long, toxic long, before0 long, before1 long, before2 long"
+CLASSES = ("ordinary", "toxic", "kept_ordinary", "kept_toxic")      # the last two: texts kept for the curve
+COUNTS = f"piece long, {', '.join(f'{name} long' for name in CLASSES)}, before0 long, before1 long, before2 long"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Stored ``(piece, weight)`` rows and the logistic curve over mean evidence."""
+    """Stored ``(piece, weight)`` rows and the logistic curve over evidence."""
 
     weights: DataFrame
     slope: float
@@ -54,14 +59,20 @@ class ToxicityModel:
 
 
 def _pieces(letters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of each expression as one number, its row and its place."""
-    size = max(len(letters) - PIECE_BYTES + 1, 0)
-    keys = np.zeros(size, np.int64)
-    for at in range(PIECE_BYTES):
-        keys <<= 8
-        keys |= letters[at:at + size]
-    whole = np.flatnonzero(rows[:size] == rows[PIECE_BYTES - 1:])
-    return keys[whole], rows[whole], whole
+    """Hash, row and place of each expression."""
+    inside = np.concatenate([[False], letters != 0, [False]])
+    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+    unbroken = ends - starts > LONGEST_WORD
+    if unbroken.any():
+        first = np.flatnonzero((letters != 0) & (letters & 0xC0 != 0x80))       # first byte of each character
+        word = np.searchsorted(starts, first, side="right") - 1
+        pair = np.flatnonzero(unbroken[word[:-1]] & (word[1:] == word[:-1]))
+        after = np.append(first, len(letters))[pair + 2]
+        starts, ends = (np.concatenate([short, pairs]) for short, pairs in (
+            (starts[~unbroken], first[pair]), (ends[~unbroken], np.minimum(after, ends[word[pair]]))))
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], ends[order]
+    return SpanHasher(letters).hashes(starts, ends).view(np.int64), rows[starts], starts
 
 
 def _merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,8 +102,8 @@ def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             keys, rows, places = _pieces(letters, owners)
             found, at = np.unique(keys, return_inverse=True)
             label = labels[begin:end][rows]
-            counts = np.stack([np.bincount(at[label == kind], minlength=len(found)) for kind in (0, 1)], axis=1)
-            bit = NEIGHBOUR[letters[np.maximum(places - 1, 0)]]
+            counts = np.stack([np.bincount(at[label == kind], minlength=len(found)) for kind in range(len(CLASSES))], axis=1)
+            bit = NEIGHBOUR[letters[np.maximum(places - 2, 0)]]     # last letter of the word before, if any
             before = np.zeros(len(found) * NEIGHBOUR_WORDS, np.uint64)
             np.bitwise_or.at(before, at * NEIGHBOUR_WORDS + (bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
             parts.append((found, counts, before.reshape(-1, NEIGHBOUR_WORDS)))
@@ -126,17 +137,21 @@ def piece_weights(pieces: DataFrame) -> DataFrame:
         "piece", (log_share("toxic") - log_share("ordinary")).alias("weight"))
 
 
-def mean_evidence(column: pa.Array, pieces: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Mean weight of each whole text's expressions; 0 for a text without any.
-    ``pieces`` are sorted, and others weigh nothing."""
+def strongest_evidence(column: pa.Array, pieces: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Mean weight of the strongest part of each whole text's expressions; 0 for
+    a text without any.  ``pieces`` are sorted, and others weigh nothing."""
     result = np.zeros(len(column))
     for begin, end, letters, owners in letter_blocks(column):
         keys, rows, _ = _pieces(letters, owners)
+        if not len(pieces) or not len(keys):
+            continue
+        at = np.minimum(np.searchsorted(pieces, keys), len(pieces) - 1)
+        found = np.where(pieces[at] == keys, weights[at], 0)
+        found = found[np.lexsort((-found, rows))]           # strongest first within each text
         size = np.bincount(rows, minlength=end - begin)
-        if len(pieces):
-            at = np.minimum(np.searchsorted(pieces, keys), len(pieces) - 1)
-            found = np.where(pieces[at] == keys, weights[at], 0)
-            result[begin:end] = np.bincount(rows, found, end - begin) / (size + NEUTRAL_PIECES)
+        part = np.maximum(size // STRONGEST_PART, FEWEST_STRONGEST)
+        place = np.arange(len(rows)) - np.repeat(np.cumsum(size) - size, size)
+        result[begin:end] = np.bincount(rows, np.where(place < part[rows], found, 0), end - begin) / part
     return result
 
 
@@ -162,8 +177,9 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
     rows with a null label only the shared backoff.
 
     One labelled text in eight, chosen by its content so that copies stay
-    together, is kept out of the class counts and fits the curve: the first
-    eighth that has both classes and leaves both to be counted.  With too few
+    together, is kept out of the class counts while it fits the curve, and joins
+    them afterwards: the first eighth that has both classes and leaves both to be
+    counted.  With too few
     texts for that, all are counted, and a text without evidence gets the share
     of toxic labels.  If a class is missing, every text gets that share as its
     score (0 without any label).
@@ -179,16 +195,17 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
     base = float(np.log(share / (1 - share)))
     kept_out = eighth == min((r["eighth"] for r in sizes if 0 < r["toxic"] < r["size"]
                               and 0 < toxic - r["toxic"] < size - r["size"]), default=-1)
-    counted = rows.select("text", F.when(~kept_out, F.col("label")).alias("label"))
+    counted = rows.select("text", F.when(F.col("label").isin(0, 1), F.col("label") + F.when(kept_out, 2).otherwise(0)).alias("label"))
     before = [f"before{word}" for word in range(NEIGHBOUR_WORDS)]
     pieces = materialized(spark, (
         counted.mapInArrow(_count_pieces, COUNTS).groupBy("piece")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), *[F.bit_or(b).alias(b) for b in before])
-        .select("piece", "ordinary", "toxic", sum(F.bit_count(b) for b in before).alias("neighbours"))))
+        .agg(*[F.sum(name).alias(name) for name in CLASSES], *[F.bit_or(b).alias(b) for b in before])
+        .select("piece", *CLASSES, sum(F.bit_count(b) for b in before).alias("neighbours"))))
     if not all(pieces.agg(F.max("ordinary"), F.max("toxic")).first()):
         return ToxicityModel(pieces.select("piece", F.lit(0.0).alias("weight")).where("false"), 0.0, base)
-    weights = materialized(spark, piece_weights(pieces))
-    held = with_evidence(rows.where(kept_out & F.col("label").isin(0, 1)), weights, "text", "evidence")
+    held = with_evidence(rows.where(kept_out & F.col("label").isin(0, 1)), materialized(spark, piece_weights(pieces)), "text", "evidence")
+    weights = materialized(spark, piece_weights(pieces.withColumns(
+        {name: F.col(name) + F.col(f"kept_{name}") for name in ("ordinary", "toxic")})))
     points = (held.groupBy(F.round(F.col("evidence") * EVIDENCE_STEPS).cast("long").alias("step"))
               .agg(F.sum("label").alias("toxic"), F.count("*").alias("size")).toPandas())
     if not len(points):
@@ -202,7 +219,7 @@ def fit_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic") -> T
 
 def with_evidence(docs: DataFrame, weights: DataFrame, text: str, output: str,
                   most_sent: int = SENT_PIECES) -> DataFrame:
-    """``docs`` with the mean evidence of each whole text.
+    """``docs`` with the evidence of each whole text's strongest part.
 
     ``weights`` with more than ``most_sent`` rows stay where they are stored.
     """
@@ -216,7 +233,7 @@ def with_evidence(docs: DataFrame, weights: DataFrame, text: str, output: str,
     @returning_memory
     def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(mean_evidence(texts, *shared.value), pa.float64())
+            yield pa.array(strongest_evidence(texts, *shared.value), pa.float64())
 
     return docs.withColumn(output, evidence(F.col(text)))
 
@@ -261,7 +278,7 @@ def _looked_up(docs: DataFrame, weights: DataFrame, text: str, output: str) -> D
             if len(rows):
                 if len(pieces) > 1:
                     pieces, values = [np.concatenate(pieces)], [np.concatenate(values)]
-                found = pa.array(mean_evidence(rows.column(text), pieces[0], values[0]), pa.float64())
+                found = pa.array(strongest_evidence(rows.column(text), pieces[0], values[0]), pa.float64())
                 yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in names), found], names=[*names, "__evidence"])
 
     schema = StructType([StructField(f.name, f.dataType, True, f.metadata) for f in docs.schema]).add("__evidence", DoubleType())

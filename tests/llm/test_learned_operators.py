@@ -53,7 +53,7 @@ def test_toxicity_of_unseen_texts(spark):
 def test_every_expression_keeps_its_own_weight(spark):
     # made-up text with more than 2 ** 20 different expressions
     draw = np.random.default_rng(8)
-    noise = [(i, "".join(map(chr, draw.integers(97, 123, 30_000))), 0) for i in range(60)]
+    noise = [(i, " ".join(map("".join, np.array(list("abcdefghijklmnopqrstuvwxyz"))[draw.integers(0, 26, (20_000, 6))])), 0) for i in range(60)]
     weights = fit_toxicity(spark.createDataFrame(labelled_texts(1, 60) + noise, LABELLED).repartition(8)).weights
     assert weights.count() == weights.select("piece").distinct().count() > 1 << 20
 
@@ -67,6 +67,31 @@ def test_large_tables_of_expressions_give_the_same_evidence(spark):
     assert rows[0] == rows[1] and len(rows[0]) == table.count()
 
 
+def test_a_few_toxic_words_are_found_in_long_texts(spark):
+    pick = random.Random(3)
+    words, rows = invented_words(pick, "aeioulmnrst", 4000), []
+    for number in range(1500):
+        text, toxic = pick.choices(words, k=pick.choice([30, 300, 3000])), int(number % 5 == 0)
+        for _ in range(toxic * max(2, len(text) // 100)):
+            text.insert(pick.randrange(len(text)), pick.choice(INSULTS))
+        rows.append((number, " ".join(text), toxic))
+    table = spark.createDataFrame(rows, LABELLED).repartition(8)
+    scored = with_toxicity(table.where("doc_id >= 1000"), fit_toxicity(table.where("doc_id < 1000")), output="score").collect()
+    found, flagged = ([r["score"] >= 0.5 for r in scored if r["toxic"] == kind] for kind in (1, 0))
+    assert np.mean(found) >= 0.9 and np.mean(flagged) <= 0.01
+
+
+def test_texts_without_spaces_are_read_by_characters(spark):
+    # made-up runs of Chinese characters, every third with one odd pair
+    pick, rows = random.Random(9), []
+    for number in range(600):
+        text = "".join(chr(pick.randrange(0x4E00, 0x4E80)) for _ in range(80))
+        rows.append((number, text[:40] + "\u9fa0\u9fa1" * (2 * (number % 3 == 0)) + text[40:], int(number % 3 == 0)))
+    table = spark.createDataFrame(rows, LABELLED)
+    scored = with_toxicity(table.where("doc_id >= 400"), fit_toxicity(table.where("doc_id < 400")), output="score").collect()
+    assert np.mean([(r["score"] >= 0.5) == bool(r["toxic"]) for r in scored]) >= 0.97
+
+
 @pytest.mark.parametrize("toxic_texts", [1, 10])
 def test_few_toxic_labels_do_not_make_empty_texts_toxic(spark, toxic_texts):
     table = spark.createDataFrame(labelled_texts(5, 600), LABELLED)
@@ -129,6 +154,9 @@ def test_shortages_go_to_siblings_before_other_branches(spark):
     assert budgets(400, 1, {}) == {"aen": 100, "ade": 10, "ben": 290}
     assert budgets(80, 1, {"domain": {"b": 3}}) == {"aen": 10, "ade": 10, "ben": 60}
     assert budgets(9999, 1, {}) == {"aen": 100, "ade": 10, "ben": 1000}
+    assert budgets(400, 1, {"lang": {"de": 0}}) == {"aen": 100, "ade": 0, "ben": 300}
+    assert budgets(400, 1, {"domain": {"a": 0}}) == {"aen": 0, "ade": 0, "ben": 400}
+    assert budgets(400, 1, {"lang": {"en": 0}}) == {"aen": 0, "ade": 10, "ben": 0}
 
 
 def test_mixture_repeats_small_sources_and_cuts_large_ones(documents):
