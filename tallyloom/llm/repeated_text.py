@@ -395,7 +395,7 @@ def without_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", t
                  pa.array([n for _, n in results], pa.int32())], ["text", "kept", "runs"])
 
     spans = (repeated_spans(docs, length, doc_id, text).groupBy("doc_id", "text_key")
-             .agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+             .agg(F.collect_set(F.struct("start", "end")).alias("__spans"))      # rows with one id and text find the same spans
              .select(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__key"), "__spans"))
     # The texts cross the shuffle compressed.
     sent = docs.withColumn("__text_key", _text_key(text)).withColumn(text, squeeze(F.col(text)))
