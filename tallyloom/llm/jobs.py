@@ -125,7 +125,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.concat(F.lit("urn:page:"), F.col("refers_to")).alias("refers_to"),
         F.col("html").cast("binary").alias("payload")), path)
     number = lambda name: F.substring_index(name, ":", -1).cast("long")
-    return read_warc(spark, path, payload=False).select(
+    return read_warc(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
 

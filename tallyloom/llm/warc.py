@@ -2,12 +2,13 @@
 
 ``spark.read.format("warc")`` plans one task per archive file and takes filters
 on the record type and other header fields with it: a record's headers are
-parsed first, and the payload of one that no filter wants is passed over without
-being decompressed.  ``df.write.format("warc")`` writes archives that any WARC
-reader can open.
+parsed first, and a record that no filter wants is passed over.  It reads
+archives of any origin, plain or compressed.  ``df.write.format("warc")`` writes
+archives that any WARC reader can open.
 
-Every record is two gzip members, one with the headers and one with the block;
-the headers' member states the compressed size of the block in an extra field.
+Every record written is one gzip member, which states its own size in an extra
+field.  Where that field is present, the reader jumps over unwanted records and
+never decompresses their payloads; elsewhere it has to, to find their end.
 Captures of a payload that is stored elsewhere are ``revisit`` records without
 one; they name the record that has it and keep the payload's size and digest.
 """
@@ -38,8 +39,10 @@ HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_ur
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest", "payload_bytes": "Payload-Length"}
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-GZIP_START = b"\x1f\x8b\x08\x04" + bytes(5) + b"\xff"     # magic, deflate, extra field, no time, any system
-SIZE_FIELD = b"bs"
+PUSHED = ("record_id", "record_type", "target_uri", "refers_to")      # header fields that every archive states alike
+GZIP = b"\x1f\x8b"
+MEMBER_START = GZIP + b"\x08\x04" + bytes(5) + b"\xff" + struct.pack("<H2sH", 12, b"bs", 8)      # no time, any system; one extra field
+READ_BYTES = 1 << 16
 FILE_BYTES = 256 << 20
 MANIFEST = "_archives.json"
 
@@ -51,12 +54,12 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _member(data: bytes, following: int) -> bytes:
-    """One gzip member whose extra field holds the size of what follows it."""
+def _member(data: bytes) -> bytes:
+    """One gzip member whose extra field holds its own size."""
     packer = zlib.compressobj(1, zlib.DEFLATED, -15)
     body = packer.compress(data) + packer.flush()
-    extra = SIZE_FIELD + struct.pack("<HII", 8, len(body), following)
-    return GZIP_START + struct.pack("<H", len(extra)) + extra + body + struct.pack("<II", zlib.crc32(data), len(data) & 0xFFFFFFFF)
+    size = len(MEMBER_START) + 8 + len(body) + 8
+    return MEMBER_START + struct.pack("<Q", size) + body + struct.pack("<II", zlib.crc32(data), len(data) & 0xFFFFFFFF)
 
 
 def _clean(value) -> str:
@@ -77,41 +80,119 @@ def encode_record(record_id, target_uri, refers_to, payload: bytes, date: str) -
     lines += [f"WARC-Record-ID: <{_clean(record_id)}>"] if record_id is not None else []
     lines += [f"WARC-Target-URI: {_clean(target_uri)}"] if target_uri is not None else []
     lines += [f"WARC-Refers-To: <{_clean(refers_to)}>", f"WARC-Profile: {PROFILE}"] if refers_to is not None else []
-    body = _member(block + b"\r\n\r\n", 0)
-    return _member(("\r\n".join(lines) + "\r\n\r\n").encode(), len(body)) + body
-
-
-def _read_member(file) -> tuple[bytes, int] | None:
-    start = file.read(len(GZIP_START) + 2 + 12)
-    if not start:
-        return None
-    if start[:4] != GZIP_START[:4] or start[12:14] != SIZE_FIELD:
-        raise ValueError("the archive's records do not state their sizes")
-    size, following = struct.unpack("<II", start[16:24])
-    return zlib.decompress(file.read(size + 8)[:size], -15), following
+    return _member(("\r\n".join(lines) + "\r\n\r\n").encode() + block + b"\r\n\r\n")
+
+
+class ArchiveBytes:
+    """The bytes of an archive in order: plain, or unpacked from any number of
+    gzip members."""
+
+    def __init__(self, file):
+        self._file, self._ready, self._raw, self._unzip, self._next = file, b"", b"", None, None
+        self._packed = self._more_raw() and self._raw.startswith(GZIP)
+
+    def _more_raw(self) -> bool:
+        chunk = self._file.read(READ_BYTES)
+        self._raw += chunk
+        return bool(chunk)
+
+    def _unpack(self) -> bytes:
+        """The next bytes, or none at the end of the archive."""
+        data = b""
+        while not data and (self._raw or self._more_raw()):
+            if not self._packed:
+                data, self._raw = self._raw, b""
+                continue
+            if self._unzip is None:
+                while len(self._raw) < len(MEMBER_START) + 8 and self._more_raw():
+                    pass
+                start = self._file.tell() - len(self._raw)
+                self._next = (start + struct.unpack_from("<Q", self._raw, len(MEMBER_START))[0]
+                              if self._raw.startswith(MEMBER_START) else None)
+                self._unzip = zlib.decompressobj(31)
+            data, self._raw = self._unzip.decompress(self._raw), b""
+            if self._unzip.eof:
+                self._raw, self._unzip = self._unzip.unused_data, None
+        return data
+
+    def head(self) -> bytes | None:
+        """Everything up to the next empty line, or None at the end."""
+        while b"\r\n\r\n" not in (ready := self._ready.lstrip(b"\r\n")):
+            more = self._unpack()
+            if not more:
+                if ready:
+                    raise ValueError("the archive ends within a record's headers")
+                return None
+            self._ready = ready + more
+        head, self._ready = ready.split(b"\r\n\r\n", 1)
+        return head
+
+    def blocks(self, size: int) -> Iterator[bytes]:
+        """The next ``size`` bytes in parts."""
+        while size:
+            if not self._ready and not (part := self._unpack()):
+                raise ValueError("the archive ends within a record")
+            part = self._ready or part
+            yield part[:size]
+            self._ready = part[size:]
+            size -= min(size, len(part))
+
+    def skip(self, size: int) -> None:
+        """Pass over the rest of a record, unread if the archive says where the next one is."""
+        if self._next is None:
+            for _ in self.blocks(size):
+                pass
+        elif self._unzip is not None:
+            self._file.seek(self._next)
+            self._ready, self._raw, self._unzip = b"", b"", None
+        else:
+            self._ready = b""       # the member is read to its end
 
 
 def read_records(file, wanted, with_payload: bool) -> Iterator[tuple]:
-    """Rows of one archive whose header fields satisfy ``wanted``."""
-    while head := _read_member(file):
-        text, block_size = head
-        fields = dict(line.split(": ", 1) for line in text.decode().split("\r\n")[1:] if ": " in line)
-        row = {name: fields.get(header) for name, header in HEADERS.items()}
+    """Rows of one archive whose header fields satisfy ``wanted``.
+
+    The payload is what follows the HTTP headers, or the whole block of a record
+    without them.  Its size and digest are taken from its bytes where it is
+    read, and from the record's headers otherwise (null if these are silent).
+    """
+    archive = ArchiveBytes(file)
+    while (head := archive.head()) is not None:
+        fields = {name.strip().lower(): value.strip() for name, _, value in
+                  (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])}
+        row = {name: fields.get(header.lower()) for name, header in HEADERS.items()}
         for name in ("record_id", "refers_to"):
             row[name] = row[name] and row[name].strip("<>")
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
-        row["payload_bytes"] = int(row["payload_bytes"] or 0)
-        payload = None
+        row["payload_bytes"] = row["payload_bytes"] and int(row["payload_bytes"])
+        size, payload = int(fields.get("content-length", 0)), None
         if not wanted(row):
-            file.seek(block_size, 1)
+            archive.skip(size)
             continue
-        if with_payload and row["record_type"] == "response":
-            payload = _read_member(file)[0].split(b"\r\n\r\n", 1)[1][:-4]
+        if with_payload and row["record_type"] != "revisit":
+            payload = b"".join(archive.blocks(size))
+            if fields.get("content-type", "").startswith("application/http"):
+                payload = payload.partition(b"\r\n\r\n")[2]
+            row |= {"payload_digest": payload_digest(payload), "payload_bytes": len(payload)}
         else:
-            file.seek(block_size, 1)
+            archive.skip(size)
         yield (*row.values(), payload)
 
 
+def archives_in(path: str) -> list[str]:
+    """The archives of a folder: those its list names, if a job of this library
+    wrote it, else all ``.warc`` and ``.warc.gz`` files in and below it.  A path
+    to a file is that archive."""
+    system, root = open_folder(path)
+    if system.get_file_info(root).type == fs.FileType.File:
+        return [root]
+    if system.get_file_info(f"{root}/{MANIFEST}").type == fs.FileType.File:
+        with system.open_input_stream(f"{root}/{MANIFEST}") as file:
+            return [f"{root}/{name}" for name in json.loads(file.read())]
+    found = system.get_file_info(fs.FileSelector(root, recursive=True))
+    return sorted(info.path for info in found if info.is_file and info.path.endswith((".warc", ".warc.gz")))
+
+
 @dataclass
 class Archive(InputPartition):
     path: str
@@ -127,7 +208,7 @@ class WarcReader(DataSourceReader):
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for item in filters:
             name = item.attribute[0] if getattr(item, "attribute", None) else None
-            if name not in HEADERS:
+            if name not in PUSHED:
                 yield item
             elif isinstance(item, EqualTo):
                 self._wanted.append((name, frozenset([item.value])))
@@ -139,20 +220,18 @@ class WarcReader(DataSourceReader):
                 yield item
 
     def partitions(self) -> list[Archive]:
-        system, folder = open_folder(self._path)
-        with system.open_input_stream(f"{folder}/{MANIFEST}") as file:
-            return [Archive(name) for name in json.loads(file.read())] or [Archive("")]
+        return [Archive(path) for path in archives_in(self._path)] or [Archive("")]
 
     def read(self, partition: Archive) -> Iterator[tuple]:
         if not partition.path:
             return
-        system, folder = open_folder(self._path)
+        system, _ = open_folder(self._path)
         wanted = self._wanted
 
         def passes(row: dict) -> bool:
             return all(row[name] is not None if values is None else row[name] in values for name, values in wanted)
 
-        with system.open_input_file(f"{folder}/{partition.path}") as file:
+        with system.open_input_file(partition.path) as file:
             yield from read_records(file, passes, self._with_payload)
 
 
