@@ -6,8 +6,9 @@ shares of domains, languages and sources.  Each stage takes ``(spark, docs,
 table_folder)`` and works on everything the one before it kept.  All but the
 last return the columns of ``docs``, whatever they are called.
 
-Rows without a text or an id pass through: an empty text is neither toxic nor
-contaminated, and a row is told from others with its id by its text.
+Rows without a text or an id are neither toxic nor contaminated.  Texts without
+words are all alike, so the near-duplicate stage keeps one of them.  A row is
+told from others with its id by its text.
 """
 
 from __future__ import annotations
