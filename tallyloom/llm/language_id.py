@@ -1,11 +1,16 @@
 """Language of a text from Bloom filters over character n-grams.
 
-Every language has a filter of the n-grams that make up at least a set share
-of its text.  The filters are stored bit-sliced: slot ``i`` holds one bit per
-language, so the few slots of an n-gram, combined by AND, give all languages
-that contain it at once.  A text's n-grams are counted per language, each
-count is corrected for the false positives that the fill of that language's
-filter predicts, and the language with the highest corrected share wins.
+Every language has a filter of all n-grams of its texts, and three more of those
+that are common in it, by rising share: in a large corpus most n-grams turn up
+in every language some time, and then only how common they are tells languages
+apart.  The filters are stored bit-sliced: slot ``i`` holds one bit per filter,
+so the few slots of an n-gram, combined by AND, give all languages that contain
+it at once.  The bits of a text's n-grams are counted per language, corrected
+for the false positives that the fill of each filter predicts, and the language
+with the highest count wins.
+
+N-grams have at most four bytes, so their number is bounded by the scripts in
+use and not by the corpus; filters of a fixed size hold them.
 """
 
 from __future__ import annotations
@@ -23,7 +28,9 @@ from tallyloom.llm.text_blocks import letter_blocks, letter_grams, limit_batches
 from tallyloom.session import materialized
 
 SIZES = (2, 3, 4)            # n-gram lengths in bytes, word borders included
-SMALLEST_SHARE = 3e-4        # so a language has at most 1 / share n-grams per length
+COMMON_SHARES = (1e-5, 1e-4, 1e-3)   # of a language's n-grams, for the filters of common ones
+LEVELS = len(COMMON_SHARES) + 1
+PER_WORD = 64 // LEVELS      # languages in one word of a slot
 FILTER_BITS = 22             # slots of the filter, as a power of two
 PROBES = 3
 UNKNOWN = "und"
@@ -31,7 +38,9 @@ UNKNOWN = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``slots[w, i]`` holds the bits of languages 64 w to 64 w + 63 at slot i."""
+    """``slots[w, i]`` holds the bits of languages ``PER_WORD * w`` and on at slot i,
+    ``LEVELS`` neighbouring bits for each; ``false_rate[k, level]`` is how often
+    a filter names an n-gram that it does not hold."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -79,21 +88,30 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["lang", "gram", "uses"])
 
 
+def _shift(probe: int) -> int:
+    return probe * (64 - FILTER_BITS) // (PROBES - 1)
+
+
 def _places(hashes: np.ndarray) -> Iterator[np.ndarray]:
     for probe in range(PROBES):
-        yield (hashes >> np.uint64(probe * (64 - FILTER_BITS) // (PROBES - 1))).astype(np.int64) & ((1 << FILTER_BITS) - 1)
-
-
-def build_filters(languages: list[str], grams: dict[str, np.ndarray]) -> LanguageModel:
-    """Bit-sliced filters of the given n-gram hashes."""
-    slots = np.zeros((len(languages) // 64 + 1, 1 << FILTER_BITS), np.uint64)
-    fill = np.zeros(len(languages))
-    for k, language in enumerate(languages):
-        marked = np.zeros(1 << FILTER_BITS, bool)
-        for places in _places(grams[language]):
-            marked[places] = True
-        slots[k // 64] |= marked.astype(np.uint64) << np.uint64(k % 64)
-        fill[k] = marked.mean()
+        yield (hashes >> np.uint64(_shift(probe))).astype(np.int64) & ((1 << FILTER_BITS) - 1)
+
+
+def build_filters(languages: list[str], grams: DataFrame) -> LanguageModel:
+    """Bit-sliced filters of ``grams(language, level, gram)``: the language's place
+    in the list, and the highest level whose filter holds the n-gram.
+
+    Spark sets the bits; what reaches the driver is one number per used slot,
+    at most 2 ** FILTER_BITS of them for every PER_WORD languages.
+    """
+    slots = np.zeros((len(languages) // PER_WORD + 1, 1 << FILTER_BITS), np.uint64)
+    places = F.array(*[F.shiftrightunsigned("gram", _shift(p)).bitwiseAND((1 << FILTER_BITS) - 1).cast("int") for p in range(PROBES)])
+    bits = F.expr(f"shiftleft(shiftleft(1L, level + 1) - 1, {LEVELS} * (language % {PER_WORD}))")
+    used = (grams.select(F.floor(F.col("language") / PER_WORD).cast("int").alias("word"), bits.alias("bits"), F.explode(places).alias("slot"))
+            .groupBy("word", "slot").agg(F.bit_or("bits").alias("bits")).toPandas())
+    slots[used["word"].to_numpy(np.int64), used["slot"].to_numpy(np.int64)] = used["bits"].to_numpy(np.int64).view(np.uint64)
+    fill = np.array([[np.mean(slots[k // PER_WORD] >> np.uint64(LEVELS * (k % PER_WORD) + level) & np.uint64(1)) for level in range(LEVELS)]
+                     for k in range(len(languages))]).reshape(-1, LEVELS)
     return LanguageModel(tuple(languages), slots, fill ** PROBES)
 
 
@@ -105,12 +123,24 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     known = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("lang is not null")
     uses = known.mapInArrow(_count_grams, "lang string, gram long, uses long").groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     uses = materialized(spark, uses)
-    totals = uses.groupBy("lang").agg(F.sum("uses").alias("total"))
-    # At most len(SIZES) / SMALLEST_SHARE rows per language reach the driver.
-    common = (uses.join(totals, "lang").where(F.col("uses") >= F.col("total") * SMALLEST_SHARE / len(SIZES))
-              .select("lang", "gram").toPandas())
-    grams = {name: part["gram"].to_numpy(np.int64).view(np.uint64) for name, part in common.groupby("lang")}
-    return build_filters(sorted(grams), grams)
+    totals = {row["lang"]: row["total"] for row in uses.groupBy("lang").agg(F.sum("uses").alias("total")).collect()}
+    languages = sorted(totals)
+    if not languages:
+        return LanguageModel((), np.zeros((1, 1), np.uint64), np.zeros((0, LEVELS)))
+    places = spark.createDataFrame([(k, name, totals[name]) for k, name in enumerate(languages)], "language int, name string, total long")
+    level = sum((F.col("uses") >= F.col("total") * share).cast("int") for share in COMMON_SHARES)
+    return build_filters(languages, uses.join(F.broadcast(places), F.col("lang") == F.col("name")).select("language", level.alias("level"), "gram"))
+
+
+def level_weights(false_rate: np.ndarray) -> np.ndarray:
+    """``[k, bits]``: what an n-gram with these bits adds to language k's count.
+
+    With false positives at rate r, a share h of hits stands for (h - r) / (1 - r)
+    true ones; the levels' shares add up.
+    """
+    bits = np.arange(1 << LEVELS)[:, None] >> np.arange(LEVELS) & 1
+    rate = np.minimum(false_rate, 0.999)[:, None, :]
+    return ((bits - rate) / (1 - rate)).sum(axis=2) / LEVELS
 
 
 def detect(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +150,7 @@ def detect(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarra
     best, score = np.full(len(texts), -1), np.zeros(len(texts))
     if not count:
         return best, score
+    weights = level_weights(model.false_rate)
     for begin, end, letters, owners in letter_blocks(texts):
         hits, total = np.zeros((count, end - begin)), np.zeros(end - begin)
         for hashes, rows in _grams(letters, owners):
@@ -129,11 +160,10 @@ def detect(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarra
                 mask = slots[places[0]]
                 for place in places[1:]:
                     mask &= slots[place]
-                for k in range(64 * word, min(count, 64 * word + 64)):
-                    has = (mask >> np.uint64(k % 64)) & np.uint64(1)
-                    hits[k] += np.bincount(rows, has, end - begin)
-        rate = model.false_rate[:, None]
-        true = np.clip((hits - rate * total) / (1 - rate), 0, None) / np.maximum(total, 1)
+                for k in range(PER_WORD * word, min(count, PER_WORD * (word + 1))):
+                    bits = (mask >> np.uint64(LEVELS * (k % PER_WORD))) & np.uint64((1 << LEVELS) - 1)
+                    hits[k] += np.bincount(rows, weights[k][bits.astype(np.int64)], end - begin)
+        true = np.clip(hits, 0, None) / np.maximum(total, 1)
         winner = true.argmax(axis=0)
         top = true[winner, np.arange(end - begin)]
         best[begin:end] = winner

@@ -25,7 +25,7 @@ from tallyloom.llm.text_blocks import limit_batches
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Letters, digits and spaces in these ranges are classed alike by every Unicode
-# version in use; a text with any other character is left to the library.
+# version in use; a stretch with any other character is split by the library.
 SETTLED = "\\u0000-\\u0557\\u2010-\\u2027\\u2030-\\u205e\\u20a0-\\u20bf\\u3041-\\u3096\\u30a1-\\u30fa\\u4e00-\\u9fa5\\uac00-\\ud7a3"
 CACHE_SIZE = 500_000
 
@@ -65,17 +65,32 @@ class TokenCounter:
         self._singles = singles
         self._pieces = regex.compile(SPLIT_PATTERN).findall
         self._unsettled = regex.compile(f"[^{SETTLED}]").search
-        self._specials = [t["content"] for t in json.loads(spec).get("added_tokens", [])]
+        self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        added = json.loads(spec).get("added_tokens", [])
+        named = sorted((t["content"] for t in added), key=len, reverse=True)
+        self._specials = regex.compile("|".join(map(regex.escape, named)) or r"(?!)")
+        # Such a token also takes characters beside it, which only the library does right.
+        self._greedy = any(t.get(flag) for t in added for flag in ("lstrip", "rstrip", "single_word"))
         self._merged: dict[str, int] = {}
 
     def _library_count(self, text: str) -> int:
         return len(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text without special strings that are merged one by one."""
+        if self._unsettled(text):
+            return [text[start:end] for _, (start, end) in self._split(text)]
+        return self._pieces(text)
+
     def count(self, text: str) -> int:
-        if self._unsettled(text) or any(s in text for s in self._specials):
+        special = self._specials.findall(text)
+        if special and self._greedy:
             return self._library_count(text)
-        total, singles, merged = 0, self._singles, self._merged
-        for piece, times in Counter(self._pieces(text)).items():
+        total, singles, merged = len(special), self._singles, self._merged
+        found = Counter()
+        for stretch in self._specials.split(text) if special else [text]:
+            found.update(self.pieces(stretch))
+        for piece, times in found.items():
             if piece in singles:
                 total += times
                 continue

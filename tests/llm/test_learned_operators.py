@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.llm.jobs import mixed_documents
-from tallyloom.llm.language_id import build_filters, fit_languages, with_language, _places
+from tallyloom.llm.language_id import LEVELS, PER_WORD, build_filters, fit_languages, with_language, _places
 from tallyloom.llm.mixing import leaf_budgets, mixed_epochs
 from tallyloom.llm.toxicity import fit_toxicity, with_evidence, with_toxicity
 
@@ -133,14 +134,28 @@ def test_language_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in with_language(table, knows_none).collect()} == {"und"}
 
 
-def test_filters_return_every_language_of_a_gram():
-    grams = np.random.default_rng(4).integers(0, 1 << 63, 3000).astype(np.uint64)
-    names = [f"l{k:02}" for k in range(70)]                 # more languages than one word has bits
-    held = {name: grams[30 * k:30 * k + 900] for k, name in enumerate(names)}
-    model = build_filters(names, held)
-    for k, name in enumerate(names):
-        masks = np.bitwise_and.reduce([model.slots[k // 64][places] for places in _places(held[name])])
-        assert (masks >> np.uint64(k % 64) & np.uint64(1)).all()
+def test_filters_return_every_language_of_a_gram(spark):
+    grams = np.random.default_rng(4).integers(-1 << 63, 1 << 63, 3000)
+    names = [f"l{k:02}" for k in range(40)]                 # more languages than one word has room for
+    rows = [(k, (k + at) % LEVELS, int(gram)) for k in range(40) for at, gram in enumerate(grams[30 * k:30 * k + 900])]
+    model = build_filters(names, spark.createDataFrame(rows, "language int, level int, gram long"))
+    for k in range(40):
+        held = grams[30 * k:30 * k + 900].view(np.uint64)
+        masks = np.bitwise_and.reduce([model.slots[k // PER_WORD][places] for places in _places(held)])
+        for level in range(LEVELS):
+            has = masks >> np.uint64(LEVELS * (k % PER_WORD) + level) & np.uint64(1)
+            assert has[[(k + at) % LEVELS >= level for at in range(len(held))]].all() and has.mean() < (LEVELS - level) / LEVELS + 0.01
+
+
+def test_rare_grams_are_known_too(spark):
+    # made-up texts that differ in one word, less than a thousandth of the text
+    rows = [(i, "lamo teri nusa " * 900 + odd, name) for i, (odd, name) in enumerate([("xyzzy", "aa"), ("qwkjv", "bb")] * 3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "xyzzy", "aa"), (2, "qwkjv", "bb"), (3, "lamo " * 400_000 + "qwkjv " * 200, "bb")], table.schema)
+    clashing = asked.withColumn("lang_pred", F.lit(7))
+    found = with_language(clashing, fit_languages(table)).collect()
+    assert [r["lang_pred"] for r in found] == [r["lang"] for r in found]
+    assert with_language(asked.where("false"), fit_languages(table)).count() == 0
 
 
 def test_shortages_go_to_siblings_before_other_branches(spark):

@@ -16,7 +16,8 @@ from tallyloom.llm.decontaminate import benchmark_overlap
 from tallyloom.llm.repeated_text import _send_fragments, _unpack, smallest_documents, without_repeats
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.suffix_array import common_prefixes, suffix_order
-from tallyloom.llm.token_counts import SETTLED, SPLIT_PATTERN, with_token_counts
+from tallyloom.llm.token_counts import (
+    SETTLED, SPLIT_PATTERN, TokenCounter, read_tokenizer, single_token_strings, with_token_counts)
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -195,6 +196,21 @@ def test_token_counts_equal_the_library(documents):
     library = Tokenizer.from_file(TOKENIZER)
     got = with_token_counts(documents(rows), TOKENIZER).collect()
     assert all(r["n_tokens"] == len(library.encode(r["text"] or "", add_special_tokens=False).ids) for r in got)
+    clashing = documents(rows).withColumnRenamed("n_chars", "n_tokens")
+    assert with_token_counts(clashing, TOKENIZER).columns == clashing.columns
+    assert with_token_counts(clashing.where("false"), TOKENIZER).count() == 0
+
+
+@pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="TOKENIZER_DIR names the folder of tokenizer files")
+def test_known_words_of_any_script_are_not_merged(monkeypatch):
+    from tokenizers import Tokenizer
+    library, asked = Tokenizer.from_file(TOKENIZER), []
+    counter = TokenCounter(read_tokenizer(TOKENIZER), single_token_strings(library))
+    merge = counter._library_count
+    monkeypatch.setattr(counter, "_library_count", lambda text: asked.append(text) or merge(text))
+    for text in ("the house 🙂 is very old。 " * 2000, "مرحبا بالعالم the house", "शब्द और the house", "the<|endoftext|> house <|endoftext|>"):
+        assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids)
+    assert asked and all(len(piece.split()) <= 1 for piece in asked) and len(asked) == len(set(asked))
 
 
 @pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="TOKENIZER_DIR names the folder of tokenizer files")
