@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans import flights, forecast, forum, records, text, threads, weather
+from tallyloom.plans import dump_reports, flights, forecast, forum, records, text, threads, weather
 from tallyloom.session import path_kind
 from tallyloom.sources.sequence import RECORD_TYPES
 from tallyloom.sources.sinks import write_delimited, write_lines
@@ -99,6 +99,8 @@ JOBS: dict[str, Callable] = {
     "arrival_delay_forecast": _write(forecast.arrival_delay_forecast, _parquet),
     "question_threads": _write(threads.question_threads, _parquet),
     "answer_authority_rank": _write(threads.answer_authority_rank, _tab_text),
+    "forum_broken_references": _write(dump_reports.forum_broken_references, _tab_text),
+    "user_retention_by_cohort": _write(dump_reports.user_retention_by_cohort, _tab_text),
     "ingest_user_rows": _write(forum.ingest_user_rows, _parquet),
     "ingest_comment_rows": _write(forum.ingest_comment_rows, _parquet),
     "ingest_post_rows": _write(forum.ingest_post_rows, _parquet),

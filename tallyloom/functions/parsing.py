@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import as_col
 
-# Decimal number text: optional sign, digits, fraction and exponent; surrounding
-# blanks allowed.  The cast alone would also take NaN, Infinity, 5d and 0x1p3.
-NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# The cast to double also takes NaN, Infinity, 5d, 5f and 0x1p3.  Each of these
+# has one of the letters here, and no decimal number has.
+NOT_DECIMAL = "dDfFnNxX"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # yyyy-MM-ddTHH:mm:ss with an optional fraction of a second.
 ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
@@ -34,8 +34,8 @@ def parse_double(col) -> Column:
     """Decimal number text to double; null for any other text, ``NaN`` and
     ``Infinity`` included, and for numbers beyond the type's range."""
     c = as_col(col)
-    value = F.when(c.cast("string").rlike(NUMBER_TEXT), c.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    text, value = c.cast("string"), c.try_cast("double")
+    return F.when((F.abs(value) < float("inf")) & (F.translate(text, NOT_DECIMAL, "") == text), value)
 
 
 def parse_truncated_int(col) -> Column:

@@ -14,9 +14,9 @@ off without losing or repeating input:
 
 No watermark is set: late rows (months or years after their date) still
 update their key, as the results must count every row.  The state holds
-one entry per key (word, year, airline-month).  For very large key sets
-run with ``spark.sql.streaming.stateStore.providerClass`` set to the
-RocksDB provider so state lives off-heap.
+one entry per key (word, year, airline-month).  Sessions from
+:func:`tallyloom.session.build_session` keep it in RocksDB, outside the heap;
+in other sessions set ``spark.sql.streaming.stateStore.providerClass``.
 
 Every ``run_*`` function processes what has arrived (``availableNow``)
 and returns once it is done; pass ``trigger`` to keep running instead.
@@ -186,9 +186,9 @@ def run_flight_ingest(spark: SparkSession, source: str, table_dir: str, quaranti
     typed = typed_flights(raw)
     good = typed.where(F.col("year").isNotNull() & F.col("month").isNotNull()
                        & F.col("flight_date").isNotNull())
-    # A month's rows of one micro-batch end up in a few files, not one per task.
-    month = [F.col("year"), F.col("month"), F.pmod(F.dayofmonth("flight_date"), F.lit(4))]
-    table = (good.repartition(*month).writeStream.format("parquet").outputMode("append")
+    # A month's rows of one micro-batch end up in as many files as their size
+    # asks for: adaptive execution splits large months and joins small ones.
+    table = (good.hint("rebalance", "year", "month").writeStream.format("parquet").outputMode("append")
              .partitionBy("year", "month").option("path", table_dir))
     bad_key = (parse_int("year").isNull() | parse_int("month").isNull()
                | parse_iso_date("flight_date").isNull())
