@@ -1,16 +1,18 @@
 """Counting pairs of rows that follow each other, without forming the pairs.
 
 Flights of one day and airport pair up in numbers that grow with the square of
-the flights.  Their count does not need them: rows are first reduced to one per
-distinct time, and running counts in time order then tell how many rows of one
-side come before each row of the other.
-
-A second condition on another time is met by splitting the first one.  Of two
-whole numbers the smaller has a 0 where, reading from the highest bit, the two
-first differ, and the larger a 1.  So each row of the first side goes to one
-group for every 0 bit (the bits above it and its place), each row of the second
-side to one for every 1 bit, and exactly the pairs in order meet, each in exactly
-one group.  Inside a group, running counts settle the other time.
+the flights.  Their count does not need them: running counts in time order tell
+how many rows of one side come before each row of the other.
+
+A second condition on another time is met by splitting the first one.  Between
+two whole numbers a < b lies exactly one m with a < m <= b that ends in more
+binary zeros than the others.  So each row of the first side goes to every m that
+it may be below, each row of the second side to every m that it may have reached,
+and exactly the pairs in order meet, each at exactly one m.  There, running counts
+settle the other time.
+
+The splitting makes about six rows of one for times of day, so it waits until the
+rows of a key are together: rows travel before they multiply.
 """
 
 from __future__ import annotations
@@ -18,38 +20,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows after splitting that one task sorts, small enough to stay in memory.
+ROWS_PER_TASK = 2_000_000
+
 
-def _bit_groups(value: Column, wanted: Column, bits: int) -> Column:
-    """(place, bits above it) of every bit of ``value`` that equals ``wanted``."""
-    places = F.filter(F.sequence(F.lit(0), F.lit(bits - 1)),
-                      lambda place: F.call_function("shiftright", value, place).bitwiseAND(F.lit(1)) == wanted)
-    return F.transform(places, lambda place: F.struct(
-        place.alias("place"), F.call_function("shiftright", value, place + 1).alias("above")))
+def _meeting_points(value: Column, wanted: Column, bits: int) -> Column:
+    """For every bit of ``value`` that equals ``wanted``, the number with that
+    bit set, the same bits above it and zeros below; null for other bits."""
+    points = []
+    for place in range(bits):
+        rest = F.shiftright(value, place)
+        points.append(F.when(rest.bitwiseAND(F.lit(1)) == wanted, F.shiftleft(rest.bitwiseOR(F.lit(1)), place)))
+    return F.array(*points)
 
 
-def ordered_pair_counts(first: DataFrame, second: DataFrame, keys: list[str], times: list[str]) -> DataFrame:
+def ordered_pair_counts(first: DataFrame, second: DataFrame, keys: list[str], times: list[str],
+                        apart: str | None = None) -> DataFrame:
     """For each value of ``keys``, the number of ``pairs`` of a row of ``first``
     and one of ``second`` in which every one of the ``times`` is smaller in the first.
 
     Both sides have the columns ``keys``, ``times`` (one or two, whole numbers)
-    and ``n``, which says how many rows a row stands for.  Null keys are equal to
-    each other, null times come before nothing.  Keys without pairs have no row.
-    A window holds no more rows than a key has distinct times.
+    and ``n``, which says how many rows a row stands for.  With ``apart``, a
+    column of both sides, pairs that are equal in it do not count.  Null keys are
+    equal to each other, null times come before nothing.  Keys without pairs have
+    no row.  One task counts a key, from one row per distinct times and ``apart``.
     """
-    sides = (first.select(*keys, *times, "n", F.lit(1).alias("side"))
-             .unionByName(second.select(*keys, *times, "n", F.lit(0).alias("side")))
+    columns = [*keys, *([apart] if apart else []), *times]
+    sides = (first.select(*columns, "n", F.lit(1).alias("side"))
+             .unionByName(second.select(*columns, "n", F.lit(0).alias("side")))
              .where(" and ".join(f"{time} is not null" for time in times)))
-    groups = list(keys)
+    low, high, rows = sides.agg(F.min(times[0]), F.max(times[0]), F.count("*")).first()
+    bits = max(1, ((high or 0) - (low or 0)).bit_length()) if len(times) == 2 else 1
+    tasks = max(int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows * bits // ROWS_PER_TASK)
+    counted = sides.groupBy(*columns, "side").agg(F.sum("n").alias("n")).repartition(tasks, *keys)
+    groups, sign = list(keys), F.lit(1)
+    if apart:
+        # All pairs are counted, then those that are equal in ``apart`` are taken off.
+        counted = (counted.withColumn("__alike", F.explode(F.array(F.lit(False), F.lit(True))))
+                   .withColumn("__apart", F.when(F.col("__alike"), F.col(apart))))
+        groups += ["__alike", "__apart"]
+        sign = F.when(F.col("__alike"), -1).otherwise(1)
     if len(times) == 2:
-        low, high = sides.agg(F.min(times[0]), F.max(times[0])).first()
-        bits = max(1, ((high or 0) - (low or 0)).bit_length())
-        wanted = F.when(F.col("side") == 1, 0).otherwise(1)
-        sides = sides.withColumn("__group", F.explode(_bit_groups(
-            F.col(times[0]).cast("long") - F.lit(low or 0), wanted, bits)))
-        groups.append("__group")
-    counted = sides.groupBy(*groups, times[-1], "side").agg(F.sum("n").alias("n"))
+        counted = counted.withColumn("__point", F.explode(_meeting_points(
+            F.col(times[0]).cast("long") - F.lit(low or 0), 1 - F.col("side"), bits))).where("__point is not null")
+        groups.append("__point")
     # At equal times the second side comes first, as the order is strict.
     before = Window.partitionBy(*groups).orderBy(times[-1], "side").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.sum(F.when(F.col("side") == 1, F.col("n"))).over(before)
-    return (counted.withColumn("__earlier", earlier).where("side = 0 and __earlier is not null")
-            .groupBy(*keys).agg(F.sum(F.col("n") * F.col("__earlier")).alias("pairs")))
+    return (counted.select(*groups, times[-1], "side", "n").withColumn("__earlier", earlier)
+            .where("side = 0 and __earlier is not null")
+            .groupBy(*keys).agg(F.sum(sign * F.col("n") * F.col("__earlier")).alias("pairs")).where("pairs > 0"))

@@ -198,26 +198,24 @@ def missed_connections_by_hub(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year and connecting airport: same-day connections the schedule
     offered, and how many of them broke.
 
-    A connection leads from one airport over the hub to another one.  All pairs
-    of flights at the hub are counted, then those that lead back to where they
-    came from are taken off; neither count forms the pairs.
+    A connection leads from one airport over the hub to another one.  Pairs of
+    flights are counted without being formed.
     """
     flights = materialized(spark, scheduled_flights(raw_flights(spark, base_dir)))
 
     def side(hub: str, other: str, planned: str, actual: str) -> DataFrame:
         return flights.select(
-            "flight_date", F.col(hub).alias("hub"), F.explode(F.array(F.lit(None), other)).alias("other"),
+            "flight_date", F.col(hub).alias("hub"), F.col(other).alias("other"),
             F.col(planned).alias("planned"), F.col(actual).alias("actual"), F.lit(1).alias("n"))
 
     arrivals = side("dest", "origin", "planned_arr", "arr_time")
     departures = side("origin", "dest", "planned_dep", "dep_time")
-    keys = ["flight_date", "hub", "other"]
-    offered = ordered_pair_counts(arrivals, departures, keys, ["planned"]).withColumn("held", F.lit(False))
-    held = ordered_pair_counts(arrivals, departures, keys, ["planned", "actual"]).withColumn("held", F.lit(True))
-    pairs = F.when(F.col("other").isNull(), F.col("pairs")).otherwise(-F.col("pairs"))
+    keys = ["flight_date", "hub"]
+    offered = ordered_pair_counts(arrivals, departures, keys, ["planned"], apart="other").withColumn("held", F.lit(False))
+    held = ordered_pair_counts(arrivals, departures, keys, ["planned", "actual"], apart="other").withColumn("held", F.lit(True))
     totals = (offered.unionByName(held).groupBy(F.year("flight_date").alias("year"), "hub")
-              .agg(F.sum(F.when(~F.col("held"), pairs)).alias("planned"),
-                   F.coalesce(F.sum(F.when(F.col("held"), pairs)), F.lit(0)).alias("kept")))
+              .agg(F.sum(F.when(~F.col("held"), F.col("pairs"))).alias("planned"),
+                   F.coalesce(F.sum(F.when(F.col("held"), F.col("pairs"))), F.lit(0)).alias("kept")))
     missed = F.col("planned") - F.col("kept")
     return totals.where("planned > 0").select("year", "hub", "planned", missed.alias("missed"),
                                               (missed / F.col("planned")).alias("missed_share"))

@@ -36,3 +36,29 @@ def test_many_equal_flights_are_counted_not_paired(spark):
     first = spark.range(1_000_000).selectExpr("'x' as hub", "cast(id % 1000 as int) as planned", "id % 1000 as actual", "1 as n")
     second = first.selectExpr("hub", "planned + 1000 as planned", "actual + 1000 as actual", "n")
     assert ordered_pair_counts(first, second, ["hub"], ["planned", "actual"]).first()["pairs"] == 10 ** 12
+
+
+@pytest.mark.parametrize("times", [["planned"], ["planned", "actual"]])
+def test_pairs_alike_in_a_column_do_not_count(spark, times):
+    pick = random.Random(7)
+    sides = [[(pick.choice(["a", "b", None]), pick.choice(["x", "y", None]), pick.randint(0, 9), pick.randint(0, 9), 1) for _ in range(60)]
+             for _ in range(2)]
+    # All rows of this key are alike, so it has no pair.
+    sides[0].append(("c", "x", 1, 1, 1))
+    sides[1].append(("c", "x", 2, 2, 1))
+    first, second = (spark.createDataFrame(side, "hub string, other string, planned int, actual long, n int") for side in sides)
+    got = ordered_pair_counts(first, second, ["hub"], times, apart="other")
+    want = {}
+    for a in sides[0]:
+        for b in sides[1]:
+            if a[0] == b[0] and a[1] != b[1] and all(a[i] < b[i] for i in range(2, len(times) + 2)):
+                want[a[0]] = want.get(a[0], 0) + 1
+    assert {r["hub"]: r["pairs"] for r in got.collect()} == want
+
+
+def test_rows_travel_before_they_multiply(spark):
+    """Splitting makes many rows of one, so nothing after it may be shuffled."""
+    rows = spark.createDataFrame([("a", 1, 5, 1), ("a", 900, 2, 1)], SCHEMA)
+    counts = ordered_pair_counts(rows, rows, ["hub"], ["planned", "actual"])
+    plan = counts._jdf.queryExecution().executedPlan().toString()       # the last step comes first
+    assert plan.rindex("Generate explode") < plan.index("Exchange")
