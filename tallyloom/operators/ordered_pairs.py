Missed connections: planned and kept ones are counted from one shuffle

Symptom: missed_connections_by_hub moved over four times its input between tasks, as every flight was shuffled four times at each of its airports.
Evidence: for 765,073 flights (27 MB) it wrote 117 MB of shuffle data and read 117 MB; planned and kept connections were counted separately, each after one shuffle to merge equal rows and another to bring a hub's day together.
Fix: flights go straight to their hub and day, equal rows are merged there, and both numbers come from the same sorted rows; connections back to where they came from are taken off in tasks of their own that read the same shuffle.
Effect: at 1 GB of input CPU 778 -> 484 s, shuffle 1.24 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 202 -> 156 MB; at 6 GB of input CPU 4271 -> 3029 s, shuffle 7.20 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 319 MB; with hot keys, at 1 GB of input CPU 893 -> 691 s, shuffle 1.24 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 202 -> 156 MB.

@@ -11,8 +11,11 @@ it may be below, each row of the second side to every m that it may have reached
 and exactly the pairs in order meet, each at exactly one m.  There, running counts
 settle the other time.
 
+All pairs that are in order by the first time thus meet, so their number is known
+there too, without another pass.
+
 The splitting makes about six rows of one for times of day, so it waits until the
-rows of a key are together: rows travel before they multiply.
+rows of a key are together: rows travel once, before they multiply.
 """
 
 from __future__ import annotations
@@ -35,7 +38,8 @@ def _meeting_points(value: Column, wanted: Column, bits: int) -> Column:
 
 
 def ordered_pair_counts(first: DataFrame, second: DataFrame, keys: list[str], times: list[str],
-                        apart: str | None = None) -> DataFrame:
+                        apart: str | None = None, by_first_time: str | None = None,
+                        sum_by: list[Column] | None = None) -> DataFrame:
     """For each value of ``keys``, the number of ``pairs`` of a row of ``first``
     and one of ``second`` in which every one of the ``times`` is smaller in the first.
 
@@ -44,29 +48,40 @@ def ordered_pair_counts(first: DataFrame, second: DataFrame, keys: list[str], ti
     column of both sides, pairs that are equal in it do not count.  Null keys are
     equal to each other, null times come before nothing.  Keys without pairs have
     no row.  One task counts a key, from one row per distinct times and ``apart``.
+
+    With two times, ``by_first_time`` names a further column: the pairs in order
+    by the first time, whatever the second.  Keys with such pairs then have a row.
+    ``sum_by``, expressions over ``keys``, gives sums over several keys instead.
     """
     columns = [*keys, *([apart] if apart else []), *times]
-    sides = (first.select(*columns, "n", F.lit(1).alias("side"))
-             .unionByName(second.select(*columns, "n", F.lit(0).alias("side")))
-             .where(" and ".join(f"{time} is not null" for time in times)))
+    needed = times[:1] if by_first_time else times
+    # Rows of the second side have a negative ``n``.
+    sides = (first.select(*columns, "n").unionByName(second.select(*columns, (-F.col("n")).alias("n")))
+             .where(" and ".join(f"{time} is not null" for time in needed)))
     low, high, rows = sides.agg(F.min(times[0]), F.max(times[0]), F.count("*")).first()
     bits = max(1, ((high or 0) - (low or 0)).bit_length()) if len(times) == 2 else 1
     tasks = max(int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows * bits // ROWS_PER_TASK)
-    counted = sides.groupBy(*columns, "side").agg(F.sum("n").alias("n")).repartition(tasks, *keys)
-    groups, sign = list(keys), F.lit(1)
-    if apart:
-        # All pairs are counted, then those that are equal in ``apart`` are taken off.
-        counted = (counted.withColumn("__alike", F.explode(F.array(F.lit(False), F.lit(True))))
-                   .withColumn("__apart", F.when(F.col("__alike"), F.col(apart))))
-        groups += ["__alike", "__apart"]
-        sign = F.when(F.col("__alike"), -1).otherwise(1)
+    together = sides.repartition(tasks, *keys).groupBy(*columns, (F.col("n") > 0).alias("__first")).agg(F.sum("n").alias("n"))
     if len(times) == 2:
-        counted = counted.withColumn("__point", F.explode(_meeting_points(
-            F.col(times[0]).cast("long") - F.lit(low or 0), 1 - F.col("side"), bits))).where("__point is not null")
-        groups.append("__point")
-    # At equal times the second side comes first, as the order is strict.
-    before = Window.partitionBy(*groups).orderBy(times[-1], "side").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.sum(F.when(F.col("side") == 1, F.col("n"))).over(before)
-    return (counted.select(*groups, times[-1], "side", "n").withColumn("__earlier", earlier)
-            .where("side = 0 and __earlier is not null")
-            .groupBy(*keys).agg(F.sum(sign * F.col("n") * F.col("__earlier")).alias("pairs")).where("pairs > 0"))
+        points = _meeting_points(F.col(times[0]).cast("long") - F.lit(low or 0), 1 - F.col("__first").cast("int"), bits)
+
+    def counts(groups: list[str], sign: int) -> DataFrame:
+        """For each row of the second side, ``sign`` times its pairs within each of the ``groups``."""
+        split = together
+        if len(times) == 2:
+            split, groups = together.withColumn("__point", F.explode(points)).where("__point is not null"), [*groups, "__point"]
+        # At equal times the second side comes first, as the order is strict.
+        before = Window.partitionBy(*groups).orderBy(times[-1], "n").rowsBetween(Window.unboundedPreceding, -1)
+        met = {"pairs": F.sum(F.when((F.col("n") > 0) & F.col(times[-1]).isNotNull(), F.col("n"))).over(before)}
+        if by_first_time:
+            met[by_first_time] = F.sum(F.when(F.col("n") > 0, F.col("n"))).over(
+                before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return (split.select(*groups, times[-1], "n").withColumns({f"__{name}": firsts for name, firsts in met.items()})
+                .where("n < 0").select(*keys, *[(-sign * F.col("n") * F.col(f"__{name}")).alias(name) for name in met]))
+
+    found = counts(keys, 1)
+    if apart:
+        # All pairs are counted, then those that are equal in ``apart`` are taken off.  Both counts read one shuffle.
+        found = found.unionByName(counts([*keys, apart], -1))
+    return (found.groupBy(*(sum_by or keys)).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in found.columns[len(keys):]])
+            .where(F.col(by_first_time or "pairs") > 0))

@@ -210,15 +210,12 @@ def missed_connections_by_hub(spark: SparkSession, base_dir: str) -> DataFrame:
 
     arrivals = side("dest", "origin", "planned_arr", "arr_time")
     departures = side("origin", "dest", "planned_dep", "dep_time")
-    keys = ["flight_date", "hub"]
-    offered = ordered_pair_counts(arrivals, departures, keys, ["planned"], apart="other").withColumn("held", F.lit(False))
-    held = ordered_pair_counts(arrivals, departures, keys, ["planned", "actual"], apart="other").withColumn("held", F.lit(True))
-    totals = (offered.unionByName(held).groupBy(F.year("flight_date").alias("year"), "hub")
-              .agg(F.sum(F.when(~F.col("held"), F.col("pairs"))).alias("planned"),
-                   F.coalesce(F.sum(F.when(F.col("held"), F.col("pairs"))), F.lit(0)).alias("kept")))
-    missed = F.col("planned") - F.col("kept")
-    return totals.where("planned > 0").select("year", "hub", "planned", missed.alias("missed"),
-                                              (missed / F.col("planned")).alias("missed_share"))
+    totals = ordered_pair_counts(
+        arrivals, departures, ["flight_date", "hub"], ["planned", "actual"], apart="other",
+        by_first_time="offered", sum_by=[F.year("flight_date").alias("year"), F.col("hub")])
+    missed = F.col("offered") - F.col("pairs")
+    return totals.select("year", "hub", F.col("offered").alias("planned"), missed.alias("missed"),
+                         (missed / F.col("offered")).alias("missed_share"))
 
 
 def route_reliability_report(spark: SparkSession, base_dir: str, late_from: int = 15) -> DataFrame:
