Languages: filters are asked once per n-gram of a block, not once per letter

Symptom: op10_document_languages used 505 CPU seconds per GB of documents, 467 of them in Python.
Evidence: two thirds of the task time went into detecting languages, where every n-gram of every text was hashed and looked up in the filters, for three lengths each; learning sorted the same n-grams for each language. Blocks of text repeat most of their n-grams.
Fix: each run of four bytes is hashed once for all lengths, and only the different ones are looked up; learning counts them instead of sorting and keeps its counts from one batch of a task to the next.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 689 -> 538 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5608 -> 3130 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 100 -> 47 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 447 -> 256 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -33,6 +33,7 @@ LEVELS = len(COMMON_SHARES) + 1
 PER_WORD = 64 // LEVELS      # languages in one word of a slot
 FILTER_BITS = 22             # slots of the filter, as a power of two
 PROBES = 3
+HELD_GRAMS = 1 << 18         # a task passes its counts on when it holds more n-grams than this
 UNKNOWN = "und"
 
 
@@ -47,45 +48,52 @@ class LanguageModel:
     false_rate: np.ndarray
 
 
-def _grams(letters: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and rows of the n-grams of each length."""
-    for size in SIZES:
-        hashes, owners, _ = letter_grams(letters, rows, size)
-        yield hashes + np.uint64(size), owners
+def _grams(letters: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, hashes of the n-grams that occur, and for every n-gram of
+    the texts the place of its hash and its row."""
+    for size, (hashes, each, owners) in zip(SIZES, letter_grams(letters, rows, SIZES)):
+        yield hashes + np.uint64(size), each, owners
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Uses of equal n-grams added up."""
+    grams, uses = (np.concatenate(values) for values in zip(*parts))
+    order = np.argsort(grams)
+    grams = grams[order]
+    new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    return grams[new], np.add.reduceat(uses[order], new)
+
+
+def _counted(held: dict[str, list]) -> Iterator[pa.RecordBatch]:
+    for lang, parts in held.items():
+        grams, uses = _merged(parts)
+        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(grams)), pa.array(grams.view(np.int64)), pa.array(uses)],
+                                         names=["lang", "gram", "uses"])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[str, list] = {}      # n-grams and their uses, by language
+    size = 0
     for batch in batches:
         languages = batch.column(1).dictionary_encode()
-        codes = languages.indices.to_numpy()
-        found: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            pairs = np.concatenate(found)
-            order = np.lexsort((pairs["hash"], pairs["lang"]))
-            pairs, sizes = pairs[order], np.concatenate(counts)[order]
-            new = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-            return pairs[new], np.add.reduceat(sizes, new)
-
+        codes, names = languages.indices.to_numpy(), languages.dictionary.to_pylist()
         for begin, end, letters, owners in letter_blocks(batch.column(0)):
-            for hashes, rows in _grams(letters, owners):
-                label = codes[begin:end][rows]
-                for code in np.unique(label):
-                    values, sizes = np.unique(hashes[label == code], return_counts=True)
-                    pairs = np.empty(len(values), [("lang", np.int32), ("hash", np.uint64)])
-                    pairs["lang"], pairs["hash"] = code, values
-                    found.append(pairs)
-                    counts.append(sizes)
-            if sum(map(len, found)) > 1 << 21:
-                pairs, sizes = merged()
-                found[:], counts[:] = [pairs], [sizes]
-        if found:
-            pairs, sizes = merged()
-            yield pa.RecordBatch.from_arrays(
-                [languages.dictionary.take(pa.array(pairs["lang"])).cast(pa.string()),
-                 pa.array(pairs["hash"].view(np.int64)), pa.array(sizes.astype(np.int64))],
-                names=["lang", "gram", "uses"])
+            label = codes[begin:end][owners]
+            for code in np.unique(codes[begin:end]):
+                own = label == code
+                for hashes, each, _ in _grams(letters[own], owners[own]):
+                    uses = np.bincount(each, minlength=len(hashes))
+                    used = np.flatnonzero(uses)
+                    if len(used):
+                        held.setdefault(names[code], []).append((hashes[used], uses[used]))
+                        size += len(used)
+            if size > 2 * HELD_GRAMS:
+                held = {lang: [_merged(parts)] for lang, parts in held.items()}
+                size = sum(len(parts[0][0]) for parts in held.values())
+                if size > HELD_GRAMS:
+                    yield from _counted(held)
+                    held, size = {}, 0
+    yield from _counted(held)
 
 
 def _shift(probe: int) -> int:
@@ -153,8 +161,8 @@ def detect(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarra
     weights = level_weights(model.false_rate)
     for begin, end, letters, owners in letter_blocks(texts):
         hits, total = np.zeros((count, end - begin)), np.zeros(end - begin)
-        for hashes, rows in _grams(letters, owners):
-            total += np.bincount(rows, minlength=end - begin)
+        for hashes, each, rows in _grams(letters, owners):
+            total += np.diff(np.searchsorted(rows, np.arange(end - begin + 1)))
             places = list(_places(hashes))
             for word, slots in enumerate(model.slots):
                 mask = slots[places[0]]
@@ -162,7 +170,7 @@ def detect(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarra
                     mask &= slots[place]
                 for k in range(PER_WORD * word, min(count, PER_WORD * (word + 1))):
                     bits = (mask >> np.uint64(LEVELS * (k % PER_WORD))) & np.uint64((1 << LEVELS) - 1)
-                    hits[k] += np.bincount(rows, weights[k][bits.astype(np.int64)], end - begin)
+                    hits[k] += np.bincount(rows, weights[k][bits.astype(np.int64)][each], end - begin)
         true = np.clip(hits, 0, None) / np.maximum(total, 1)
         winner = true.argmax(axis=0)
         top = true[winner, np.arange(end - begin)]

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache, wraps
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -178,8 +179,19 @@ def letter_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield begin, end, letters[keep], np.repeat(np.arange(end - begin), np.add.reduceat(keep, offsets[:-1], dtype=np.int64))
 
 
-def letter_grams(letters: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row and place of each run of ``size`` bytes within one text."""
-    hashes = SpanHasher(letters).all_of_length(size)
-    whole = np.flatnonzero(rows[:len(hashes)] == rows[size - 1:])
-    return hashes[whole], rows[whole], whole
+def letter_grams(letters: np.ndarray, rows: np.ndarray, sizes: tuple[int, ...],
+                 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of the ``sizes``, hashes of the n-grams, and for every run of so many
+    bytes within one text the place of its hash and its row.
+
+    Texts repeat their n-grams, so each run of the longest size is hashed once for
+    all sizes.  A shorter n-gram has several places if different bytes follow it.
+    """
+    longest = max(sizes)
+    hasher = SpanHasher(np.append(letters, np.zeros(longest - 1, np.uint8)))
+    each, found = pd.factorize(hasher.all_of_length(longest))
+    start = np.zeros(len(found), np.int64)
+    start[each] = np.arange(len(each))      # one of the places where it stands
+    for size in sizes:
+        whole = rows[:max(len(rows) - size + 1, 0)] == rows[size - 1:]
+        yield hasher.hashes(start, start + size), each[:len(whole)][whole], rows[:len(whole)][whole]
